@@ -7,7 +7,7 @@ own column makes Spark run it once per row instead of once per check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.json import (member_json_type, one_object, one_value_kind,
@@ -20,6 +20,26 @@ NOT_OBJECT = "not_object"
 BAD_ID = "bad_id"
 
 
+# A JSON number after a member name, up to the next delimiter.
+_NUMBER_MEMBER = r'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)[ \t\n\r]*[,}}]'
+
+
+def _literal_number(value: Column, text: Column, member: str) -> Column:
+    """The literal text of a numeric member where Spark re-formatted it.
+
+    Spark's JSON reader writes a float read into a string field as a Java
+    double (``10000007.0`` becomes ``1.0000007E7``) and an integer as its
+    value (``-0`` becomes ``0``). For those rare values the literal is taken
+    from the payload: the ``"<member>": <number>`` whose value is equal.
+    Other values are returned unchanged.
+    """
+    reformatted = value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & (
+        value.contains(".") | value.contains("E") | (value == "0"))
+    literals = F.regexp_extract_all(text, F.lit(_NUMBER_MEMBER.format(name=member)), F.lit(1))
+    same = F.filter(literals, lambda c: c.try_cast("double") == value.try_cast("double"))
+    return F.when(reformatted, F.coalesce(F.try_element_at(same, F.lit(1)), value)).otherwise(value)
+
+
 def with_product_decoding(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason`` and ``id`` decoded from the binary column ``value``.
 
@@ -37,7 +57,7 @@ def with_product_decoding(df: DataFrame, value: str = "value") -> DataFrame:
         .withColumn("_pl_obj", one_object(F.col("_pl_parse"), F.col("_pl_text")))
     )
     text, obj = F.col("_pl_text"), F.col("_pl_obj")
-    raw_id = obj.getField("id")
+    raw_id = _literal_number(obj.getField("id"), text, "id")
     # A string id may itself start with { or [; only for such rare rows is the
     # member's JSON type looked up, with a second parse.
     maybe_structured = raw_id.startswith("{") | raw_id.startswith("[")

@@ -168,3 +168,121 @@ def product_count_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["TRACKED_PRODUCT_IDS"]
+
+
+# Reference SQL (DuckDB) of what the jobs above compute, over views named
+# after the input tables; the tests compare each job with its statement.
+
+# Decoded messages, one row per (topic, partition, offset): reason and id.
+DECODED_MESSAGES_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM product_messages
+), txt AS (
+  SELECT *, CASE WHEN octet_length(value) > 0 THEN try(decode(value)) END AS t FROM msgs
+), decoded AS (
+  SELECT topic, "partition", "offset", "timestamp", value,
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'no_payload'
+         WHEN t IS NULL THEN 'not_utf8'
+         WHEN NOT json_valid(t) THEN 'not_object'
+         WHEN json_type(t) <> 'OBJECT' THEN 'not_object'
+         WHEN json_type(t, '$.id') IN ('OBJECT', 'ARRAY') THEN 'bad_id' END AS reason,
+    t
+  FROM txt
+), valid AS (
+  SELECT topic, "partition", "offset", "timestamp", json_extract_string(t, '$.id') AS id
+  FROM decoded WHERE reason IS NULL
+), tracked AS (
+  SELECT * FROM valid WHERE id IN ('123', '124', '125')
+)
+"""
+
+TRACKED_PRODUCT_COUNTS_SQL = DECODED_MESSAGES_SQL + """
+SELECT id, count(*)::BIGINT AS count FROM tracked GROUP BY id
+"""
+
+PRODUCT_REPORT_LATEST_SQL = DECODED_MESSAGES_SQL + """
+, counts AS (SELECT id, count(*)::BIGINT AS count FROM tracked GROUP BY id)
+SELECT w.id, c.count, 'Product ID: ' || w.id || ' Count: ' || coalesce(c.count::VARCHAR, 'null') AS line
+FROM (VALUES ('123'), ('124'), ('125')) w(id) LEFT JOIN counts c USING (id)
+"""
+
+PRODUCT_REPORT_HISTORY_SQL = DECODED_MESSAGES_SQL + """
+, times AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-01 00:00:05+00', TIMESTAMPTZ '2026-03-31 00:00:00+00',
+                                INTERVAL 30 SECOND)) AS report_at
+), reports AS (SELECT id, report_at AS at_time, 0 AS n, 1 AS is_report FROM times, (VALUES ('123'), ('124'), ('125')) w(id)),
+events AS (SELECT id, "timestamp" AS at_time, 1 AS n, 0 AS is_report FROM tracked UNION ALL SELECT * FROM reports),
+running AS (
+  SELECT id, at_time, is_report,
+    sum(n) OVER (PARTITION BY id ORDER BY at_time, is_report ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+  FROM events
+)
+SELECT at_time AS report_at, id, CASE WHEN total > 0 THEN total END::BIGINT AS count,
+       'Product ID: ' || id || ' Count: ' || coalesce(CASE WHEN total > 0 THEN total::BIGINT::VARCHAR END, 'null') AS line
+FROM running WHERE is_report = 1
+"""
+
+PRODUCT_CHANGELOG_DAILY_SQL = DECODED_MESSAGES_SQL + """
+, daily AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, id, count(*) AS n FROM tracked GROUP BY 1, 2
+)
+SELECT day, id, sum(n) OVER (PARTITION BY id ORDER BY day)::BIGINT AS count FROM daily
+"""
+
+PRODUCT_RUNNING_COUNT_SQL = DECODED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", "timestamp", id,
+  count(*) OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset", topic
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS running_count
+FROM tracked
+"""
+
+PRODUCT_COUNTS_ALL_SQL = DECODED_MESSAGES_SQL + """
+SELECT id, count(*)::BIGINT AS count FROM valid WHERE id IS NOT NULL GROUP BY id
+"""
+
+PRODUCT_COUNTS_DAILY_SQL = DECODED_MESSAGES_SQL + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, id, count(*)::BIGINT AS messages
+FROM tracked GROUP BY 1, 2
+"""
+
+HEAVY_PRODUCTS_SQL = DECODED_MESSAGES_SQL + """
+, counts AS (SELECT id, count(*) AS n FROM valid WHERE id IS NOT NULL GROUP BY id)
+SELECT id, n::DOUBLE AS count FROM counts WHERE n >= (SELECT sum(n) FROM counts) / 100.0
+"""
+
+DECODE_PRODUCTS_SQL = DECODED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", "timestamp", id FROM valid
+"""
+
+QUARANTINE_PRODUCTS_SQL = DECODED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", value, reason FROM decoded WHERE reason IS NOT NULL
+"""
+
+REKEY_TRACKED_PRODUCTS_SQL = DECODED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", id AS key, '{"id":"' || id || '"}' AS value FROM tracked
+"""
+
+ENCODE_COUNT_RECORDS_SQL = DECODED_MESSAGES_SQL + """
+SELECT 'product-counts' AS topic, encode(id) AS key,
+       unhex(lpad(printf('%x', count(*)), 16, '0')) AS value
+FROM tracked GROUP BY id
+"""
+
+REDELIVERY_AUDIT_SQL = """
+SELECT topic, "partition", "offset", count(*)::BIGINT AS copies
+FROM product_messages GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+WATCHLIST_COUNTS_SQL = DECODED_MESSAGES_SQL + """
+, watch AS (SELECT DISTINCT product_id AS id FROM watchlist WHERE product_id IS NOT NULL),
+counts AS (SELECT id, count(*)::BIGINT AS count FROM valid WHERE id IN (SELECT id FROM watch) GROUP BY id)
+SELECT w.id, c.count FROM watch w LEFT JOIN counts c USING (id)
+"""
+
+PRODUCT_COUNT_AS_OF_SQL = DECODED_MESSAGES_SQL + """
+, counts AS (
+  SELECT id, count(*)::BIGINT AS count FROM tracked
+  WHERE "timestamp" <= TIMESTAMPTZ '2026-03-15 12:00:00+00' GROUP BY id
+)
+SELECT w.id, c.count FROM (VALUES ('123'), ('124'), ('125')) w(id) LEFT JOIN counts c USING (id)
+"""

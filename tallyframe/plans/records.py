@@ -133,3 +133,142 @@ def records_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_stored_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored records that break the required-name rule: their ids."""
     return R.missing_names(_records(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) of what the jobs above compute, over views named
+# after the input tables; the tests compare each job with its statement.
+
+# Typed commands of the request log, one row per seq.
+PARSED_REQUESTS_SQL = """
+WITH reqs AS (SELECT DISTINCT seq, received_at, method, path, body FROM record_commands),
+typed AS (
+  SELECT *, CASE WHEN method = 'POST' AND path = '/applications' THEN 'create'
+                 WHEN method = 'GET' AND path = '/applications' THEN 'list'
+                 WHEN method = 'GET' AND path = '/applications/stream' THEN 'stream'
+                 WHEN method = 'GET' AND regexp_full_match(path, '/applications/[^/]+') THEN 'get'
+                 WHEN method = 'PUT' AND regexp_full_match(path, '/applications/[^/]+') THEN 'update'
+                 WHEN method = 'DELETE' AND regexp_full_match(path, '/applications/application/[^/]+')
+                   THEN 'delete' END AS op,
+    CASE WHEN body IS NULL THEN false WHEN NOT json_valid(body) THEN false
+         ELSE json_type(body) = 'OBJECT' END AS is_object
+  FROM reqs
+), commands AS (
+  SELECT seq, received_at, op,
+    CASE WHEN op IN ('get', 'update', 'delete')
+           THEN regexp_extract(path, '^/applications/(?:application/)?([^/]+)$', 1)
+         WHEN op = 'create' AND is_object AND json_type(body, '$.id') = 'VARCHAR'
+           THEN json_extract_string(body, '$.id') END AS id,
+    CASE WHEN op IN ('create', 'update') AND is_object AND json_type(body, '$.name') = 'VARCHAR'
+           THEN json_extract_string(body, '$.name') END AS name,
+    CASE WHEN op IN ('create', 'update') THEN
+      CASE WHEN NOT is_object THEN 'bad_body'
+           WHEN coalesce(json_type(body, '$.name'), '') <> 'VARCHAR' THEN 'no_name' END END AS error
+  FROM typed
+)
+"""
+
+PARSE_REQUESTS_SQL = PARSED_REQUESTS_SQL + """
+SELECT seq, received_at, op, id, name, error FROM commands
+"""
+
+ASSIGN_RECORD_IDS_SQL = PARSED_REQUESTS_SQL + """
+SELECT seq, substr(sha256('applications:' || seq), 1, 24) AS id
+FROM commands WHERE op = 'create' AND error IS NULL AND id IS NULL
+"""
+
+# The log replayed on the stored table: outcomes and final table.
+REPLAYED_LOG_SQL = PARSED_REQUESTS_SQL + """
+, resolved AS (
+  SELECT seq, op, error, name,
+    CASE WHEN op = 'create' THEN
+      CASE WHEN error IS NULL THEN coalesce(id, substr(sha256('applications:' || seq), 1, 24)) END
+    ELSE id END AS id
+  FROM commands
+), keyed AS (
+  SELECT seq, op, id, name, error, false AS initial FROM resolved WHERE id IS NOT NULL
+  UNION ALL
+  SELECT -9223372036854775808, NULL, id, name, NULL, true FROM applications
+  WHERE id IN (SELECT id FROM resolved WHERE id IS NOT NULL)
+), ev AS (
+  SELECT *,
+    CASE WHEN initial THEN true WHEN op = 'create' AND error IS NULL THEN true
+         WHEN op = 'delete' THEN false END AS ex,
+    (initial OR (op IN ('create', 'update') AND error IS NULL)) AS sets
+  FROM keyed
+), scan AS (
+  SELECT *,
+    coalesce(last_value(ex IGNORE NULLS) OVER w, false) AS existed,
+    last_value(CASE WHEN sets THEN {'v': name} END IGNORE NULLS) OVER w AS named
+  FROM ev
+  WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), outcomes AS (
+  SELECT seq, op, id,
+    CASE WHEN error IS NOT NULL THEN 400 WHEN op = 'create' THEN 200 WHEN existed THEN 200
+         ELSE 404 END::INTEGER AS status,
+    CASE WHEN error IS NOT NULL THEN NULL WHEN op = 'create' THEN name
+         WHEN op = 'update' AND existed THEN name WHEN op = 'get' AND existed THEN named.v END AS name
+  FROM scan WHERE NOT initial
+  UNION ALL
+  SELECT seq, op, NULL,
+    CASE WHEN error IS NOT NULL THEN 400 WHEN op IN ('list', 'stream') THEN 200 ELSE 404 END::INTEGER, NULL
+  FROM resolved WHERE id IS NULL
+), last_state AS (
+  SELECT id, arg_max({'v': name}, seq) FILTER (WHERE sets) AS named,
+         arg_max(ex, seq) FILTER (WHERE ex IS NOT NULL) AS ex
+  FROM ev GROUP BY id
+), final AS (
+  SELECT id, named.v AS name FROM last_state WHERE ex
+  UNION ALL
+  SELECT id, name FROM applications WHERE id NOT IN (SELECT id FROM resolved WHERE id IS NOT NULL)
+)
+"""
+
+APPLY_COMMAND_LOG_SQL = REPLAYED_LOG_SQL + "SELECT seq, op, id, status, name FROM outcomes"
+
+RECORDS_AFTER_COMMANDS_SQL = REPLAYED_LOG_SQL + "SELECT id, name FROM final"
+
+COMMAND_STATUS_COUNTS_SQL = REPLAYED_LOG_SQL + """
+SELECT op, status, count(*)::BIGINT AS requests FROM outcomes GROUP BY op, status
+"""
+
+RECORDS_DIFF_SQL = REPLAYED_LOG_SQL + """
+SELECT coalesce(o.id, n.id) AS id,
+  CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS change,
+  o.name AS old_name, n.name AS new_name
+FROM applications o FULL OUTER JOIN final n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.name IS DISTINCT FROM n.name
+"""
+
+LOOKUP_RECORDS_SQL = PARSED_REQUESTS_SQL + """
+SELECT c.seq, c.id, CASE WHEN a.id IS NULL THEN 404 ELSE 200 END::INTEGER AS status, a.name
+FROM commands c LEFT JOIN applications a ON a.id = c.id WHERE c.op = 'get'
+"""
+
+UPSERT_RECORDS_SQL = PARSED_REQUESTS_SQL + """
+, creates AS (
+  SELECT coalesce(id, substr(sha256('applications:' || seq), 1, 24)) AS id, name, seq
+  FROM commands WHERE op = 'create' AND error IS NULL
+), latest AS (SELECT id, arg_max(name, seq) AS name FROM creates GROUP BY id)
+SELECT id, name FROM latest
+UNION ALL SELECT id, name FROM applications WHERE id NOT IN (SELECT id FROM latest)
+"""
+
+UPDATE_RECORDS_SQL = PARSED_REQUESTS_SQL + """
+SELECT c.seq, c.id,
+  CASE WHEN c.error IS NOT NULL THEN 400 WHEN a.id IS NULL THEN 404 ELSE 200 END::INTEGER AS status,
+  CASE WHEN c.error IS NULL AND a.id IS NOT NULL THEN c.name END AS name
+FROM commands c LEFT JOIN applications a ON a.id = c.id WHERE c.op = 'update'
+"""
+
+DELETE_RECORDS_SQL = PARSED_REQUESTS_SQL + """
+, deletes AS (
+  SELECT seq, id, min(seq) OVER (PARTITION BY id) AS first_seq FROM commands WHERE op = 'delete'
+)
+SELECT d.seq, d.id,
+  CASE WHEN a.id IS NOT NULL AND d.seq = d.first_seq THEN 200 ELSE 404 END::INTEGER AS status
+FROM deletes d LEFT JOIN applications a ON a.id = d.id
+"""
+
+LIST_RECORDS_SQL = "SELECT id, name FROM applications"
+
+AUDIT_STORED_RECORDS_SQL = "SELECT id FROM applications WHERE name IS NULL"

@@ -40,3 +40,42 @@ def orphan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outbound feed every recorded session received, one event per second."""
     return S.event_feed(_sessions(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) of what the jobs above compute, over views named
+# after the input tables; the tests compare each job with its statement.
+
+# Each inbound frame with its kind.
+PAYLOAD_KINDS_SQL = """
+WITH frames AS (
+  SELECT *, CASE WHEN octet_length(payload) > 0 THEN try(decode(payload)) END AS t FROM socket_messages
+), kinds AS (
+  SELECT *, CASE WHEN octet_length(payload) = 0 THEN 'empty'
+                 WHEN t IS NULL THEN 'invalid_utf8'
+                 WHEN NOT json_valid(t) THEN 'text'
+                 WHEN json_type(t) = 'OBJECT' THEN 'json_object'
+                 ELSE 'json_other' END AS kind
+  FROM frames
+)
+"""
+
+INBOUND_PAYLOAD_PROFILE_SQL = PAYLOAD_KINDS_SQL + """
+SELECT kind, count(*)::BIGINT AS messages, sum(octet_length(payload))::BIGINT AS bytes
+FROM kinds GROUP BY kind
+"""
+
+SESSION_MESSAGE_SUMMARY_SQL = PAYLOAD_KINDS_SQL + """
+SELECT k.session_id, count(*)::BIGINT AS messages, min(received_at) AS first_at, max(received_at) AS last_at,
+  count(*) FILTER (WHERE kind <> 'json_object')::BIGINT AS not_json,
+  bool_or(s.session_id IS NOT NULL) AS known
+FROM kinds k LEFT JOIN (SELECT DISTINCT session_id FROM socket_sessions) s ON s.session_id = k.session_id
+GROUP BY k.session_id
+"""
+
+ORPHAN_MESSAGES_SQL = """
+SELECT m.session_id, m.received_at, m.payload,
+  CASE WHEN s.session_id IS NULL THEN 'unknown_session' ELSE 'outside_session' END AS reason
+FROM socket_messages m LEFT JOIN socket_sessions s ON s.session_id = m.session_id
+WHERE s.session_id IS NULL OR m.received_at < s.opened_at
+   OR (s.closed_at IS NOT NULL AND m.received_at > s.closed_at)
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.products import lookup_counts
+from tallyframe.plans.products import DECODED_MESSAGES_SQL, TRACKED_PRODUCT_COUNTS_SQL
+from tallyframe.plans.records import LIST_RECORDS_SQL, RECORDS_AFTER_COMMANDS_SQL
 from tallyframe.session import new_run_dir
 from tallyframe.sources import versioned
 from tallyframe.sources.tables import read_table, read_table_stream
@@ -110,3 +112,25 @@ def audit_inbound_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     query, path = feeds.start_message_audit(messages, root, trigger=ONCE)
     query.awaitTermination()
     return spark.read.schema("session_id string, received_at timestamp, text string").parquet(path)
+
+
+# Reference SQL (DuckDB) of the final results of the streams above, over
+# views named after the input tables; the tests compare each job with it.
+
+PRODUCT_COUNT_STREAM_SQL = TRACKED_PRODUCT_COUNTS_SQL
+
+WATCHLIST_COUNT_STREAM_SQL = DECODED_MESSAGES_SQL + """
+SELECT id, count(*)::BIGINT AS count FROM valid
+WHERE id IN (SELECT product_id FROM watchlist) GROUP BY id
+"""
+
+PRODUCT_COUNT_LOOKUP_SQL = DECODED_MESSAGES_SQL + """
+, counts AS (SELECT id, count(*)::BIGINT AS count FROM tracked GROUP BY id)
+SELECT w.id, c.count
+FROM (SELECT DISTINCT product_id AS id FROM watchlist WHERE product_id IS NOT NULL) w
+LEFT JOIN counts c USING (id)
+"""
+
+APPLY_COMMAND_STREAM_SQL = RECORDS_AFTER_COMMANDS_SQL
+
+RECORDS_SNAPSHOT_EXPORT_SQL = LIST_RECORDS_SQL
