@@ -115,3 +115,15 @@ def valid_utf8_text(payload: Column) -> Column:
 def lenient_utf8_text(payload: Column) -> Column:
     """Binary payload as text, each ill-formed byte sequence replaced by U+FFFD."""
     return F.make_valid_utf8(payload.cast("string"))
+
+
+def with_columns_once(df, columns: dict[str, Column]):
+    """Add ``columns`` so that each is computed exactly once per row.
+
+    Spark pushes a filter below the projection that defines the columns it
+    tests, by substituting their expressions; with nested parse results that
+    copies the parse into every reference. Producing the columns through a
+    one-row generator stops that: filters on them stay above it.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))

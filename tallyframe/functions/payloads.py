@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.json import (member_json_type, one_object, one_value_kind,
-                                       valid_utf8_text, wrapped_parse)
+                                       valid_utf8_text, with_columns_once, wrapped_parse)
 
 # Reasons a product message cannot be decoded, in the order they are tested.
 NO_PAYLOAD = "no_payload"
@@ -71,11 +71,11 @@ def with_product_decoding(df: DataFrame, value: str = "value") -> DataFrame:
         .when(obj.isNull(), F.lit(NOT_OBJECT))
         .when(F.coalesce(structured, F.lit(False)), F.lit(BAD_ID))
     )
-    return (
-        staged.withColumn("reason", reason)
-        .withColumn("id", F.when(F.col("reason").isNull(), raw_id))
-        .drop("_pl_text", "_pl_parse", "_pl_obj")
-    )
+    decoded = with_columns_once(staged, {
+        "reason": reason,
+        "id": F.when(reason.isNull(), raw_id),
+    })
+    return decoded.drop("_pl_text", "_pl_parse", "_pl_obj")
 
 
 def with_payload_kind(df: DataFrame, payload: str = "payload", out: str = "kind") -> DataFrame:
@@ -86,11 +86,10 @@ def with_payload_kind(df: DataFrame, payload: str = "payload", out: str = "kind"
         .withColumn("_pk_parse", wrapped_parse(F.col("_pk_text"), "string"))
     )
     kind = one_value_kind(F.col("_pk_parse"), F.col("_pk_text"))
-    return staged.withColumn(
-        out,
-        F.when(F.octet_length(p) == 0, F.lit("empty"))
+    return with_columns_once(staged, {
+        out: F.when(F.octet_length(p) == 0, F.lit("empty"))
         .when(F.col("_pk_text").isNull(), F.lit("invalid_utf8"))
         .when(kind == "object", F.lit("json_object"))
         .when(kind == "other", F.lit("json_other"))
         .otherwise(F.lit("text")),
-    ).drop("_pk_text", "_pk_parse")
+    }).drop("_pk_text", "_pk_parse")

@@ -63,11 +63,11 @@ def start_message_audit(messages: DataFrame, root: str, trigger: dict | None = N
 
 
 def start_snapshot_export(spark: SparkSession, version_path: str, root: str,
-                          files_per_piece: int = 1) -> StreamingQuery:
+                          files_per_piece: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Deliver the files of one pinned version to ``root/export``, piece by piece.
 
     The file source remembers which files it delivered in its checkpoint,
-    so a stopped export resumes without repeats or gaps, and the
+    so a stopped export resumes without repeats or gaps, and the default
     ``availableNow`` trigger ends it after the last piece; later writes go
     to new version folders and are never seen.
     """
@@ -77,4 +77,4 @@ def start_snapshot_export(spark: SparkSession, version_path: str, root: str,
     return (pieces.writeStream.format("parquet").outputMode("append")
             .option("path", f"{root}/export")
             .option("checkpointLocation", f"{root}/_checkpoints/export")
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or {"availableNow": True})).start())
