@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # ASCII characters Python's str.strip() removes: tab, line feed, vertical tab,
 # form feed, carriage return, the four information separators, space.
@@ -33,7 +34,7 @@ def normalize_id_text(value: str | None) -> str | None:
     return text
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normalize_ids(ids: pd.Series) -> pd.Series:
     return ids.map(normalize_id_text)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,22 +26,27 @@ def approx_distinct(df: DataFrame, col: str = "id", rsd: float = 0.01) -> DataFr
 
 def heavy_hitters(df: DataFrame, col: str = "id", fraction: float = 0.01,
                   slack: float = 0.9) -> DataFrame:
-    """Values holding at least ``fraction`` of the rows, with their counts.
+    """Values holding at least ``fraction`` of the non-null rows, with their counts.
 
     Candidates come from the frequent-items summary at support
     ``slack * fraction``, which contains every value above that support.
-    Their counts are then exact, so the output is exactly the values at or
-    above ``fraction``. ``df`` should be deduplicated already; it is read
-    by two jobs (the row total and the candidate counts).
+    One aggregation then counts each candidate exactly and all other rows
+    together (one group), which gives the total; the candidate list is
+    broadcast, its size bounded by ``1 / support``. ``df`` should be
+    deduplicated already.
     """
     rows = df.where(F.col(col).isNotNull()).select(col)
-    total = rows.count()
     support = max(1e-4, slack * fraction)
     candidates = (rows.stat.freqItems([col], support)
-                  .select(F.explode(F.col(f"{col}_freqItems")).alias(col)))
-    counts = (rows.join(F.broadcast(candidates), col, "left_semi")
-              .groupBy(col).agg(F.count(F.lit(1)).alias("count")))
-    return (counts.where(F.col("count") >= F.lit(fraction * total))
+                  .select(F.explode(F.col(f"{col}_freqItems")).alias(col))
+                  .withColumn("_candidate", F.lit(True)))
+    marked = rows.join(F.broadcast(candidates), col, "left")
+    groups = marked.groupBy(F.when(F.col("_candidate"), F.col(col)).alias(col)).agg(
+        F.count(F.lit(1)).alias("count"))
+    # At most 1 / support + 1 groups, so one partition for the total is fine.
+    total = F.sum("count").over(Window.partitionBy())
+    return (groups.withColumn("_total", total)
+            .where(F.col(col).isNotNull() & (F.col("count") >= F.lit(fraction) * F.col("_total")))
             .select(col, F.col("count").cast("double").alias("count")))
 
 

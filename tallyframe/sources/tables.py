@@ -11,9 +11,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry payloads that every job parses (JSON per row).
+PAYLOAD_TABLES = {"product_messages", "record_commands", "socket_messages"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one parquet table of ``tables_dir`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    """Read one parquet table of ``tables_dir`` with its declared schema.
+
+    Payload tables are spread over all cores when their files give fewer
+    input splits than that (parquet splits at row groups, so a small file
+    may give two tasks for a CPU-heavy parse). Large inputs have far more
+    splits than cores and are read as they are, with no extra shuffle.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    if name in PAYLOAD_TABLES:
+        df = spread_small_input(df)
+    return df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str,

@@ -24,6 +24,9 @@ def _apply_batch(base: DataFrame, root: str, namespace: str):
         spark = batch.sparkSession
         version = batch_id + 1
         if versioned.is_committed(spark, root, version):
+            # A replay: the version exists. The batch is still read to the end,
+            # as the streaming state below it must see every partition.
+            batch.write.format("noop").mode("overwrite").save()
             return
         earlier = [v for v in versioned.committed_versions(spark, root) if v < version]
         previous = versioned.read_version(spark, root, earlier[-1], APPLICATION_RECORD) if earlier else base

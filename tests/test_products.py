@@ -58,7 +58,7 @@ def test_report_history_before_and_after(spark):
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
                                      "timestamp timestamp, timestampType int")
     out = P.report_history(df, "2026-03-01 00:00:00", "2026-03-01 00:01:00")
-    got = {(r.report_at, r.id): r.count for r in out.collect()}
+    got = {(r.report_at, r.id): r["count"] for r in out.collect()}
     first, second = dt.datetime(2026, 3, 1, 0, 0, 5), dt.datetime(2026, 3, 1, 0, 0, 35)
     assert got[(first, "123")] == 1 and got[(second, "123")] == 2
     assert got[(first, "124")] == 1 and got[(first, "125")] is None

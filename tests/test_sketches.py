@@ -27,7 +27,7 @@ def test_heavy_hitters_are_exact(spark, sf_mid, odd_dir):
     for folder in (sf_mid, odd_dir):
         valid, exact = _exact(spark, folder)
         total = sum(exact.values())
-        got = {r.id: r.count for r in sketches.heavy_hitters(valid).collect()}
+        got = {r.id: r["count"] for r in sketches.heavy_hitters(valid).collect()}
         want = {k: float(v) for k, v in exact.items() if v >= total / 100}
         assert got == want
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -35,7 +36,11 @@ def _split(df, folder, column, parts):
 def _drop_last_commit(checkpoint):
     """Forget the last committed micro-batch, so that a restart runs it again."""
     commits = sorted(glob.glob(os.path.join(checkpoint, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
-    os.remove(commits[-1])
+    last = commits[-1]
+    os.remove(last)
+    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
 
 
 def _totals(df):
@@ -72,9 +77,10 @@ def test_count_stream_restarts_and_replays(spark, odd_dir):
     assert all(a < b for counts in by_id.values() for a, b in zip(counts, counts[1:]))
     assert set(by_id) == set(want)
     # The published records decode to the same totals.
-    records = spark.read.parquet(os.path.join(root, "product-counts", "batch-*"))
+    records = spark.read.parquet(os.path.join(root, "product-counts", "batch-*")) \
+        .withColumn("source", F.input_file_name())
     latest = {}
-    for r in records.collect():
+    for r in sorted(records.collect(), key=lambda r: r.source.split("/batch-")[1]):
         latest[bytes(r.key).decode()] = int.from_bytes(bytes(r.value), "big", signed=True)
     assert latest == want
     rejects = spark.read.parquet(os.path.join(root, "rejects"))
@@ -123,7 +129,11 @@ def test_snapshot_export_resumes_without_repeats(spark, sf_small):
     table = read_table(spark, sf_small, "applications")
     versioned.write_version(table.repartition(6, "id"), os.path.join(work, "records"), 1)
     path = versioned.version_path(os.path.join(work, "records"), 1)
-    feeds.start_snapshot_export(spark, path, work, trigger={"once": True}).awaitTermination()
+    # Stop the export after its first piece, as if the job were killed.
+    first = feeds.start_snapshot_export(spark, path, work, trigger={"processingTime": "1 hour"})
+    while not any(p["numInputRows"] > 0 for p in first.recentProgress):
+        time.sleep(0.2)
+    first.stop()
     partial = spark.read.parquet(os.path.join(work, "export")).count()
     assert 0 < partial < table.count()
     feeds.start_snapshot_export(spark, path, work).awaitTermination()
