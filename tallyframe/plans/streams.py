@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.products import lookup_counts
-from tallyframe.plans.products import DECODED_MESSAGES_SQL, TRACKED_PRODUCT_COUNTS_SQL
+from tallyframe.plans.products import (DECODED_MESSAGES_SQL, PRODUCT_RUNNING_COUNT_SQL,
+                                       TRACKED_PRODUCT_COUNTS_SQL)
 from tallyframe.plans.records import LIST_RECORDS_SQL, RECORDS_AFTER_COMMANDS_SQL
 from tallyframe.session import new_run_dir
 from tallyframe.sources import versioned
@@ -20,6 +21,7 @@ from tallyframe.streaming import counts as C
 from tallyframe.streaming import feeds
 from tallyframe.streaming import records as RS
 from tallyframe.streaming import report
+from tallyframe.streaming import running
 
 ONCE = {"availableNow": True}
 REPORT_START = "2026-03-01 00:00:05"  # first report time of the live report (UTC)
@@ -86,6 +88,14 @@ def product_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.read_reports(spark, root)
 
 
+def product_running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every total of the changelog, computed on the stream: each message's id count after it."""
+    root = new_run_dir(spark, "product_running_count_stream")
+    running.start_running_count_stream(_topic_stream(spark, tables_dir), root, trigger=ONCE) \
+        .awaitTermination()
+    return running.read_running_counts(spark, root)
+
+
 def apply_command_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request log replayed as a stream into table versions; returns the last version."""
     root = new_run_dir(spark, "apply_command_stream")
@@ -133,4 +143,7 @@ LEFT JOIN counts c USING (id)
 
 APPLY_COMMAND_STREAM_SQL = RECORDS_AFTER_COMMANDS_SQL
 
+# On one micro-batch (the whole table) the stream's totals equal the batch ones.
+PRODUCT_RUNNING_COUNT_STREAM_SQL = PRODUCT_RUNNING_COUNT_SQL
+
 RECORDS_SNAPSHOT_EXPORT_SQL = LIST_RECORDS_SQL

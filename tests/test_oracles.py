@@ -47,6 +47,7 @@ CASES = {
     "product_count_lookup": (ST.product_count_lookup, ST.PRODUCT_COUNT_LOOKUP_SQL),
     "apply_command_stream": (ST.apply_command_stream, ST.APPLY_COMMAND_STREAM_SQL),
     "records_snapshot_export": (ST.records_snapshot_export, ST.RECORDS_SNAPSHOT_EXPORT_SQL),
+    "product_running_count_stream": (ST.product_running_count_stream, ST.PRODUCT_RUNNING_COUNT_STREAM_SQL),
 }
 
 

@@ -169,3 +169,31 @@ def test_message_audit_counts_rows(spark, sf_small):
     observed = [p["observedMetrics"]["audit_rows"]["rows"] for p in query.recentProgress
                 if "audit_rows" in p.get("observedMetrics", {})]
     assert sum(observed) == total
+
+
+def test_running_count_stream_over_batches(spark, sf_small):
+    from tallyframe.streaming import running
+
+    work = tempfile.mkdtemp(prefix="tallyframe-running-")
+    topic = read_table(spark, sf_small, "product_messages")
+    src = os.path.join(work, "topic")
+    _split(topic, src, "offset", 3)
+    root = os.path.join(work, "out")
+
+    def run():
+        stream = read_table_stream(spark, os.path.join(src, "part-*"), "product_messages",
+                                   max_files_per_trigger=1)
+        running.start_running_count_stream(stream, root, trigger=ONCE).awaitTermination()
+
+    run()
+    _drop_last_commit(os.path.join(root, "_checkpoints", "running"))
+    run()
+    rows = running.read_running_counts(spark, root).collect()
+    tracked = P.tracked_messages(topic).collect()
+    assert len(rows) == len(tracked)
+    # Per id the totals run 1..n, each message once, and the last equals the batch count.
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r.id, []).append(r.running_count)
+    want = _totals(P.tracked_counts(topic))
+    assert {k: sorted(v) for k, v in by_id.items()} == {k: list(range(1, n + 1)) for k, n in want.items()}
