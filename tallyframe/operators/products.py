@@ -5,8 +5,10 @@ batch backfill over the whole topic and each micro-batch of a stream.
 
 Messages are identified by (topic, partition, offset). At-least-once delivery
 repeats a message with every column equal, so counting deduplicates on that
-key. Deduplication runs after the cheap filters, on narrow rows, so the
-shuffle it needs carries only the messages that are counted.
+key. Because copies are identical, ``distinct()`` over any columns that
+include the key removes them, as a hash aggregate with no per-row buffer.
+Deduplication runs after the cheap filters, on narrow rows, so the shuffle
+it needs carries only the messages that are counted.
 """
 
 from __future__ import annotations
@@ -59,14 +61,14 @@ def valid_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decodable messages, one row each: topic, partition, offset, timestamp, id."""
     out = (decode_messages(messages).where(F.col("reason").isNull())
            .select(*MESSAGE_KEY, "timestamp", "id"))
-    return out.dropDuplicates(MESSAGE_KEY) if dedupe else out
+    return out.distinct() if dedupe else out
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Undecodable messages, one row each: topic, partition, offset, value, reason."""
     return (decode_messages(messages).where(F.col("reason").isNotNull())
             .select(*MESSAGE_KEY, "value", "reason")
-            .dropDuplicates(MESSAGE_KEY))
+            .distinct())
 
 
 def filter_tracked(df: DataFrame, ids: Sequence[str] | DataFrame = TRACKED_PRODUCT_IDS,
@@ -89,7 +91,7 @@ def tracked_messages(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACK
                      ) -> DataFrame:
     """Valid messages with a tracked id, deduplicated: topic, partition, offset, timestamp, id."""
     decoded = valid_messages(messages, dedupe=False)
-    return filter_tracked(decoded, ids).dropDuplicates(MESSAGE_KEY)
+    return filter_tracked(decoded, ids).distinct()
 
 
 def rekey(df: DataFrame) -> DataFrame:
@@ -233,6 +235,6 @@ def near_miss_ids(messages: DataFrame, ids: Sequence[str] = TRACKED_PRODUCT_IDS)
     decoded = valid_messages(messages, dedupe=False).where(F.col("id").isNotNull())
     near = (with_normalized_id(decoded.where(~F.col("id").isin(tracked)))
             .where(F.col("normalized").isin(tracked)))
-    return (near.dropDuplicates(MESSAGE_KEY)
+    return (near.distinct()
             .groupBy("id", F.col("normalized").alias("tracked_id"))
             .agg(F.count(F.lit(1)).alias("messages")))

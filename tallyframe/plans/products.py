@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe import TRACKED_PRODUCT_IDS
 from tallyframe.functions.encoding import (decode_count_key, decode_count_value,
                                            encode_count_key, encode_count_value)
 from tallyframe.operators import products as P
@@ -111,7 +110,7 @@ def quarantine_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tallyframe.session import new_run_dir
 
     run = new_run_dir(spark, "decode_products")
-    decoded = P.decode_messages(_messages(spark, tables_dir)).dropDuplicates(P.MESSAGE_KEY)
+    decoded = P.decode_messages(_messages(spark, tables_dir)).distinct()
     out = decoded.select(
         *P.MESSAGE_KEY, "timestamp", "id", "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
@@ -167,8 +166,6 @@ def product_count_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.count_as_of(_messages(spark, tables_dir), AS_OF)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["TRACKED_PRODUCT_IDS"]
-
 
 # Reference SQL (DuckDB) of what the jobs above compute, over views named
 # after the input tables; the tests compare each job with its statement.

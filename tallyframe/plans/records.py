@@ -36,9 +36,12 @@ def write_table_version(table: DataFrame, root: str) -> DataFrame:
     return versioned.read_version(spark, root, version, APPLICATION_RECORD)
 
 
-def replay_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def replay_log(spark: SparkSession, tables_dir: str, commands: DataFrame | None = None
+               ) -> tuple[DataFrame, DataFrame]:
     """Outcomes and final table of the whole request log replayed on the stored table."""
-    return R.apply_commands(_records(spark, tables_dir), _commands(spark, tables_dir))
+    if commands is None:
+        commands = _commands(spark, tables_dir)
+    return R.apply_commands(_records(spark, tables_dir), commands)
 
 
 def apply_command_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,9 +50,14 @@ def apply_command_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the outcomes table as written: seq, op, id, status, name.
     """
     run = new_run_dir(spark, "apply_command_log")
-    outcomes, table = replay_log(spark, tables_dir)
-    outcomes.write.mode("error").parquet(f"{run}/outcomes")
-    write_table_version(table, f"{run}/records")
+    # Both outputs read the parsed log; keep it for the second write.
+    commands = _commands(spark, tables_dir).persist()
+    try:
+        outcomes, table = replay_log(spark, tables_dir, commands)
+        outcomes.write.mode("error").parquet(f"{run}/outcomes")
+        write_table_version(table, f"{run}/records")
+    finally:
+        commands.unpersist()
     return spark.read.schema("seq bigint, op string, id string, status int, name string") \
         .parquet(f"{run}/outcomes")
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
-from pyspark.sql import functions as F
 
 from tallyframe.functions.payloads import with_payload_kind, with_product_decoding
 from tallyframe.operators.sessions import audit_text
