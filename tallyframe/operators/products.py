@@ -226,8 +226,9 @@ def redelivered(messages: DataFrame) -> DataFrame:
 def near_miss_ids(messages: DataFrame, ids: Sequence[str] = TRACKED_PRODUCT_IDS) -> DataFrame:
     """Ids that are not tracked but normalize to a tracked id, with their valid messages.
 
-    Normalization (NFKC, trimming, number form) runs on each valid message's
-    id before any shuffle, so only the near misses are deduplicated and counted.
+    Normalization (NFKC, trimming, number form) runs as Spark expressions on
+    each valid message's id before any shuffle, so only the near misses are
+    deduplicated and counted.
     """
     from tallyframe.functions.normalize import with_normalized_id
 

@@ -63,3 +63,20 @@ def test_report_history_before_and_after(spark):
     assert got[(first, "123")] == 1 and got[(second, "123")] == 2
     assert got[(first, "124")] == 1 and got[(first, "125")] is None
     assert len(got) == 6
+
+
+def test_spark_normalization_matches_python(spark):
+    """Look-alike ids (made up for the test) in many Unicode forms."""
+    from tallyframe.functions.normalize import normalized_id
+
+    ids = ["１２３", " 123", "123 ", "0123", "123.0", "123.000", " 124", "125　", "¹²³", "①②③", "⑫3",
+           "１２3.０", "12 3", "123.5", "a123", " 123 ", "\u0085124", "𝟏𝟐𝟑", "００", "1́ 23", "124.",
+           "124..0", "⒈23", "", "0", "000.00", " 125 ", " 124"]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string") \
+        .select("id", normalized_id(F.col("id")).alias("n")).collect()
+    numbers = {"0", "123", "124", "125"}
+    for r in rows:
+        want = normalize_id_text(r.id)
+        assert (r.n in numbers) == (want in numbers), r.id
+        if want in numbers:
+            assert r.n == want, r.id
