@@ -107,3 +107,30 @@ def test_single_op_jobs_agree_with_replay(spark, sf_small):
     table, _ = R.upsert(recs, creates)
     _, want_table = R.apply_commands(recs, creates)
     assert sorted(table.collect()) == sorted(want_table.collect())
+
+
+def _json_text(value):
+    if value is None:
+        return "null"
+    short = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+    out = []
+    for ch in value:
+        if ch in short:
+            out.append(short[ch])
+        elif ord(ch) < 0x20:
+            out.append(f"\\u{ord(ch):04X}")
+        else:
+            out.append(ch)
+    return '"' + "".join(out) + '"'
+
+
+def test_records_as_json_escaping(spark):
+    from tallyframe.functions.encoding import json_object
+
+    # Names made up for the test: quotes, control characters, non-ASCII, null.
+    names = ['plain', 'say "hi"', "back\\slash", "tab\tnew\nline", "bell\x07unit\x1f", "café ☕", "", None,
+             "del\x7f", "slash/", " sep"]
+    df = spark.createDataFrame([(f"id{i}", n) for i, n in enumerate(names)], "id string, name string")
+    got = {r.id: r.json for r in df.select("id", json_object(F.col("id"), F.col("name")).alias("json")).collect()}
+    for i, n in enumerate(names):
+        assert got[f"id{i}"] == '{"id":' + _json_text(f"id{i}") + ',"name":' + _json_text(n) + "}"
