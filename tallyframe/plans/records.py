@@ -280,3 +280,5 @@ FROM deletes d LEFT JOIN applications a ON a.id = d.id
 LIST_RECORDS_SQL = "SELECT id, name FROM applications"
 
 AUDIT_STORED_RECORDS_SQL = "SELECT id FROM applications WHERE name IS NULL"
+
+RECORDS_AS_JSON_SQL = "SELECT id, json_object('id', id, 'name', name) AS json FROM applications"

@@ -18,17 +18,25 @@ ENVELOPE_COLUMNS = [f.name for f in TOPIC_ENVELOPE.fields]
 
 def read_topic(spark: SparkSession, source: str, *, fmt: str = "parquet", topic: str = "products",
                streaming: bool = False, options: dict[str, str] | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Read the ``topic`` messages from ``source``.
 
     For Kafka, ``source`` is the bootstrap server list and reading starts from
-    the earliest offset. For files, ``source`` is a folder or file path.
+    the earliest offset. Offset ranges are split over at least as many tasks
+    as the session has cores (``minPartitions``), so a topic with few
+    partitions still decodes in parallel without a shuffle;
+    ``max_offsets_per_trigger`` bounds each micro-batch. For files,
+    ``source`` is a folder or glob.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("kafka.bootstrap.servers", source)
         opts.setdefault("subscribe", topic)
         opts.setdefault("startingOffsets", "earliest")
+        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
+        if streaming and max_offsets_per_trigger:
+            opts.setdefault("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**opts).load().select(*ENVELOPE_COLUMNS)
     if streaming:

@@ -38,6 +38,7 @@ CASES = {
     "update_records": (PR.update_records, PR.UPDATE_RECORDS_SQL),
     "delete_records": (PR.delete_records, PR.DELETE_RECORDS_SQL),
     "list_records": (PR.list_records, PR.LIST_RECORDS_SQL),
+    "records_as_json": (PR.records_as_json, PR.RECORDS_AS_JSON_SQL),
     "audit_stored_records": (PR.audit_stored_records, PR.AUDIT_STORED_RECORDS_SQL),
     "inbound_payload_profile": (PS.inbound_payload_profile, PS.INBOUND_PAYLOAD_PROFILE_SQL),
     "session_message_summary": (PS.session_message_summary, PS.SESSION_MESSAGE_SUMMARY_SQL),
