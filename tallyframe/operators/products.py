@@ -57,10 +57,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         messages.select(*MESSAGE_KEY, "timestamp", "value"), "value")
 
 
-def valid_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Decodable messages, one row each: topic, partition, offset, timestamp, id."""
+def valid_messages(messages: DataFrame, dedupe: bool = True,
+                   columns: Sequence[str] = ("timestamp", "id")) -> DataFrame:
+    """Decodable messages, one row each: topic, partition, offset and ``columns``.
+
+    Ask only for the columns needed: the scan then reads nothing more and
+    the deduplication shuffle carries nothing more.
+    """
     out = (decode_messages(messages).where(F.col("reason").isNull())
-           .select(*MESSAGE_KEY, "timestamp", "id"))
+           .select(*MESSAGE_KEY, *columns))
     return out.distinct() if dedupe else out
 
 
@@ -87,11 +92,11 @@ def filter_tracked(df: DataFrame, ids: Sequence[str] | DataFrame = TRACKED_PRODU
     return df.where(F.col(id_col).isin(list(ids)))
 
 
-def tracked_messages(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACKED_PRODUCT_IDS
-                     ) -> DataFrame:
-    """Valid messages with a tracked id, deduplicated: topic, partition, offset, timestamp, id."""
-    decoded = valid_messages(messages, dedupe=False)
-    return filter_tracked(decoded, ids).distinct()
+def tracked_messages(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACKED_PRODUCT_IDS,
+                     columns: Sequence[str] = ("timestamp", "id")) -> DataFrame:
+    """Valid messages with a tracked id, deduplicated: topic, partition, offset and ``columns``."""
+    decoded = valid_messages(messages, dedupe=False, columns=tuple(dict.fromkeys([*columns, "id"])))
+    return filter_tracked(decoded, ids).select(*MESSAGE_KEY, *columns).distinct()
 
 
 def rekey(df: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def count_by_key(df: DataFrame, key: str = "id", out: str = "count") -> DataFram
 def tracked_counts(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACKED_PRODUCT_IDS
                    ) -> DataFrame:
     """Number of valid messages per tracked id that has any: id, count."""
-    return count_by_key(tracked_messages(messages, ids))
+    return count_by_key(tracked_messages(messages, ids, columns=["id"]))
 
 
 def report_line(id_col: Column, count_col: Column) -> Column:
@@ -161,15 +166,17 @@ def running_count(tracked: DataFrame, bucket_seconds: int = 600) -> DataFrame:
 
     Order is (timestamp, partition, offset). A single window partitioned by
     id would put all of a hot id's messages into one task, so the scan runs
-    in two levels: row numbers inside (id, time bucket) windows, plus the
-    total of the id's earlier buckets, from a small per-bucket aggregate.
-    Both branches read the same deduplication shuffle, which Spark reuses.
+    in two levels: row numbers and sizes inside (id, time bucket) windows,
+    then the total of the id's earlier buckets from the small table of
+    bucket sizes. Both levels read one window pass over one shuffle.
     """
     bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000))
     rows = tracked.withColumn("_bucket", bucket)
     local = Window.partitionBy("id", "_bucket").orderBy(*MESSAGE_ORDER)
-    numbered = rows.withColumn("_local", F.row_number().over(local))
-    sizes = rows.groupBy("id", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    whole = Window.partitionBy("id", "_bucket")
+    numbered = (rows.withColumn("_local", F.row_number().over(local))
+                .withColumn("_size", F.count(F.lit(1)).over(whole)))
+    sizes = numbered.where(F.col("_local") == 1).select("id", "_bucket", "_size")
     before = Window.partitionBy("id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("id", "_bucket",
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
@@ -214,7 +221,7 @@ def report_history(messages: DataFrame, start: datetime | str, end: datetime | s
 
 def all_product_counts(messages: DataFrame) -> DataFrame:
     """Valid messages per product id, for every id (the empty string included)."""
-    return count_by_key(valid_messages(messages).where(F.col("id").isNotNull()))
+    return count_by_key(valid_messages(messages, columns=["id"]).where(F.col("id").isNotNull()))
 
 
 def redelivered(messages: DataFrame) -> DataFrame:

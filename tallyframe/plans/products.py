@@ -64,8 +64,15 @@ def product_changelog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every valid tracked message, its id's count after it."""
-    return P.running_count(P.tracked_messages(_messages(spark, tables_dir)))
+    """For every valid tracked message, its id's count after it.
+
+    The two-level scan reads the tracked messages twice (row numbers and
+    bucket sizes), and Spark does not reuse a shuffle across a self-join of
+    generated columns; so the deduplicated tracked messages are checkpointed
+    to the shared folder once, instead of decoding the topic twice.
+    """
+    tracked = P.tracked_messages(_messages(spark, tables_dir)).checkpoint()
+    return P.running_count(tracked)
 
 
 def product_counts_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,17 +90,23 @@ def distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Copies of a message carry the same id, so no deduplication is needed.
     """
-    return sketches.approx_distinct(P.valid_messages(_messages(spark, tables_dir), dedupe=False))
+    return sketches.approx_distinct(
+        P.valid_messages(_messages(spark, tables_dir), dedupe=False, columns=["id"]))
 
 
 def heavy_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product ids holding at least 1% of the valid messages that have an id."""
-    return sketches.heavy_hitters(P.valid_messages(_messages(spark, tables_dir)))
+    return sketches.heavy_hitters(P.valid_messages(_messages(spark, tables_dir), columns=["id"]))
 
 
 def product_counts_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count-min sketch estimates (error at most N/1000 with 99% confidence) for every id."""
-    return sketches.count_min_estimates(P.valid_messages(_messages(spark, tables_dir)))
+    """Count-min sketch estimates (error at most N/1000 with 99% confidence) for every id.
+
+    The sketch and the list of ids both read the valid messages, which are
+    checkpointed once so that the topic is decoded once.
+    """
+    valid = P.valid_messages(_messages(spark, tables_dir), columns=["id"]).checkpoint()
+    return sketches.count_min_estimates(valid)
 
 
 def decode_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +170,7 @@ def _watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts for each distinct id of the watch list, exactly as stored; null when none."""
     watch = _watchlist(spark, tables_dir)
-    counts = P.count_by_key(P.tracked_messages(_messages(spark, tables_dir), watch))
+    counts = P.count_by_key(P.tracked_messages(_messages(spark, tables_dir), watch, columns=["id"]))
     return P.lookup_counts(counts, watch)
 
 
