@@ -161,17 +161,22 @@ def daily_changelog(messages: DataFrame, ids: Sequence[str] = TRACKED_PRODUCT_ID
     return daily.select("day", "id", F.sum("messages").over(upto).cast("long").alias("count"))
 
 
-def running_count(tracked: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+def running_count(tracked: DataFrame, buckets: int | None = None) -> DataFrame:
     """For each message, its id's number of messages up to and including it.
 
     Order is (timestamp, partition, offset). A single window partitioned by
-    id would put all of a hot id's messages into one task, so the scan runs
-    in two levels: row numbers and sizes inside (id, time bucket) windows,
-    then the total of the id's earlier buckets from the small table of
-    bucket sizes. Both levels read one window pass over one shuffle.
+    id would put all of a hot id's messages into one task, and so would a
+    fixed time bucket during a burst. Instead the messages are range
+    partitioned on (id, order) into ``buckets`` parts (default: the shuffle
+    partition count), whose split points Spark samples so that the parts
+    hold about equal rows; each part is a contiguous stretch of one or more
+    ids' histories. Row numbers and sizes come from windows inside
+    (id, part); a small table of part sizes gives each part the total of the
+    id's earlier parts.
     """
-    bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000))
-    rows = tracked.withColumn("_bucket", bucket)
+    n = buckets or int(tracked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (tracked.repartitionByRange(n, "id", *MESSAGE_ORDER)
+            .withColumn("_bucket", F.spark_partition_id()))
     local = Window.partitionBy("id", "_bucket").orderBy(*MESSAGE_ORDER)
     whole = Window.partitionBy("id", "_bucket")
     numbered = (rows.withColumn("_local", F.row_number().over(local))

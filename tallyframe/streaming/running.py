@@ -26,7 +26,7 @@ RUNNING_SCHEMA = ("topic string, partition int, offset bigint, timestamp timesta
                   "id string, running_count bigint")
 
 
-def _apply(root: str, bucket_seconds: int):
+def _apply(root: str, buckets: int | None):
     totals_root = f"{root}/totals"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +41,7 @@ def _apply(root: str, bucket_seconds: int):
         rows = batch.persist()
         try:
             before = prior.select("id", F.col("count").alias("_before"))
-            numbered = P.running_count(rows, bucket_seconds).join(before, "id", "left")
+            numbered = P.running_count(rows, buckets).join(before, "id", "left")
             numbered.select(*P.MESSAGE_KEY, "timestamp", "id",
                             (F.coalesce(F.col("_before"), F.lit(0)) + F.col("running_count"))
                             .cast("long").alias("running_count")) \
@@ -58,12 +58,12 @@ def _apply(root: str, bucket_seconds: int):
 
 def start_running_count_stream(messages: DataFrame, root: str, *,
                                ids: Sequence[str] | DataFrame = TRACKED_PRODUCT_IDS,
-                               trigger: dict | None = None, bucket_seconds: int = 600
+                               trigger: dict | None = None, buckets: int | None = None
                                ) -> StreamingQuery:
     """Start writing each tracked message's running count below ``root/running``."""
     tracked = (P.filter_tracked(P.valid_messages(messages, dedupe=False), ids)
                .select(*P.MESSAGE_KEY, "timestamp", "id").dropDuplicates(P.MESSAGE_KEY))
-    return (tracked.writeStream.foreachBatch(_apply(root, bucket_seconds))
+    return (tracked.writeStream.foreachBatch(_apply(root, buckets))
             .option("checkpointLocation", f"{root}/_checkpoints/running")
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 

@@ -36,9 +36,9 @@ def test_normalize_rules():
 
 
 def test_running_count_is_parallel_and_exact(spark, sf_small):
-    """Small buckets force many buckets per id; the counts must still run 1..n."""
+    """Many range buckets split each id; the counts must still run 1..n."""
     tracked = P.tracked_messages(read_table(spark, sf_small, "product_messages"))
-    rows = P.running_count(tracked, bucket_seconds=3600).collect()
+    rows = P.running_count(tracked, buckets=37).collect()
     by_id = {}
     for r in rows:
         by_id.setdefault(r.id, []).append(r)
@@ -80,3 +80,20 @@ def test_spark_normalization_matches_python(spark):
         assert (r.n in numbers) == (want in numbers), r.id
         if want in numbers:
             assert r.n == want, r.id
+
+
+def test_running_count_splits_a_burst_of_one_id(spark):
+    """One id with a third of all rows in the same second (made up for the test)."""
+    import datetime as dt
+
+    burst = dt.datetime(2026, 3, 1, 12, 0, 0)
+    rows = [("products", p, o, burst, "123") for p in range(3) for o in range(1000)]
+    rows += [("products", 9, o, burst + dt.timedelta(minutes=o), str(100 + o % 7)) for o in range(6000)]
+    tracked = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, id string")
+    out = P.running_count(tracked, buckets=16)
+    got = sorted(r.running_count for r in out.where(F.col("id") == "123").collect())
+    assert got == list(range(1, 3001))
+    per_id = {}
+    for r in out.where(F.col("id") != "123").collect():
+        per_id.setdefault(r.id, []).append(r.running_count)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_id.values())
