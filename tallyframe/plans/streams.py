@@ -110,7 +110,7 @@ def records_snapshot_export(spark: SparkSession, tables_dir: str, pieces: int =
     root = new_run_dir(spark, "records_snapshot_export")
     table = read_table(spark, tables_dir, "applications").repartition(pieces, "id")
     versioned.write_version(table, f"{root}/records", 1)
-    feeds.start_snapshot_export(spark, versioned.version_path(f"{root}/records", 1), root) \
+    feeds.start_snapshot_export(spark, versioned.version_path(spark, f"{root}/records", 1), root) \
         .awaitTermination()
     return spark.read.schema("id string, name string").parquet(f"{root}/export")
 

@@ -1,23 +1,37 @@
-"""A keyed table kept as numbered parquet versions below one folder.
-
-Version ``n`` lives in ``<root>/v=<n>``. A version counts once Spark's commit
-marker (``_SUCCESS``) is present, so a half-written version is never read.
-Writers never overwrite a committed version and never write the version they
-read: each change produces the next version beside the old one. This is a
-thin sink for one writer; a deployment that needs concurrent writers or
-``MERGE`` should keep the table in a format that supports them.
+"""Write-once folders: numbered table versions and per-micro-batch outputs.
+
+Every write goes to a new attempt folder ``<parent>/<name>-<attempt id>``
+and counts once Spark's commit marker (``_SUCCESS``) is present in it.
+When a committed attempt of a name exists, writing that name again does
+nothing, so a replayed micro-batch or a retried job changes nothing; an
+attempt that failed leaves a folder without a marker, which readers skip
+(its data is still under Spark's ``_temporary``) and which is never
+deleted. Nothing here removes or overwrites files.
+
+A keyed table keeps version ``n`` under the name ``version-<n>``. Writers
+never write the version they read: each change produces the next version
+beside the old one. This is a thin sink for one writer; a deployment that
+needs concurrent writers or ``MERGE`` should use a table format with them.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _WIDTH = 9
+_VERSION = re.compile(r"^version-(\d+)-")
+
+
+def version_name(version: int) -> str:
+    return f"version-{version:0{_WIDTH}d}"
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:0{_WIDTH}d}"
+def batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:0{_WIDTH}d}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -26,24 +40,44 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def is_committed(spark: SparkSession, root: str, version: int) -> bool:
-    fs, marker = _fs(spark, version_path(root, version) + "/_SUCCESS")
-    return bool(fs.exists(marker))
+def committed_attempt(spark: SparkSession, parent: str, name: str) -> str | None:
+    """Path of the committed attempt folder of ``name`` under ``parent``, if any."""
+    fs, pattern = _fs(spark, f"{parent.rstrip('/')}/{name}-*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    paths = sorted(str(s.getPath().getParent().toString()) for s in found)
+    return paths[0] if paths else None
+
+
+def write_once(df: DataFrame, parent: str, name: str, fmt: str = "parquet",
+               sort_within_by: str | None = None) -> bool:
+    """Write ``df`` as ``name`` under ``parent`` unless a committed attempt exists.
+
+    Returns False when it was already written. ``sort_within_by`` sorts rows
+    inside each file so that parquet row-group statistics let point reads on
+    that column skip most of a file.
+    """
+    spark = df.sparkSession
+    if committed_attempt(spark, parent, name) is not None:
+        return False
+    out = df.sortWithinPartitions(sort_within_by) if sort_within_by else df
+    out.write.mode("error").format(fmt).save(f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}")
+    return True
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """All committed version numbers under ``root``, ascending."""
-    fs, jroot = _fs(spark, root)
-    if not fs.exists(jroot):
-        return []
-    found = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            version = int(name[2:])
-            if is_committed(spark, root, version):
-                found.append(version)
-    return sorted(found)
+    fs, pattern = _fs(spark, f"{root.rstrip('/')}/version-*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    versions = set()
+    for status in found:
+        match = _VERSION.match(status.getPath().getParent().getName())
+        if match:
+            versions.add(int(match.group(1)))
+    return sorted(versions)
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return committed_attempt(spark, root, version_name(version)) is not None
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -51,6 +85,14 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    """Folder holding the committed files of ``version``."""
+    path = committed_attempt(spark, root, version_name(version))
+    if path is None:
+        raise FileNotFoundError(f"version {version} is not committed under {root}")
+    return path
+
+
 def read_version(spark: SparkSession, root: str, version: int | None = None,
                  schema: StructType | None = None) -> DataFrame:
     """Read ``version`` (default: the latest committed one) of the table at ``root``."""
@@ -61,21 +103,10 @@ def read_version(spark: SparkSession, root: str, version: int | None = None,
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(version_path(root, version))
+    return reader.parquet(version_path(spark, root, version))
 
 
 def write_version(df: DataFrame, root: str, version: int, *,
                   sort_within_by: str | None = None) -> bool:
-    """Write ``df`` as ``version`` unless that version is already committed.
-
-    Returns False when the version was already committed (a replayed write
-    changes nothing). An uncommitted leftover of a failed attempt is replaced.
-    ``sort_within_by`` sorts rows inside each file so that parquet row-group
-    statistics let point reads on that column skip most of the file.
-    """
-    spark = df.sparkSession
-    if is_committed(spark, root, version):
-        return False
-    out = df.sortWithinPartitions(sort_within_by) if sort_within_by else df
-    out.write.mode("overwrite").parquet(version_path(root, version))
-    return True
+    """Write ``df`` as ``version`` unless that version is already committed."""
+    return write_once(df, root, version_name(version), sort_within_by=sort_within_by)

@@ -11,7 +11,7 @@ One source definition feeds two checkpointed queries:
 
 Totals live in the state store of the checkpoint (RocksDB when configured),
 so a restart resumes them, and a replayed micro-batch recomputes from the
-previous state version and overwrites its own output folder, so nothing is
+previous state version and finds its outputs already written, so nothing is
 counted twice. There is no watermark and no state expiry: the count state
 holds one row per tracked id, and the deduplication state one key per
 counted message (the price of exact counts under redelivery at any lag).
@@ -31,6 +31,7 @@ from tallyframe import TRACKED_PRODUCT_IDS
 from tallyframe.functions.encoding import encode_count_key, encode_count_value
 from tallyframe.operators import products as P
 from tallyframe.schemas import COUNT_CHANGELOG, PRODUCT_COUNT
+from tallyframe.sources import versioned
 
 COUNTS_TOPIC = "product-counts"
 
@@ -68,18 +69,21 @@ def running_totals(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACKED
 
 def _publish(root: str, topic_target: str | None, topic_format: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.select("id", F.col("count").cast("long").alias("count"))
-        totals = totals.persist()
+        totals = batch.select("id", F.col("count").cast("long").alias("count")).persist()
         try:
-            (totals.select(F.lit(batch_id).cast("long").alias("batch_id"), "id", "count")
-             .write.mode("overwrite").parquet(f"{root}/changelog/batch-{batch_id:09d}"))
+            # Read the whole batch first: the state below it commits only when
+            # every partition is consumed, also when a replay writes nothing.
+            totals.write.format("noop").mode("overwrite").save()
+            versioned.write_once(
+                totals.select(F.lit(batch_id).cast("long").alias("batch_id"), "id", "count"),
+                f"{root}/changelog", versioned.batch_name(batch_id))
             records = totals.select(encode_count_key(F.col("id")).alias("key"),
                                     encode_count_value(F.col("count")).alias("value"))
             if topic_format == "kafka":
                 (records.write.format("kafka").option("kafka.bootstrap.servers", topic_target)
                  .option("topic", COUNTS_TOPIC).save())
             else:
-                records.write.mode("overwrite").parquet(f"{root}/{COUNTS_TOPIC}/batch-{batch_id:09d}")
+                versioned.write_once(records, f"{root}/{COUNTS_TOPIC}", versioned.batch_name(batch_id))
         finally:
             totals.unpersist()
     return publish

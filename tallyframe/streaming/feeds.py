@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.operators import sessions as S
 from tallyframe.schemas import APPLICATION_RECORD
+from tallyframe.sources import versioned
 
 
 def rate_ticks(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
@@ -38,9 +39,9 @@ def start_event_feed(ticks: DataFrame, root: str, key_cols: list[str] | None = N
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            rows.select(F.col("message").alias("value")).write.mode("overwrite") \
-                .text(f"{root}/feed/batch-{batch_id:09d}")
-            rows.drop("tick_at").write.mode("overwrite").parquet(f"{root}/events/batch-{batch_id:09d}")
+            versioned.write_once(rows.select(F.col("message").alias("value")), f"{root}/feed",
+                                 versioned.batch_name(batch_id), fmt="text")
+            versioned.write_once(rows.drop("tick_at"), f"{root}/events", versioned.batch_name(batch_id))
         finally:
             rows.unpersist()
 

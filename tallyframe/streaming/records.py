@@ -2,9 +2,9 @@
 
 Each micro-batch applies its requests, in seq order, to the previous table
 version and writes the next one: version ``batch_id + 1`` below ``root``.
-The micro-batch first appends its outcomes (overwriting its own outcome
-folder on a replay), then commits the version; a replayed micro-batch whose
-version is already committed changes nothing. Requests repeated in the log
+The micro-batch first writes its outcomes, then commits the version, each
+once; a replayed micro-batch whose version is already committed changes
+nothing. Requests repeated in the log
 are dropped by seq in streaming state, so each seq applies once even when
 its copy arrives in a later micro-batch. One writer per table is assumed.
 """
@@ -33,7 +33,7 @@ def _apply_batch(base: DataFrame, root: str, namespace: str):
         commands = batch.persist()
         try:
             outcomes, table = R.apply_commands(previous, commands, namespace)
-            outcomes.write.mode("overwrite").parquet(f"{root}/_outcomes/batch-{batch_id:09d}")
+            versioned.write_once(outcomes, f"{root}/_outcomes", versioned.batch_name(batch_id))
             versioned.write_version(table, root, version, sort_within_by="id")
         finally:
             commands.unpersist()

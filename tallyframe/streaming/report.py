@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe import TRACKED_PRODUCT_IDS
 from tallyframe.operators.products import report_line, utc_micros
+from tallyframe.sources import versioned
 from tallyframe.streaming.counts import read_current_counts
 
 REPORT_SCHEMA = "report_at timestamp, id string, count bigint, line string"
@@ -43,7 +44,7 @@ def start_report_stream(spark: SparkSession, counts_checkpoint: str, root: str,
         ticks = clock.select("report_at", F.explode(F.array(*[F.lit(i) for i in wanted])).alias("id"))
         lines = (ticks.join(current, "id", "left")
                  .select("report_at", "id", "count", report_line(F.col("id"), F.col("count")).alias("line")))
-        lines.write.mode("overwrite").parquet(f"{root}/reports/batch-{batch_id:09d}")
+        versioned.write_once(lines, f"{root}/reports", versioned.batch_name(batch_id))
         if echo:
             for row in lines.select("line").collect():
                 print(row.line)

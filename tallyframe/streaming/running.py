@@ -42,10 +42,10 @@ def _apply(root: str, buckets: int | None):
         try:
             before = prior.select("id", F.col("count").alias("_before"))
             numbered = P.running_count(rows, buckets).join(before, "id", "left")
-            numbered.select(*P.MESSAGE_KEY, "timestamp", "id",
-                            (F.coalesce(F.col("_before"), F.lit(0)) + F.col("running_count"))
-                            .cast("long").alias("running_count")) \
-                .write.mode("overwrite").parquet(f"{root}/running/batch-{batch_id:09d}")
+            out = numbered.select(*P.MESSAGE_KEY, "timestamp", "id",
+                                  (F.coalesce(F.col("_before"), F.lit(0)) + F.col("running_count"))
+                                  .cast("long").alias("running_count"))
+            versioned.write_once(out, f"{root}/running", versioned.batch_name(batch_id))
             added = P.count_by_key(rows, out="_added")
             totals = prior.join(added, "id", "full_outer").select(
                 "id", (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0)))

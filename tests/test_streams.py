@@ -80,7 +80,7 @@ def test_count_stream_restarts_and_replays(spark, odd_dir):
     records = spark.read.parquet(os.path.join(root, "product-counts", "batch-*")) \
         .withColumn("source", F.input_file_name())
     latest = {}
-    for r in sorted(records.collect(), key=lambda r: r.source.split("/batch-")[1]):
+    for r in sorted(records.collect(), key=lambda r: r.source.split("/batch-")[1][:9]):
         latest[bytes(r.key).decode()] = int.from_bytes(bytes(r.value), "big", signed=True)
     assert latest == want
     rejects = spark.read.parquet(os.path.join(root, "rejects"))
@@ -128,7 +128,7 @@ def test_snapshot_export_resumes_without_repeats(spark, sf_small):
     work = tempfile.mkdtemp(prefix="tallyframe-export-")
     table = read_table(spark, sf_small, "applications")
     versioned.write_version(table.repartition(6, "id"), os.path.join(work, "records"), 1)
-    path = versioned.version_path(os.path.join(work, "records"), 1)
+    path = versioned.version_path(spark, os.path.join(work, "records"), 1)
     # Stop the export after its first piece, as if the job were killed.
     first = feeds.start_snapshot_export(spark, path, work, trigger={"processingTime": "1 hour"})
     while not any(p["numInputRows"] > 0 for p in first.recentProgress):

@@ -22,11 +22,14 @@ def test_versions_commit_once_and_replays_change_nothing(spark):
     assert versioned.read_version(spark, root, 1).collect() == first.collect()
 
 
-def test_uncommitted_leftover_is_replaced(spark):
+def test_uncommitted_leftover_is_skipped_and_kept(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="tallyframe-versions-"), "records")
     # A folder without the commit marker, as a failed attempt would leave it.
-    os.makedirs(versioned.version_path(root, 1))
+    leftover = os.path.join(root, versioned.version_name(1) + "-failedattempt", "_temporary")
+    os.makedirs(leftover)
     assert versioned.committed_versions(spark, root) == []
     rows = spark.createDataFrame([("x", "y")], "id string, name string")
     assert versioned.write_version(rows, root, 1)
     assert versioned.committed_versions(spark, root) == [1]
+    assert os.path.isdir(leftover)
+    assert versioned.read_version(spark, root, 1).collect() == rows.collect()
