@@ -110,3 +110,13 @@ def write_version(df: DataFrame, root: str, version: int, *,
                   sort_within_by: str | None = None) -> bool:
     """Write ``df`` as ``version`` unless that version is already committed."""
     return write_once(df, root, version_name(version), sort_within_by=sort_within_by)
+
+
+def read_committed(spark: SparkSession, parent: str, schema: StructType | str,
+                   fmt: str = "parquet") -> DataFrame:
+    """Read every committed attempt folder under ``parent`` (empty when none)."""
+    fs, pattern = _fs(spark, f"{parent.rstrip('/')}/*/_SUCCESS")
+    paths = sorted(str(s.getPath().getParent().toString()) for s in (fs.globStatus(pattern) or []))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(paths)

@@ -123,7 +123,7 @@ def start_count_stream(messages: DataFrame, root: str, *,
 
 def read_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The written changelog: batch_id, id, count (each a new total, not a delta)."""
-    return spark.read.schema(COUNT_CHANGELOG).parquet(f"{root}/changelog/batch-*")
+    return versioned.read_committed(spark, f"{root}/changelog", COUNT_CHANGELOG)
 
 
 def compact_changelog(changelog: DataFrame) -> DataFrame:

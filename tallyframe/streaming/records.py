@@ -57,5 +57,5 @@ def latest_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
 
 
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema("seq bigint, op string, id string, status int, name string") \
-        .parquet(f"{root}/_outcomes/batch-*")
+    return versioned.read_committed(spark, f"{root}/_outcomes",
+                                    "seq bigint, op string, id string, status int, name string")

@@ -55,4 +55,4 @@ def start_report_stream(spark: SparkSession, counts_checkpoint: str, root: str,
 
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).parquet(f"{root}/reports/batch-*")
+    return versioned.read_committed(spark, f"{root}/reports", REPORT_SCHEMA)

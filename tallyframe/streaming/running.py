@@ -69,4 +69,4 @@ def start_running_count_stream(messages: DataFrame, root: str, *,
 
 
 def read_running_counts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(RUNNING_SCHEMA).parquet(f"{root}/running/batch-*")
+    return versioned.read_committed(spark, f"{root}/running", RUNNING_SCHEMA)
