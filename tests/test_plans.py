@@ -80,3 +80,10 @@ def test_final_record_table_needs_no_window(frames):
     plan = _plan(frames["table"])
     assert "Window" not in plan
     assert "partial_max_by" in plan
+
+
+def test_point_in_time_filter_reaches_the_scan(spark, sf_small):
+    """The as-of cutoff is pushed below the decode and the deduplication into the scan."""
+    df = P.count_as_of(read_table(spark, sf_small, "product_messages"), "2026-03-15 12:00:00")
+    text = _formatted(df)
+    assert "LessThanOrEqual(timestamp," in text
