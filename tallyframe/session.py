@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Every job that writes tables, checkpoints or streaming state puts them
-    below this folder, so they survive the loss of any executor.
+    below this folder, so they survive the loss of any executor. On a
+    cluster it must be set; a local session without it gets a temporary one.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         # Set at run time with SparkContext.setCheckpointDir (a subfolder of it).
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A single-machine session has no cluster folder; one of its own will do.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return path.rstrip("/")
