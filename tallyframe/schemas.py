@@ -44,6 +44,17 @@ SOCKET_MESSAGE = T.StructType([
     T.StructField("payload", T.BinaryType()),
 ])
 
+# A product message after decoding; value is kept only for rejects.
+DECODED_MESSAGE = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 PRODUCT_COUNT = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("count", T.LongType()),

@@ -40,6 +40,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def committed_attempt(spark: SparkSession, parent: str, name: str) -> str | None:
     """Path of the committed attempt folder of ``name`` under ``parent``, if any."""
     fs, pattern = _fs(spark, f"{parent.rstrip('/')}/{name}-*/_SUCCESS")

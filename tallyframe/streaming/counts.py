@@ -30,7 +30,7 @@ from pyspark.errors import AnalysisException
 from tallyframe import TRACKED_PRODUCT_IDS
 from tallyframe.functions.encoding import encode_count_key, encode_count_value
 from tallyframe.operators import products as P
-from tallyframe.schemas import COUNT_CHANGELOG, PRODUCT_COUNT
+from tallyframe.schemas import COUNT_CHANGELOG, DECODED_MESSAGE, PRODUCT_COUNT
 from tallyframe.sources import versioned
 
 COUNTS_TOPIC = "product-counts"
@@ -63,10 +63,26 @@ def running_totals(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACKED
                    ) -> DataFrame:
     """Streaming (or batch) totals per tracked id: decode, filter, deduplicate, count."""
     valid = P.valid_messages(messages, dedupe=False)
+    return _totals(valid, ids)
+
+
+def _totals(valid: DataFrame, ids: Sequence[str] | DataFrame) -> DataFrame:
     tracked = P.filter_tracked(valid, ids).select(*P.MESSAGE_KEY, "id")
     return tracked.dropDuplicates(P.MESSAGE_KEY).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
 
 
+def decoded_rows(messages: DataFrame) -> DataFrame:
+    """Every message decoded once: key columns, timestamp, id, reason, and the
+    value of rejected messages only (decoded ones do not need it again)."""
+    return P.decode_messages(messages).select(
+        *P.MESSAGE_KEY, "timestamp", "id", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+
+
+def _runs_to_end(trigger: dict) -> bool:
+    return bool(trigger.get("availableNow") or trigger.get("once"))
+
+
 def _publish(root: str, topic_target: str | None, topic_format: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         totals = batch.select("id", F.col("count").cast("long").alias("count")).persist()
@@ -93,23 +109,40 @@ def start_count_stream(messages: DataFrame, root: str, *,
                        ids: Sequence[str] | DataFrame = TRACKED_PRODUCT_IDS,
                        trigger: dict | None = None, with_rejects: bool = True,
                        topic_target: str | None = None, topic_format: str = "parquet",
-                       query_name: str | None = None) -> CountStream:
+                       query_name: str | None = None, decode_once: bool = False) -> CountStream:
     """Start the count stream over a streaming DataFrame of topic messages.
 
     ``root`` is a shared folder that receives ``changelog/``, the published
-    ``product-counts/`` records, ``rejects/`` and the checkpoints. The
+    ``product-counts/`` records, the rejects and the checkpoints. The
     default trigger is one micro-batch per second.
+
+    By default the counts and the rejects are two queries over the topic,
+    each decoding it. With ``decode_once``, one query decodes every message
+    into the ``decoded/`` table (Spark's exactly-once file sink; the rejects
+    are its rows with a reason) and the count query streams from that table,
+    so each payload is parsed once and the decoded table serves any other
+    reader. The count query then lags the decode by one trigger, and its
+    micro-batches follow the decoded files. With an ``availableNow`` or
+    ``once`` trigger the decode query runs to its end before counting starts.
     """
     trig = trigger or {"processingTime": "1 second"}
-    counts_q = (
-        running_totals(messages, ids).writeStream.outputMode("update")
-        .foreachBatch(_publish(root, topic_target, topic_format))
-        .option("checkpointLocation", f"{root}/_checkpoints/counts")
-        .trigger(**trig)
-    )
-    if query_name:
-        counts_q = counts_q.queryName(query_name)
-    counts = counts_q.start()
+    if decode_once:
+        decoded = decoded_rows(messages)
+        if not with_rejects:
+            decoded = decoded.where(F.col("reason").isNull())
+        decode_q = (decoded.writeStream.format("parquet").outputMode("append")
+                    .option("path", f"{root}/decoded")
+                    .option("checkpointLocation", f"{root}/_checkpoints/decode")
+                    .trigger(**trig).start())
+        if _runs_to_end(trig):
+            decode_q.awaitTermination()
+        source = (messages.sparkSession.readStream.schema(DECODED_MESSAGE)
+                  .parquet(f"{root}/decoded"))
+        counts = _start_counts(_totals(source.where(F.col("reason").isNull()), ids), root, trig,
+                               topic_target, topic_format, query_name)
+        return CountStream(counts, decode_q, root)
+    counts = _start_counts(running_totals(messages, ids), root, trig, topic_target, topic_format,
+                           query_name)
     rejects = None
     if with_rejects:
         bad = P.decode_messages(messages).where(F.col("reason").isNotNull()) \
@@ -121,6 +154,29 @@ def start_count_stream(messages: DataFrame, root: str, *,
     return CountStream(counts, rejects, root)
 
 
+def _start_counts(totals: DataFrame, root: str, trig: dict, topic_target: str | None,
+                  topic_format: str, query_name: str | None) -> StreamingQuery:
+    counts_q = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(_publish(root, topic_target, topic_format))
+        .option("checkpointLocation", f"{root}/_checkpoints/counts")
+        .trigger(**trig)
+    )
+    if query_name:
+        counts_q = counts_q.queryName(query_name)
+    return counts_q.start()
+
+
+def read_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The rejects the stream wrote (either layout): topic, partition, offset, value, reason."""
+    cols = [*P.MESSAGE_KEY, "value", "reason"]
+    if versioned.path_exists(spark, f"{root}/decoded"):
+        decoded = spark.read.schema(DECODED_MESSAGE).parquet(f"{root}/decoded")
+        return decoded.where(F.col("reason").isNotNull()).select(*cols)
+    return spark.read.schema("topic string, partition int, offset bigint, value binary, reason string") \
+        .parquet(f"{root}/rejects").select(*cols)
+
+
 def read_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The written changelog: batch_id, id, count (each a new total, not a delta)."""
     return versioned.read_committed(spark, f"{root}/changelog", COUNT_CHANGELOG)

@@ -83,8 +83,8 @@ def test_count_stream_restarts_and_replays(spark, odd_dir):
     for r in sorted(records.collect(), key=lambda r: r.source.split("/batch-")[1][:9]):
         latest[bytes(r.key).decode()] = int.from_bytes(bytes(r.value), "big", signed=True)
     assert latest == want
-    rejects = spark.read.parquet(os.path.join(root, "rejects"))
-    assert rejects.dropDuplicates(P.MESSAGE_KEY).count() == P.rejected_messages(topic).count()
+    rejects = C.read_rejects(spark, root)
+    assert sorted(rejects.distinct().collect()) == sorted(P.rejected_messages(topic).collect())
 
 
 def test_counts_before_first_commit_are_null(spark):
@@ -197,3 +197,26 @@ def test_running_count_stream_over_batches(spark, sf_small):
         by_id.setdefault(r.id, []).append(r.running_count)
     want = _totals(P.tracked_counts(topic))
     assert {k: sorted(v) for k, v in by_id.items()} == {k: list(range(1, n + 1)) for k, n in want.items()}
+
+
+def test_count_stream_decoding_once(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="tallyframe-decode-once-")
+    topic = read_table(spark, odd_dir, "product_messages")
+    src = os.path.join(work, "topic")
+    _split(topic, src, "partition", 3)
+    root = os.path.join(work, "out")
+
+    def run():
+        stream = read_table_stream(spark, os.path.join(src, "part-*"), "product_messages",
+                                   max_files_per_trigger=1)
+        C.start_count_stream(stream, root, trigger=ONCE, decode_once=True).await_termination()
+
+    run()
+    want = _totals(P.tracked_counts(topic))
+    assert _totals(C.compact_changelog(C.read_changelog(spark, root))) == want
+    _drop_last_commit(os.path.join(root, "_checkpoints", "counts"))
+    run()
+    assert _totals(C.compact_changelog(C.read_changelog(spark, root))) == want
+    assert _totals(C.read_current_counts(spark, os.path.join(root, "_checkpoints", "counts"))) == want
+    rejects = C.read_rejects(spark, root)
+    assert sorted(rejects.distinct().collect()) == sorted(P.rejected_messages(topic).collect())
