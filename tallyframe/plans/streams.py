@@ -36,19 +36,23 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, table_glob(tables_dir, "product_messages"), "product_messages")
 
 
-def run_count_stream(spark: SparkSession, tables_dir: str, ids=None, with_rejects: bool = True
-                     ) -> C.CountStream:
+def run_count_stream(spark: SparkSession, tables_dir: str, ids=None, with_rejects: bool = True,
+                     decode_once: bool = False) -> C.CountStream:
     root = new_run_dir(spark, "product_count_stream")
     kwargs = {} if ids is None else {"ids": ids}
     stream = C.start_count_stream(_topic_stream(spark, tables_dir), root, trigger=ONCE,
-                                  with_rejects=with_rejects, **kwargs)
+                                  with_rejects=with_rejects, decode_once=decode_once, **kwargs)
     stream.await_termination()
     return stream
 
 
 def product_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole count stream over the topic; returns the totals it published (latest per id)."""
-    stream = run_count_stream(spark, tables_dir)
+    """Whole count stream over the topic; returns the totals it published (latest per id).
+
+    The topic is decoded once into a decoded table (its rows with a reason
+    are the rejects output), and the counts stream from that table.
+    """
+    stream = run_count_stream(spark, tables_dir, decode_once=True)
     return C.compact_changelog(C.read_changelog(spark, stream.root))
 
 
