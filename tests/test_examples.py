@@ -87,3 +87,24 @@ def test_event_time_text(spark):
     got = [r.s for r in df.select(iso_local_time(F.col("t")).alias("s")).collect()]
     assert got == ["2024-01-01T00:00", "2024-01-01T00:00:01", "2024-01-01T00:00:00.005",
                    "2024-01-01T00:00:01.120", "2024-01-01T00:00:07.179"]
+
+
+def test_stamped_message_events(spark, sf_small):
+    import json
+    import re
+
+    from tallyframe.plans.sessions import stamp_message_events
+
+    rows = stamp_message_events(spark, sf_small).collect()
+    ids = [r.event_id for r in rows]
+    assert len(set(ids)) == len(ids)
+    shape = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
+    assert all(shape.fullmatch(i) for i in ids)
+    for r in rows:
+        t = r.received_at
+        text = t.strftime("%Y-%m-%dT%H:%M:%S") + f".{t.microsecond // 1000:03d}"
+        text = re.sub(r"\.000$", "", text)
+        text = re.sub(r"(T\d\d:\d\d):00$", r"\1", text)
+        assert r.event_dt == text
+        assert json.loads(r.message) == {"eventId": r.event_id, "eventDt": r.event_dt}
+        assert r.message == '{"eventId":"' + r.event_id + '","eventDt":"' + r.event_dt + '"}'
