@@ -74,8 +74,8 @@ def rule_votes() -> dict[str, Column]:
     return {
         "symbols": bad_above(share("n_symbols", "n_words"), 0.1),
         "capitals": bad_above(share("n_capitals", "word_chars"), 0.3),
-        "duplicate_lines": bad_above(share("n_dup_lines", "n_lines"), 0.3),
-        "repeated_words": bad_above(share("n_repeat_words", "n_words"), 0.2),
+        "duplicate_lines": bad_above(share("n_dup_lines", "n_lines"), 0.5),
+        "repeated_words": bad_above(share("n_repeat_words", "n_words"), 0.3),
         "vocabulary": F.when(F.col("n_words") < 50, 0).otherwise(
             bad_above(1 - share("n_distinct", "n_words"), 0.9)),
         "word_length": F.when((length < 2) | (length > 15), -1).when((length > 3) & (length < 9), 1).otherwise(0),
