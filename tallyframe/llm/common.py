@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.session import new_run_dir
 
@@ -43,3 +47,43 @@ def words_of(text: Column) -> Column:
 def id_bucket(doc_id: Column, folds: int) -> Column:
     """Fold of a document: crc32 of the id's text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def map_texts(docs: DataFrame, score: Callable[[list[str]], list], added: str,
+              piece_bytes: int = 1 << 21) -> DataFrame:
+    """Replace the column ``text`` of ``docs`` by the columns that ``score`` makes of it.
+
+    ``score`` gets a list of whole texts ('' for null) and returns one list per
+    column named in ``added``, a schema such as ``"score double"``. Arrow
+    batches are cut into pieces of about ``piece_bytes`` of text, so memory
+    follows the longest text and not the batch.
+    """
+    new = StructType.fromDDL(added)
+    rest = [c for c in docs.columns if c != "text"]
+    schema = StructType([docs.schema[c] for c in rest] + list(new))
+    names = schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+            piece = np.cumsum(sizes, dtype=np.int64) // piece_bytes
+            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(sizes)]
+            for start, end in zip(cuts, cuts[1:]):
+                if end > start:
+                    part = batch.slice(start, end - start)
+                    columns = score([t or "" for t in part["text"].to_pylist()])
+                    yield pa.RecordBatch.from_arrays([part[c] for c in rest] + [pa.array(c) for c in columns], names)
+
+    return docs.select(*rest, "text").mapInArrow(run, schema)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, max_chars: int) -> DataFrame:
+    """``docs`` joined with at most ``rows`` rows of ``labels`` (doc_id, label), picked by hash of the id.
+
+    Only models are fitted on it. The picked ids are few enough to broadcast.
+    Texts over ``max_chars`` are left out, which bounds what a model is given.
+    """
+    picked = (labels.where("doc_id is not null and label is not null")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
+    return (docs.where(F.length("text").between(1, max_chars))
+            .join(F.broadcast(picked), "doc_id").select("doc_id", "text", "label"))
