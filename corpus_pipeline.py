@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.llm.common import read_corpus, written
 from tallyframe.llm.exact_dedup import drop_exact_copies
+from tallyframe.llm.jaccard_join import one_of_each
 from tallyframe.llm.mixing import mixed_documents
+from tallyframe.llm.quality_classifier import accepted_documents, quality_labels
+from tallyframe.llm.sentence_pieces import MODEL, encode_texts
+
+
+def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    return accepted_documents(docs, quality_labels(spark, tables_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -14,12 +24,28 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return drop_exact_copies(docs)
 
 
+def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return one_of_each(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
     return mixed_documents(docs)
 
 
-STAGES = [("exact dedup", exact_dedup), ("source mix", mix)]
+def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace each text by its token ids; TOKENIZER_DIR names the tokenizer's folder."""
+    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+
+
+STAGES = [
+    ("quality classifier", quality),
+    ("exact dedup", exact_dedup),
+    ("n-gram Jaccard join", near_dedup),
+    ("source mix", mix),
+    ("SentencePiece encoding", encode),
+]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:

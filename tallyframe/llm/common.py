@@ -38,6 +38,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def lower_ascii(text: Column) -> Column:
+    """A-Z in lower case, all other letters unchanged."""
+    only_ascii = F.octet_length(text) == F.length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+
 def words_of(text: Column) -> Column:
     """The words of ``text`` (runs of anything but ASCII white space); none for null."""
     split = F.split(F.coalesce(text, F.lit("")), SPACE + "+")

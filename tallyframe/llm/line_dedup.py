@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.common import SPACE_CHARS, read_corpus
+from tallyframe.llm.common import SPACE_CHARS, lower_ascii, read_corpus
 
 MIN_CHARS = 10  # shorter lines always stay
 SLICES = 16  # parts that the occurrences of one line are first split into
 HEADS = -1  # the slice of each slice's first document in the second pass
 WORD_BITS = 64
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def line_key(line: Column) -> Column:
     """The line without white space at its ends and with A-Z in lower case."""
-    line = F.btrim(line, F.lit(SPACE_CHARS))
-    ascii_only = F.octet_length(line) == F.length(line)
-    return F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
+    return lower_ascii(F.btrim(line, F.lit(SPACE_CHARS)))
 
 
 def _not_first(lines: DataFrame) -> Column:
