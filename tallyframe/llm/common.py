@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyframe.session import new_run_dir
@@ -68,7 +69,7 @@ def map_texts(docs: DataFrame, score: Callable[[list[str]], list], added: str,
     new = StructType.fromDDL(added)
     rest = [c for c in docs.columns if c != "text"]
     schema = StructType([docs.schema[c] for c in rest] + list(new))
-    names = schema.names
+    names, kinds = schema.names, [to_arrow_type(field.dataType) for field in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +80,8 @@ def map_texts(docs: DataFrame, score: Callable[[list[str]], list], added: str,
                 if end > start:
                     part = batch.slice(start, end - start)
                     columns = score([t or "" for t in part["text"].to_pylist()])
-                    yield pa.RecordBatch.from_arrays([part[c] for c in rest] + [pa.array(c) for c in columns], names)
+                    yield pa.RecordBatch.from_arrays([part[c] for c in rest] + [
+                        pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
 
     return docs.select(*rest, "text").mapInArrow(run, schema)
 

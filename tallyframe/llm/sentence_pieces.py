@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable
 
 import ahocorasick
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
@@ -128,25 +130,40 @@ class PieceCodec:
         return " ".join(ids), "".join(back).replace(SPACE, " ").removeprefix(" ")
 
 
+def shared_codec(spark: SparkSession, model_file: str) -> Callable[[], PieceCodec]:
+    """A function that gives each Python worker one codec, with what it remembers, for all its tasks.
+
+    The model is read here, so executors need not see its file.
+    """
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(PieceCodec(model_file))})
+
+    def codec() -> PieceCodec:
+        if "codec" not in shared.value:
+            shared.value["codec"] = cloudpickle.loads(shared.value["pickled"])
+        return shared.value["codec"]
+
+    return codec
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """Replace ``text`` by ``ids``, the array of its token ids with the end id last.
 
     Null texts count as empty and give the end id alone. All other columns stay.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(model_file))
+    codec = shared_codec(docs.sparkSession, model_file)
 
     def encode(texts: list[str]) -> list[list]:
-        return [[[int(i) for i in codec.value.round_trip(t)[0].split()] for t in texts]]
+        return [[[int(i) for i in codec().round_trip(t)[0].split()] for t in texts]]
 
     return map_texts(docs, encode, "ids array<int>")
 
 
 def round_trip_digests(docs: DataFrame, model_file: str) -> DataFrame:
     """Replace ``text`` by n_tokens, ids_sha256 and decoded_sha256 of its round trip."""
-    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(model_file))
+    codec = shared_codec(docs.sparkSession, model_file)
 
     def digest(texts: list[str]) -> list[list]:
-        found = [codec.value.round_trip(t) for t in texts]
+        found = [codec().round_trip(t) for t in texts]
         return [[ids.count(" ") + 1 for ids, _ in found],
                 [hashlib.sha256(ids.encode()).hexdigest() for ids, _ in found],
                 [hashlib.sha256(back.encode()).hexdigest() for _, back in found]]

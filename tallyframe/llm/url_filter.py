@@ -10,8 +10,8 @@ from tallyframe.llm.common import lower_ascii, read_corpus, written
 RULES = {  # host and path prefix: verdict
     "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
 }
-# Words in a host name that label its pages as unwanted.
-UNWANTED_HOST_WORDS = ("adult", "bets", "casino", "porn", "spam", "warez")
+# Words in a host or path that label a page as unwanted.
+UNWANTED_WORDS = ("adult", "bets", "casino", "porn", "spam", "warez")
 DEPTH = 3  # path segments that a template tells apart; the rest is one wildcard
 LITERAL_SHARE = 0.05  # of a branch's URLs that a segment needs to stay literal
 DIFFERENT = 2.0  # standard errors between the label shares of branches that are kept apart
@@ -99,9 +99,14 @@ def judge_urls(pages: DataFrame, labelled: Column, rules: dict[str, str] = RULES
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which pages to crawl or keep; unwanted host words and the rules label the URLs."""
+    """Which pages to crawl or keep.
+
+    Words in host and path label unwanted URLs, allowing rules label wanted
+    ones. Blocking rules label nothing: they say no more than that their own
+    paths are blocked.
+    """
     rule = matching_rule(F.col("host"), F.col("path"), RULES)
-    unwanted = F.col("host").rlike("|".join(UNWANTED_HOST_WORDS))
-    blocked = rule.isin([r for r, verdict in RULES.items() if verdict == "block"])
-    label = F.when(unwanted | F.coalesce(blocked, F.lit(False)), 1).when(rule.isNotNull(), 0)
+    unwanted = F.concat("host", "path").rlike("|".join(UNWANTED_WORDS))
+    allowed = rule.isin([r for r, verdict in RULES.items() if verdict == "allow"])
+    label = F.when(unwanted, 1).when(allowed, 0)
     return judge_urls(read_corpus(spark, tables_dir, "pages"), label)
