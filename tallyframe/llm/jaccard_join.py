@@ -15,11 +15,16 @@ from tallyframe.llm.common import map_texts, read_corpus, written
 WIDTH = 4  # words in a shingle
 PERCENT = 85  # of the union that two linked documents share at least
 BAND = 1.3  # largest size of a band over its smallest
-SPARE = 5  # segments that must match beyond the first, so that empty ones may be left out
+SPARE = 8  # segments that always match, so that empty ones may be left out
+SHARED = 3  # signatures that linked sets of SMALL or more shingles have in common at least
+SMALL = 40  # sets below are cut into few segments that all allow a deletion
 LEVELS = 6  # fresh partitions for documents with too many empty segments
 WEAK_COST = 4.0  # signatures that one segment of at most one shingle is worth avoiding
-LARGE_GROUP = 64  # documents with one signature that are compared without a further partition
-REFINEMENTS = 3
+LARGE_GROUP = 64  # sets with one signature that are compared pair by pair
+BLOCK = 256  # sets of a larger group that are compared at once
+COLUMNS = 8192  # shingles that a block's comparison holds at a time
+PIVOTS = 8  # sets of a large group that the others are first compared with
+PASSES = 3  # over the signatures that are shared
 PLANS: dict[int, tuple[int, int]] = {}  # segment plans by a band's smallest size
 ODD = np.uint64(0x9E3779B97F4A7C15)  # spreads bits in multiplicative hashing
 
@@ -66,14 +71,17 @@ def segment_plan(low: int, high: int) -> tuple[int, int]:
 
     Two linked documents, the smaller one in the band, differ in at most
     ``most`` shingles. A plain segment matches if it is equal in both, one with
-    deletions also if one shingle is missing. The thresholds 1 and 2 add up to
-    ``most`` + SPARE, so segments worth SPARE or more always match. Of all such
-    allocations the cheapest is taken: signatures to ship, and segments so small
-    that unrelated documents share them.
+    deletions also if one shingle is missing. The thresholds 1 and 2 of all
+    segments add up to ``most`` + SPARE, so segments worth SPARE or more always
+    match. Of all such allocations the cheapest is taken: signatures to ship,
+    and segments so small that unrelated documents share them. Small sets have
+    no room for spare segments; all of theirs allow a deletion.
     """
     most = (100 - PERCENT) * (high + high * 100 // PERCENT) // (100 + PERCENT)
     if most == 0:
         return 0, 0
+    if low < SMALL:
+        return (count := most // 2 + 1), count
     best = None
     for loose in range((most + SPARE) // 2 + 1):
         count = most + SPARE - loose
@@ -84,18 +92,20 @@ def segment_plan(low: int, high: int) -> tuple[int, int]:
     return best[1], best[2]
 
 
-def partition_keys(shingles: np.ndarray, low: int, high: int, seed: int = 0) -> np.ndarray:
-    """Signatures of a set for the band ``low`` to ``high``; linked sets share one or more.
+def partition_keys(shingles: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Signatures of a set for the band ``low`` to ``high``.
 
+    Linked sets share one or more, from SMALL shingles on SHARED or more.
     Signatures of segments without shingles say little and are left out. Only if
-    all matching segments could be such ones is the universe cut afresh.
+    too many of the matching segments could be such ones is the universe cut afresh.
     """
+    spare = SPARE - 2 * SHARED + 1 if low >= SMALL else 0
     if low not in PLANS:
         PLANS[low] = segment_plan(low, high)
     count, loose = PLANS[low]
     keys = []
     for level in range(LEVELS if count else 0):
-        salt = np.uint64((low << 16) + (seed << 8) + level)
+        salt = np.uint64((low << 8) + level)
         segment = (mix(shingles + mix(np.array([salt]))) % np.uint64(count)).astype(np.int64)
         sums = np.zeros(count, np.uint64)
         np.add.at(sums, segment, shingles)
@@ -106,17 +116,17 @@ def partition_keys(shingles: np.ndarray, low: int, high: int, seed: int = 0) ->
         inner = segment < loose
         inner &= (held[segment] > 1) | last
         keys.append(mix(sums[segment[inner]] - shingles[inner] + place[segment[inner]]))
-        if (held == 0).sum() + (held[:loose] == 0).sum() + 2 * (held[:loose] == 1).sum() < SPARE:
+        if (held == 0).sum() + (held[:loose] == 0).sum() + 2 * (held[:loose] == 1).sum() <= spare:
             break
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def signatures(shingles: np.ndarray, seed: int = 0) -> np.ndarray:
+def signatures(shingles: np.ndarray) -> np.ndarray:
     """Signatures for the set's own band and for those of smaller sets it may be linked with."""
     low, high = band_bounds(len(shingles))
     keys = []
     while high * 100 >= PERCENT * len(shingles):
-        keys.append(partition_keys(shingles, low, high, seed))
+        keys.append(partition_keys(shingles, low, high))
         if low == 1:
             break
         low, high = band_bounds(low - 1)
@@ -124,10 +134,28 @@ def signatures(shingles: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The (key, node, pivot) of signatures that two or more sets have; pivot is one of them."""
+    """The (key, node, pivot) of signatures that two or more sets have.
+
+    The pivot is one of these sets. Signatures fall into PIVOTS kinds that
+    prefer different ones, so a group of near copies is held against several.
+    """
     of_key = Window.partitionBy("key")
-    return (keys.withColumn("pivot", F.min("node").over(of_key)).withColumn("other", F.max("node").over(of_key))
-            .where("pivot < other").select("key", "node", "pivot").distinct())
+    choice = F.struct(F.xxhash64("node", F.pmod("key", F.lit(PIVOTS))), "node")
+    return (keys.withColumn("pivot", F.min(choice).over(of_key)["node"])
+            .withColumn("least", F.min("node").over(of_key)).withColumn("most", F.max("node").over(of_key))
+            .where("least < most").select("key", "node", "pivot").distinct())
+
+
+def likely_members(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``members`` without sets that share too few signatures to be linked with any other.
+
+    Each pass drops such sets, and with them signatures that only one set has left.
+    """
+    for _ in range(PASSES):
+        counts = members.groupBy("node").agg(F.count_distinct("key").alias("shared"))
+        able = counts.join(sizes, "node").where((F.col("shared") >= SHARED) | (F.col("n") < SMALL * BAND ** 2))
+        members = written(shared_keys(members.join(able, "node", "left_semi").select("key", "node")), "near-members")
+    return members
 
 
 def set_signatures(docs: DataFrame) -> DataFrame:
@@ -197,18 +225,51 @@ def mixed_groups(members: DataFrame) -> DataFrame:
     return members.join(sizes.select("key", "size"), "key")
 
 
-def refined(members: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
-    """Split groups by the signatures of a fresh partition; linked sets share one of these too."""
-    def run(batches):
-        for batch in batches:
-            for key, node, shingles in zip(batch["key"], batch["node"], batch["shingles"]):
-                finer = signatures(np.frombuffer(shingles.as_buffer(), np.uint64), seed).view(np.uint64)
-                finer = mix(finer + np.uint64(key.as_py() & (2 ** 64 - 1))).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(finer), pa.array(np.full(len(finer), node.as_py()))],
-                                                 ["key", "node"])
+def block_links(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links (a, b) that join the same sets as all links among ``sets`` do.
+
+    Common shingles are counted by products of 0/1 matrices, COLUMNS shingles at a time.
+    """
+    size = np.array(list(map(len, sets)))
+    owner = np.repeat(np.arange(len(sets)), size)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int((times > 1).sum()), COLUMNS):
+        inside = (column >= start) & (column < start + COLUMNS)
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owner[inside], column[inside] - start] = 1
+        both += held @ held.T
+    linked = (100 * both >= PERCENT * (size[:, None] + size - both)) | np.eye(len(sets), dtype=bool)
+    label = np.arange(len(sets))
+    while (lower := np.where(linked, label, len(sets)).min(axis=1)[label]).tolist() != label.tolist():
+        label = np.minimum(label, lower)
+    joined = label != np.arange(len(sets))
+    return nodes[label[joined]], nodes[joined]
+
+
+def links_in_blocks(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the sets of large groups.
+
+    Groups of near copies share many signatures. Groups with common sets are
+    first joined, so no two sets meet twice. Each joined group is dealt into
+    blocks by hash, and each pair of blocks is one small task of its own.
+    """
+    heads = large.withColumn("head", F.min("node").over(Window.partitionBy("key")))
+    groups = components(heads.where("head < node").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct())
+    counts = groups.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (groups.join(counts, "label").join(sets, "node")
+             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+
+    def run(group: pa.Table) -> pa.Table:
+        found = block_links(group["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()])
+        return pa.table(dict(zip("ab", found)))
 
-    return shared_keys(members.join(sets, "node").select("key", "node", "shingles")
-                       .mapInArrow(run, "key long, node long"))
+    return (dealt.select("label", "low", "high", "node", "shingles")
+            .groupBy("label", "low", "high").applyInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -221,15 +282,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     First all sets of a signature are compared with one of them, which joins
     most groups of near copies. Only signatures that still hold several
-    components are then compared pair by pair across components, and large ones
-    among them are first split by a fresh partition.
+    components are then compared across components: pair by pair, or in blocks
+    where many sets share a signature.
     """
     def sizes(texts: list[str]) -> list[list]:
         found = [shingle_set(t) for t in texts]
         return [list(map(len, found)), list(map(set_id, found))]
 
     nodes = written(map_texts(docs.select("doc_id", "text"), sizes, "n_shingles long, node long"), "near-nodes")
-    members = written(shared_keys(set_signatures(docs)), "near-members")
+    sizes_of = nodes.select("node", F.col("n_shingles").alias("n")).distinct()
+    members = likely_members(written(shared_keys(set_signatures(docs)), "near-members"), sizes_of)
 
     def stored(texts: list[str]) -> list[list]:
         found = [shingle_set(t) for t in texts]
@@ -240,21 +302,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen_id")).select("node", "text"))
     sets = written(map_texts(texts, stored, "n long, shingles binary"), "near-sets")
 
-    first = members.where("node > pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    first = (members.where("node != pivot")
+             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
     links = written(linked_pairs(first, sets), "near-links")
     open_groups = written(mixed_groups(with_labels(members, labels := components(links))), "near-open")
     groups = open_groups.where(F.col("size") <= LARGE_GROUP)
     large = open_groups.where(F.col("size") > LARGE_GROUP)
-    for seed in range(1, REFINEMENTS + 1):
-        if large.isEmpty():
-            break
-        finer = written(mixed_groups(with_labels(refined(large, sets, seed), labels)), "near-open")
-        large = finer.where(F.col("size") > LARGE_GROUP) if seed < REFINEMENTS else finer.limit(0)
-        groups = groups.union(finer.where(F.col("size") <= LARGE_GROUP) if seed < REFINEMENTS else finer)
     left, right = (groups.select("key", F.col("node").alias(n), F.col("label").alias(f"label_{n}")) for n in "ab")
     pairs = left.join(right, "key").where("a < b and label_a != label_b").select("a", "b").distinct()
     more = linked_pairs(pairs.join(first, ["a", "b"], "left_anti"), sets)
-    labels = components(links.union(more))
+    labels = components(links.union(more).union(links_in_blocks(large, sets)))
 
     labelled = nodes.join(labels, "node", "left").withColumn(
         "label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")))
