@@ -44,8 +44,10 @@ def iso_local_time(ts: Column) -> Column:
     are zero, ``:00``: 2024-01-01T00:00, 2024-01-01T00:00:01,
     2024-01-01T00:00:00.005. Works in any session time zone.
     """
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    full = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    seconds = F.unix_micros(ts) / F.lit(1_000_000).cast("decimal(10,0)")
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    millis = F.lpad(F.pmod(F.unix_millis(ts), F.lit(1000)).cast("string"), 3, "0")
+    full = F.concat(F.translate(F.substring(wall.cast("string"), 1, 19), " ", "T"), F.lit("."), millis)
     no_millis = F.regexp_replace(full, r"\.000$", "")
     return F.regexp_replace(no_millis, r"(T\d\d:\d\d):00$", "$1")
 

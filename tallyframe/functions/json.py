@@ -94,18 +94,6 @@ def one_value_kind(wrapped: Column, text: Column) -> Column:
     return F.when(one_value, F.when(opens_object, F.lit("object")).otherwise(F.lit("other")))
 
 
-def member_json_type(text: Column, member: str) -> Column:
-    """JSON type of a top-level member of an object, as Spark's variant schema names it.
-
-    ``"STRING"``, ``"BIGINT"``, ``"DECIMAL(p,s)"``, ``"DOUBLE"``, ``"BOOLEAN"``,
-    ``"VOID"`` for JSON null, ``"OBJECT<...>"`` or ``"ARRAY<...>"``; null when
-    the member is absent. Meant for the rare rows where a string field's text
-    is ambiguous; it parses the text again.
-    """
-    parsed = F.from_json(text, f"`{member}` variant", JSON_OPTIONS)
-    return F.schema_of_variant(parsed.getField(member))
-
-
 def valid_utf8_text(payload: Column) -> Column:
     """Binary payload as text, or null when its bytes are not valid UTF-8."""
     text = payload.cast("string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.json import (member_json_type, one_object, one_value_kind,
+from tallyframe.functions.json import (one_object, one_value_kind,
                                        valid_utf8_text, with_columns_once, wrapped_parse)
 
 # Reasons a product message cannot be decoded, in the order they are tested.
@@ -20,24 +20,37 @@ NOT_OBJECT = "not_object"
 BAD_ID = "bad_id"
 
 
-# A JSON number after a member name, up to the next delimiter.
-_NUMBER_MEMBER = r'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)[ \t\n\r]*[,}}]'
+# Levels of nesting that ``_top_level`` removes.
+MAX_NESTING = 12
+
+
+def _top_level(text: Column, member: str) -> Column:
+    """An object's text without its strings and with ``@`` for each nested value.
+
+    All strings but the name of ``member`` are removed. What is left shows
+    which kind of value the member has, and the literal text of a number.
+    """
+    bare = F.regexp_replace(text, rf'("{member}")|"(?:[^"\\]|\\.)*"', "$1")
+    bare = F.regexp_replace(bare, r"^\s*\{|\}\s*$", "")
+    for _ in range(MAX_NESTING):
+        bare = F.regexp_replace(bare, r"[\{\[][^\{\}\[\]]*[\}\]]", "@")
+    return bare
 
 
 def _literal_number(value: Column, text: Column, member: str) -> Column:
     """The literal text of a numeric member where Spark re-formatted it.
 
     Spark's JSON reader writes a float read into a string field as a Java
-    double (``10000007.0`` becomes ``1.0000007E7``) and an integer as its
-    value (``-0`` becomes ``0``). For those rare values the literal is taken
-    from the payload: the ``"<member>": <number>`` whose value is equal.
-    Other values are returned unchanged.
+    double (``10000007.0`` becomes ``1.0000007E7``, ``1e400`` becomes
+    ``"Infinity"`` with quotes) and an integer as its value (``-0`` becomes
+    ``0``). For those rare values the literal is taken from the payload.
+    Strings that look like numbers are returned unchanged.
     """
-    reformatted = value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & (
-        value.contains(".") | value.contains("E") | (value == "0"))
-    literals = F.regexp_extract_all(text, F.lit(_NUMBER_MEMBER.format(name=member)), F.lit(1))
-    same = F.filter(literals, lambda c: c.try_cast("double") == value.try_cast("double"))
-    return F.when(reformatted, F.coalesce(F.try_element_at(same, F.lit(1)), value)).otherwise(value)
+    reformatted = value.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"-?Infinity")$') & (
+        value.contains(".") | value.contains("E") | value.contains("I") | (value == "0"))
+    number = rf'(?s).*"{member}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    literal = F.regexp_extract(_top_level(text, member), number, 1)
+    return F.when(reformatted & (literal != ""), literal).otherwise(value)
 
 
 def with_product_decoding(df: DataFrame, value: str = "value") -> DataFrame:
@@ -58,13 +71,9 @@ def with_product_decoding(df: DataFrame, value: str = "value") -> DataFrame:
     )
     text, obj = F.col("_pl_text"), F.col("_pl_obj")
     raw_id = _literal_number(obj.getField("id"), text, "id")
-    # A string id may itself start with { or [; only for such rare rows is the
-    # member's JSON type looked up, with a second parse.
+    # A string id may itself start with { or [; only such rare rows are looked into.
     maybe_structured = raw_id.startswith("{") | raw_id.startswith("[")
-    id_type = member_json_type(text, "id")
-    structured = F.when(
-        maybe_structured, id_type.startswith("OBJECT") | id_type.startswith("ARRAY")
-    ).otherwise(F.lit(False))
+    structured = F.when(maybe_structured, _top_level(text, "id").rlike(r'"id"\s*:\s*@')).otherwise(F.lit(False))
     reason = (
         F.when(v.isNull() | (F.octet_length(v) == 0), F.lit(NO_PAYLOAD))
         .when(text.isNull(), F.lit(NOT_UTF8))

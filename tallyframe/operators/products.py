@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import shared_dir
 from tallyframe import TRACKED_PRODUCT_IDS
 from tallyframe.functions.payloads import with_product_decoding
 
@@ -172,11 +173,13 @@ def running_count(tracked: DataFrame, buckets: int | None = None) -> DataFrame:
     hold about equal rows; each part is a contiguous stretch of one or more
     ids' histories. Row numbers and sizes come from windows inside
     (id, part); a small table of part sizes gives each part the total of the
-    id's earlier parts.
+    id's earlier parts. The parts are checkpointed, since both sides of the
+    join must see the same ones.
     """
+    shared_dir(tracked.sparkSession)  # fails early where checkpoints have no shared folder
     n = buckets or int(tracked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (tracked.repartitionByRange(n, "id", *MESSAGE_ORDER)
-            .withColumn("_bucket", F.spark_partition_id()))
+            .withColumn("_bucket", F.spark_partition_id()).checkpoint())
     local = Window.partitionBy("id", "_bucket").orderBy(*MESSAGE_ORDER)
     whole = Window.partitionBy("id", "_bucket")
     numbered = (rows.withColumn("_local", F.row_number().over(local))

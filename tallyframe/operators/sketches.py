@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# The least support that Spark's frequent-items summary accepts.
+MIN_SUPPORT = 1e-4
+
+
 def approx_distinct(df: DataFrame, col: str = "id", rsd: float = 0.01) -> DataFrame:
     """One row: ``distinct_ids``, an estimate of the distinct non-null values of ``col``."""
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("distinct_ids"))
@@ -36,7 +40,9 @@ def heavy_hitters(df: DataFrame, col: str = "id", fraction: float = 0.01,
     deduplicated already.
     """
     rows = df.where(F.col(col).isNotNull()).select(col)
-    support = max(1e-4, slack * fraction)
+    support = slack * fraction
+    if support < MIN_SUPPORT:
+        raise ValueError(f"fraction must be at least {MIN_SUPPORT / slack}; count exactly below it")
     candidates = (rows.stat.freqItems([col], support)
                   .select(F.explode(F.col(f"{col}_freqItems")).alias(col))
                   .withColumn("_candidate", F.lit(True)))
@@ -58,8 +64,8 @@ def _cms_shape(epsilon: float, confidence: float) -> tuple[int, int]:
 
 def _cms_cells(col: str, depth: int, width: int):
     """Column of (row, cell) positions of a value, by double hashing."""
-    h1 = F.xxhash64(F.col(col))
-    h2 = F.hash(F.col(col)).cast("long")
+    h1 = F.pmod(F.xxhash64(F.col(col)), F.lit(width))  # reduced first, so sums cannot overflow
+    h2 = F.pmod(F.hash(F.col(col)).cast("long"), F.lit(width))
     return F.transform(
         F.sequence(F.lit(0), F.lit(depth - 1)),
         lambda r: F.struct(r.alias("r"), F.pmod(h1 + r.cast("long") * h2, F.lit(width)).alias("c")),

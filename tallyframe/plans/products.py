@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.session import new_run_dir, shared_dir
 from tallyframe.functions.encoding import (decode_count_key, decode_count_value,
                                            encode_count_key, encode_count_value)
 from tallyframe.operators import products as P
@@ -64,15 +65,8 @@ def product_changelog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every valid tracked message, its id's count after it.
-
-    The two-level scan reads the tracked messages twice (row numbers and
-    bucket sizes), and Spark does not reuse a shuffle across a self-join of
-    generated columns; so the deduplicated tracked messages are checkpointed
-    to the shared folder once, instead of decoding the topic twice.
-    """
-    tracked = P.tracked_messages(_messages(spark, tables_dir)).checkpoint()
-    return P.running_count(tracked)
+    """For every valid tracked message, its id's count after it."""
+    return P.running_count(P.tracked_messages(_messages(spark, tables_dir)))
 
 
 def product_counts_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,6 +99,7 @@ def product_counts_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
     The sketch and the list of ids both read the valid messages, which are
     checkpointed once so that the topic is decoded once.
     """
+    shared_dir(spark)  # fails early where checkpoints have no shared folder
     valid = P.valid_messages(_messages(spark, tables_dir), columns=["id"]).checkpoint()
     return sketches.count_min_estimates(valid)
 
@@ -120,17 +115,14 @@ def quarantine_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     One pass over the topic writes both outputs: decoded rows and rejects go
     to ``decoded`` and ``rejects`` below one run folder.
     """
-    from tallyframe.session import new_run_dir
-
     run = new_run_dir(spark, "decode_products")
-    decoded = P.decode_messages(_messages(spark, tables_dir)).distinct()
-    out = decoded.select(
+    out = P.decode_messages(_messages(spark, tables_dir)).select(
         *P.MESSAGE_KEY, "timestamp", "id", "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("rejects")).alias("outcome"),
-    )
+    ).distinct()  # payloads of decoded messages are gone before the shuffle
     out.write.mode("error").partitionBy("outcome").parquet(f"{run}/messages")
-    rejects = spark.read.parquet(f"{run}/messages/outcome=rejects")
+    rejects = spark.read.schema(out.schema).parquet(f"{run}/messages").where("outcome = 'rejects'")
     return rejects.select(*P.MESSAGE_KEY, "value", "reason")
 
 

@@ -109,10 +109,10 @@ def apply_command_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RS.latest_table(spark, f"{root}/records", base)
 
 
-def records_snapshot_export(spark: SparkSession, tables_dir: str, pieces: int = 8) -> DataFrame:
+def records_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pin the stored table as a version, then export it piece by piece; returns the export."""
     root = new_run_dir(spark, "records_snapshot_export")
-    table = read_table(spark, tables_dir, "applications").repartition(pieces, "id")
+    table = read_table(spark, tables_dir, "applications")
     versioned.write_version(table, f"{root}/records", 1)
     feeds.start_snapshot_export(spark, versioned.version_path(spark, f"{root}/records", 1), root) \
         .awaitTermination()
