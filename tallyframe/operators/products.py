@@ -211,9 +211,9 @@ def report_history(messages: DataFrame, start: datetime | str, end: datetime | s
     ts_us = F.unix_micros("timestamp")
     # Slot k reports at first + k * period; a message lands in the first slot at or after it.
     slot = F.greatest(F.lit(0), F.ceil((ts_us - F.lit(first_us)) / F.lit(period_us))).cast("long")
-    per_slot = (tracked_messages(messages, ids)
+    last_report = F.timestamp_micros(F.lit(first_us + n_slots * period_us))
+    per_slot = (tracked_messages(messages.where(F.col("timestamp") <= last_report), ids)
                 .withColumn("slot", slot)
-                .where(F.col("slot") <= F.lit(n_slots))
                 .groupBy("id", "slot").agg(F.count(F.lit(1)).alias("_n")))
     grid = (spark.range(0, n_slots + 1).withColumnRenamed("id", "slot")
             .select("slot", F.explode(F.array(*[F.lit(i) for i in dict.fromkeys(ids)])).alias("id")))

@@ -63,12 +63,12 @@ def _cms_shape(epsilon: float, confidence: float) -> tuple[int, int]:
 
 
 def _cms_cells(col: str, depth: int, width: int):
-    """Column of (row, cell) positions of a value, by double hashing."""
+    """Column of the counters of a value, one in each of ``depth`` rows, by double hashing."""
     h1 = F.pmod(F.xxhash64(F.col(col)), F.lit(width))  # reduced first, so sums cannot overflow
     h2 = F.pmod(F.hash(F.col(col)).cast("long"), F.lit(width))
     return F.transform(
         F.sequence(F.lit(0), F.lit(depth - 1)),
-        lambda r: F.struct(r.alias("r"), F.pmod(h1 + r.cast("long") * h2, F.lit(width)).alias("c")),
+        lambda r: r.cast("long") * width + F.pmod(h1 + r.cast("long") * h2, F.lit(width)),
     )
 
 
@@ -81,12 +81,11 @@ def count_min_estimates(df: DataFrame, col: str = "id", epsilon: float = 0.001,
     """
     depth, width = _cms_shape(epsilon, confidence)
     rows = df.where(F.col(col).isNotNull()).select(col)
-    sketch = (rows.select(F.explode(_cms_cells(col, depth, width)).alias("p"))
-              .groupBy(F.col("p.r").alias("r"), F.col("p.c").alias("c"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    # depth * width cells at most, whatever the input size.
-    keys = rows.distinct()
-    probes = keys.select(col, F.explode(_cms_cells(col, depth, width)).alias("p")).select(
-        col, F.col("p.r").alias("r"), F.col("p.c").alias("c"))
-    return (probes.join(F.broadcast(sketch), ["r", "c"])
-            .groupBy(col).agg(F.min("n").cast("long").alias("estimate")))
+    filled = (rows.select(F.explode(_cms_cells(col, depth, width)).alias("cell"))
+              .groupBy("cell").agg(F.count(F.lit(1)).alias("n")))
+    # One array of depth * width counters, whatever the input size.
+    counters = (df.sparkSession.range(depth * width).withColumnRenamed("id", "cell").join(filled, "cell", "left")
+                .agg(F.sort_array(F.collect_list(F.struct("cell", F.coalesce("n", F.lit(0)).alias("n"))))["n"].alias("n")))
+    cells = _cms_cells(col, depth, width)
+    return (rows.distinct().withColumns({"_cells": cells, "_counters": counters.scalar()})
+            .select(col, F.array_min(F.transform("_cells", lambda c: F.get("_counters", c.cast("int")))).alias("estimate")))
