@@ -25,6 +25,7 @@ BLOCK = 256  # sets of a larger group that are compared at once
 COLUMNS = 8192  # shingles that a block's comparison holds at a time
 PIVOTS = 8  # sets of a large group that the others are first compared with
 PASSES = 3  # over the signatures that are shared
+NEAR_SIZE = f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"  # what linked sets fulfil
 PLANS: dict[int, tuple[int, int]] = {}  # segment plans by a band's smallest size
 ODD = np.uint64(0x9E3779B97F4A7C15)  # spreads bits in multiplicative hashing
 
@@ -186,11 +187,12 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    near_size = F.least("n_left", "n_right") * 100 >= F.greatest("n_left", "n_right") * PERCENT
-    return (pairs
-            .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"), F.col("n").alias("n_left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"), F.col("n").alias("n_right")), "b")
-            .where(near_size).select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
+    for side in "ab":  # sizes first, so that sets are only sent for pairs that can be linked
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}")), side)
+    return (pairs.where(NEAR_SIZE).select("a", "b")
+            .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+            .select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -214,15 +216,23 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
-    return members.select("key", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+def mixed_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of signatures whose sets ``links`` leave in several components.
+
+    Adds each set's component (label), that of the signature's pivot, and the group's size.
+    """
+    labelled = (members.select("key", "node", "pivot").join(components(links), "node", "left")
+                .withColumn("label", F.coalesce("label", "node")))
+    groups = labelled.groupBy("key").agg(
+        F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("size"),
+        F.max(F.when(F.col("node") == F.col("pivot"), F.col("label"))).alias("pivot_label")).where("least < most")
+    return written(labelled.join(groups.select("key", "size", "pivot_label"), "key"), "near-open")
 
 
-def mixed_groups(members: DataFrame) -> DataFrame:
-    """Members of signatures whose sets are not yet in one component, with the group's size."""
-    sizes = (members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"),
-                                        F.count("*").alias("size")).where("least < most"))
-    return members.join(sizes.select("key", "size"), "key")
+def ordered_pairs(members: DataFrame) -> DataFrame:
+    """Each set of ``members`` with its pivot, as distinct (a, b) with a < b."""
+    return (members.where("node != pivot")
+            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
 
 
 def block_links(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -280,10 +290,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without words have no shingles and are linked with nothing. Rows with equal
     sets are one node, so copies are never compared. An empty table gives no rows.
 
-    First all sets of a signature are compared with one of them, which joins
-    most groups of near copies. Only signatures that still hold several
-    components are then compared across components: pair by pair, or in blocks
-    where many sets share a signature.
+    Comparisons that can't change the components are left out. First each set is
+    compared with one pivot, which joins most groups of near copies. Sets of
+    signatures that still hold several components are then compared with those
+    signatures' pivots, and at last across all components left: pair by pair, or
+    in blocks where many sets share a signature.
     """
     def sizes(texts: list[str]) -> list[list]:
         found = [shingle_set(t) for t in texts]
@@ -302,15 +313,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen_id")).select("node", "text"))
     sets = written(map_texts(texts, stored, "n long, shingles binary"), "near-sets")
 
-    first = (members.where("node != pivot")
-             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
-    links = written(linked_pairs(first, sets), "near-links")
-    open_groups = written(mixed_groups(with_labels(members, labels := components(links))), "near-open")
+    main = (members.where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("shared"))
+            .groupBy("node").agg(F.min(F.struct(F.col("shared") < SHARED, F.xxhash64("pivot"), "pivot"))["pivot"]
+                                 .alias("pivot")))
+    links = written(linked_pairs(ordered_pairs(main), sets), "near-links")
+    apart = mixed_groups(members, links).where("label != pivot_label")
+    links = links.union(written(linked_pairs(ordered_pairs(apart), sets), "near-links"))
+    open_groups = mixed_groups(members, links)
     groups = open_groups.where(F.col("size") <= LARGE_GROUP)
     large = open_groups.where(F.col("size") > LARGE_GROUP)
-    left, right = (groups.select("key", F.col("node").alias(n), F.col("label").alias(f"label_{n}")) for n in "ab")
-    pairs = left.join(right, "key").where("a < b and label_a != label_b").select("a", "b").distinct()
-    more = linked_pairs(pairs.join(first, ["a", "b"], "left_anti"), sets)
+    sized = groups.join(sets.select("node", "n"), "node")
+    left, right = (sized.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n"))) for side in "ab")
+    # Signatures that two components share are all still open, so they can be counted here.
+    pairs = (left.join(right, "key").where(f"node_a < node_b and label_a != label_b and {NEAR_SIZE}")
+             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+             .agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("n"))
+             .where((F.col("shared") >= SHARED) | (F.col("n") < SMALL * BAND ** 2)).select("a", "b"))
+    more = linked_pairs(pairs, sets)
     labels = components(links.union(more).union(links_in_blocks(large, sets)))
 
     labelled = nodes.join(labels, "node", "left").withColumn(
