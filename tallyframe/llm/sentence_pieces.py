@@ -38,6 +38,10 @@ class PieceCodec:
         self.pieces = [model.id_to_piece(i) for i in range(size)]
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end = model.eos_id()
+        self.spelled = [p.encode("utf-8") for p in self.pieces]  # what each id adds to a decoded text
+        self.spelled[self.end] = b""
+        for b, i in enumerate(self.bytes):
+            self.spelled[i] = bytes([b])
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
         self.cut = re.compile(next(c for c in CUTS if all(re.fullmatch(c, p) for p in self.ids)))
@@ -58,11 +62,10 @@ class PieceCodec:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def _compatible(self, left: str, right: str) -> bool:
-        found = self._pairs.get((left, right))
-        if found is None:
-            if len(self._pairs) >= CACHE:
-                self._pairs.clear()
-            found = self._pairs[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+        """Whether merging leaves ``left`` and ``right`` apart and whole; remembered for later."""
+        if len(self._pairs) >= CACHE:
+            self._pairs.clear()
+        found = self._pairs[left, right] = self.merged(left + right) == ([left, right] if left else [right])
         return found
 
     def _tokens(self, chunk: str) -> list[str]:
@@ -72,16 +75,12 @@ class PieceCodec:
             for piece in self.ids:
                 self._matches.add_word(piece, piece)
             self._matches.make_automaton()
-        last = [""] + [None] * len(chunk)
+        last, pairs = [""] * (len(chunk) + 1), self._pairs
         for end, piece in self._matches.iter(chunk):
-            if last[end + 1] is None:
-                start = end + 1 - len(piece)
-                before = last[start]
-                if before is None:  # a character without a piece; nothing merges with it
-                    before = last[start] = chunk[start - 1]
-                if before not in self.ids:
-                    before = ""
-                if self._compatible(before, piece):
+            if not last[end + 1]:
+                before = last[end + 1 - len(piece)]  # '' at the start and after a character without a piece
+                fits = pairs.get((before, piece))
+                if fits or fits is None and self._compatible(before, piece):
                     last[end + 1] = piece
         tokens, at = [], len(chunk)
         while at:
@@ -97,8 +96,7 @@ class PieceCodec:
 
     def _text_of(self, ids: list[int]) -> str:
         """Text of ids, with SPACE for spaces; runs of byte ids are read as UTF-8."""
-        data = b"".join(bytes([self.bytes.index(i)]) if i in self.bytes else
-                        b"" if i == self.end else self.pieces[i].encode("utf-8") for i in ids)
+        data = b"".join([self.spelled[i] for i in ids])
         return data.decode("utf-8", "replace")
 
     def encode(self, text: str) -> list[int]:
