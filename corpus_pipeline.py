@@ -25,8 +25,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return one_of_each(docs)
+    """Keep one document of each group of near copies: 80 % of their 5-word shingles in common."""
+    return one_of_each(docs, width=5, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ from xxhash import xxh3_64_intdigest
 
 from tallyframe.llm.common import map_texts, read_corpus, written
 
-WIDTH = 4  # words in a shingle
-PERCENT = 85  # of the union that two linked documents share at least
 BAND = 1.3  # largest size of a band over its smallest
 SPARE = 8  # segments that always match, so that empty ones may be left out
 SHARED = 3  # signatures that linked sets of SMALL or more shingles have in common at least
@@ -25,8 +23,7 @@ BLOCK = 256  # sets of a larger group that are compared at once
 COLUMNS = 8192  # shingles that a block's comparison holds at a time
 PIVOTS = 8  # sets of a large group that the others are first compared with
 PASSES = 3  # over the signatures that are shared
-NEAR_SIZE = f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"  # what linked sets fulfil
-PLANS: dict[int, tuple[int, int]] = {}  # segment plans by a band's smallest size
+PLANS: dict[tuple[int, int], tuple[int, int]] = {}  # segment plans by a band's smallest size and the percentage
 ODD = np.uint64(0x9E3779B97F4A7C15)  # spreads bits in multiplicative hashing
 
 
@@ -37,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_set(text: str, width: int = WIDTH) -> np.ndarray:
+def shingle_set(text: str, width: int) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles, with A-Z in lower case.
 
     ``bytes`` lower-cases A-Z only and splits at ASCII white space only. A text
@@ -59,6 +56,16 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles + np.uint64(7)).sum(dtype=np.uint64).astype(np.int64))
 
 
+def near_size(percent: int) -> str:
+    """What the sizes n_a and n_b of linked sets fulfil."""
+    return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+
+
+def few_keys_below(percent: int) -> float:
+    """Sets below this size may be linked with a small one, so one shared signature is enough."""
+    return SMALL * BAND * 100 / percent
+
+
 def band_bounds(size: int) -> tuple[int, int]:
     """The smallest and largest size of the band that ``size`` lies in."""
     low = 1
@@ -67,7 +74,7 @@ def band_bounds(size: int) -> tuple[int, int]:
     return low, following - 1
 
 
-def segment_plan(low: int, high: int) -> tuple[int, int]:
+def segment_plan(low: int, high: int, percent: int) -> tuple[int, int]:
     """How many segments the universe is cut into for a band, and how many of them allow one deletion.
 
     Two linked documents, the smaller one in the band, differ in at most
@@ -78,7 +85,7 @@ def segment_plan(low: int, high: int) -> tuple[int, int]:
     and segments so small that unrelated documents share them. Small sets have
     no room for spare segments; all of theirs allow a deletion.
     """
-    most = (100 - PERCENT) * (high + high * 100 // PERCENT) // (100 + PERCENT)
+    most = (100 - percent) * (high + high * 100 // percent) // (100 + percent)
     if most == 0:
         return 0, 0
     if low < SMALL:
@@ -93,7 +100,7 @@ def segment_plan(low: int, high: int) -> tuple[int, int]:
     return best[1], best[2]
 
 
-def partition_keys(shingles: np.ndarray, low: int, high: int) -> np.ndarray:
+def partition_keys(shingles: np.ndarray, low: int, high: int, percent: int) -> np.ndarray:
     """Signatures of a set for the band ``low`` to ``high``.
 
     Linked sets share one or more, from SMALL shingles on SHARED or more.
@@ -101,9 +108,9 @@ def partition_keys(shingles: np.ndarray, low: int, high: int) -> np.ndarray:
     too many of the matching segments could be such ones is the universe cut afresh.
     """
     spare = SPARE - 2 * SHARED + 1 if low >= SMALL else 0
-    if low not in PLANS:
-        PLANS[low] = segment_plan(low, high)
-    count, loose = PLANS[low]
+    if (low, percent) not in PLANS:
+        PLANS[low, percent] = segment_plan(low, high, percent)
+    count, loose = PLANS[low, percent]
     keys = []
     for level in range(LEVELS if count else 0):
         salt = np.uint64((low << 8) + level)
@@ -122,12 +129,12 @@ def partition_keys(shingles: np.ndarray, low: int, high: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
+def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures for the set's own band and for those of smaller sets it may be linked with."""
     low, high = band_bounds(len(shingles))
     keys = []
-    while high * 100 >= PERCENT * len(shingles):
-        keys.append(partition_keys(shingles, low, high))
+    while high * 100 >= percent * len(shingles):
+        keys.append(partition_keys(shingles, low, high, percent))
         if low == 1:
             break
         low, high = band_bounds(low - 1)
@@ -147,36 +154,36 @@ def shared_keys(keys: DataFrame) -> DataFrame:
             .where("least < most").select("key", "node", "pivot").distinct())
 
 
-def likely_members(members: DataFrame, sizes: DataFrame) -> DataFrame:
+def likely_members(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``members`` without sets that share too few signatures to be linked with any other.
 
     Each pass drops such sets, and with them signatures that only one set has left.
     """
     for _ in range(PASSES):
         counts = members.groupBy("node").agg(F.count_distinct("key").alias("shared"))
-        able = counts.join(sizes, "node").where((F.col("shared") >= SHARED) | (F.col("n") < SMALL * BAND ** 2))
+        able = counts.join(sizes, "node").where((F.col("shared") >= SHARED) | (F.col("n") < few_keys_below(percent)))
         members = written(shared_keys(members.join(able, "node", "left_semi").select("key", "node")), "near-members")
     return members
 
 
-def set_signatures(docs: DataFrame) -> DataFrame:
+def set_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(key, node) for each distinct set; a task sends equal sets only once."""
     def run(batches):
         seen: set[int] = set()
         for batch in batches:
             for text in batch["text"]:
-                shingles = shingle_set(text.as_py() or "")
+                shingles = shingle_set(text.as_py() or "", width)
                 node = set_id(shingles)
                 if len(shingles) and node not in seen:
                     seen.add(node)
-                    keys = signatures(shingles)
+                    keys = signatures(shingles, percent)
                     yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))],
                                                      ["key", "node"])
 
     return docs.select("text").mapInArrow(run, "key long, node long")
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those (a, b) whose sets are similar enough, by exact comparison."""
     def run(batches):
         for batch in batches:
@@ -184,12 +191,12 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             for left, right in zip(batch["left"], batch["right"]):
                 x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+                keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     for side in "ab":  # sizes first, so that sets are only sent for pairs that can be linked
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}")), side)
-    return (pairs.where(NEAR_SIZE).select("a", "b")
+    return (pairs.where(near_size(percent)).select("a", "b")
             .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
             .select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
@@ -235,7 +242,7 @@ def ordered_pairs(members: DataFrame) -> DataFrame:
             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
 
 
-def block_links(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def block_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (a, b) that join the same sets as all links among ``sets`` do.
 
     Common shingles are counted by products of 0/1 matrices, COLUMNS shingles at a time.
@@ -251,7 +258,7 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray,
         held = np.zeros((len(sets), COLUMNS), np.float32)
         held[owner[inside], column[inside] - start] = 1
         both += held @ held.T
-    linked = (100 * both >= PERCENT * (size[:, None] + size - both)) | np.eye(len(sets), dtype=bool)
+    linked = (100 * both >= percent * (size[:, None] + size - both)) | np.eye(len(sets), dtype=bool)
     label = np.arange(len(sets))
     while (lower := np.where(linked, label, len(sets)).min(axis=1)[label]).tolist() != label.tolist():
         label = np.minimum(label, lower)
@@ -259,7 +266,7 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray,
     return nodes[label[joined]], nodes[joined]
 
 
-def links_in_blocks(large: DataFrame, sets: DataFrame) -> DataFrame:
+def links_in_blocks(large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links among the sets of large groups.
 
     Groups of near copies share many signatures. Groups with common sets are
@@ -275,15 +282,16 @@ def links_in_blocks(large: DataFrame, sets: DataFrame) -> DataFrame:
              .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
 
     def run(group: pa.Table) -> pa.Table:
-        found = block_links(group["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()])
+        shingles = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+        found = block_links(group["node"].to_numpy(), shingles, percent)
         return pa.table(dict(zip("ab", found)))
 
     return (dealt.select("label", "low", "high", "node", "shingles")
             .groupBy("label", "low", "high").applyInArrow(run, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Link documents whose shingle sets share PERCENT or more of their union.
+def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Link documents whose sets of ``width``-word shingles share ``percent`` or more of their union.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links
     lead to; one row per input row. Texts are read whole. Null texts and texts
@@ -297,15 +305,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     in blocks where many sets share a signature.
     """
     def sizes(texts: list[str]) -> list[list]:
-        found = [shingle_set(t) for t in texts]
+        found = [shingle_set(t, width) for t in texts]
         return [list(map(len, found)), list(map(set_id, found))]
 
     nodes = written(map_texts(docs.select("doc_id", "text"), sizes, "n_shingles long, node long"), "near-nodes")
     sizes_of = nodes.select("node", F.col("n_shingles").alias("n")).distinct()
-    members = likely_members(written(shared_keys(set_signatures(docs)), "near-members"), sizes_of)
+    found = written(shared_keys(set_signatures(docs, width, percent)), "near-members")
+    members = likely_members(found, sizes_of, percent)
 
     def stored(texts: list[str]) -> list[list]:
-        found = [shingle_set(t) for t in texts]
+        found = [shingle_set(t, width) for t in texts]
         return [list(map(len, found)), [s.tobytes() for s in found]]
 
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
@@ -316,21 +325,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     main = (members.where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("shared"))
             .groupBy("node").agg(F.min(F.struct(F.col("shared") < SHARED, F.xxhash64("pivot"), "pivot"))["pivot"]
                                  .alias("pivot")))
-    links = written(linked_pairs(ordered_pairs(main), sets), "near-links")
+    links = written(linked_pairs(ordered_pairs(main), sets, percent), "near-links")
     apart = mixed_groups(members, links).where("label != pivot_label")
-    links = links.union(written(linked_pairs(ordered_pairs(apart), sets), "near-links"))
+    links = links.union(written(linked_pairs(ordered_pairs(apart), sets, percent), "near-links"))
     open_groups = mixed_groups(members, links)
     groups = open_groups.where(F.col("size") <= LARGE_GROUP)
     large = open_groups.where(F.col("size") > LARGE_GROUP)
     sized = groups.join(sets.select("node", "n"), "node")
     left, right = (sized.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n"))) for side in "ab")
     # Signatures that two components share are all still open, so they can be counted here.
-    pairs = (left.join(right, "key").where(f"node_a < node_b and label_a != label_b and {NEAR_SIZE}")
+    pairs = (left.join(right, "key").where(f"node_a < node_b and label_a != label_b and {near_size(percent)}")
              .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
              .agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("n"))
-             .where((F.col("shared") >= SHARED) | (F.col("n") < SMALL * BAND ** 2)).select("a", "b"))
-    more = linked_pairs(pairs, sets)
-    labels = components(links.union(more).union(links_in_blocks(large, sets)))
+             .where((F.col("shared") >= SHARED) | (F.col("n") < few_keys_below(percent))).select("a", "b"))
+    more = linked_pairs(pairs, sets, percent)
+    labels = components(links.union(more).union(links_in_blocks(large, sets, percent)))
 
     labelled = nodes.join(labels, "node", "left").withColumn(
         "label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")))
@@ -340,12 +349,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of near copies among all documents."""
-    return near_duplicates(read_corpus(spark, tables_dir, "documents"))
+    """Groups of near copies among all documents: 85 % of their 4-word shingles in common."""
+    return near_duplicates(read_corpus(spark, tables_dir, "documents"), width=4, percent=85)
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``docs`` without near copies: of each component the smallest doc_id stays, all columns unchanged."""
-    kept = (near_duplicates(docs).where("doc_id is null or doc_id = component_id")
+    kept = (near_duplicates(docs, width, percent).where("doc_id is null or doc_id = component_id")
             .select(F.col("doc_id").alias("_kept_id")).distinct())
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")

@@ -7,8 +7,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyframe.llm import exact_dedup, jaccard_join, line_dedup
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -49,11 +51,11 @@ def test_repeated_lines(spark, odd_docs, sf_mid):
         assert Counter(map(tuple, line_dedup.dedup_lines(docs).collect())) == want
 
 
-def brute_components(rows):
+def brute_components(rows, width, percent):
     sets, parent = [], {}
     for i, text in rows:
         words = re.findall(r"[^\x20\x09-\x0d]+", (text or "").translate(LOWER))
-        sets.append((i, {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()))
+        sets.append((i, {tuple(words[k:k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()))
         parent[i] = i
 
     def root(i):
@@ -64,7 +66,7 @@ def brute_components(rows):
     seen = defaultdict(list)
     for a, (i, own) in enumerate(sets):
         for b, both in Counter(b for s in own for b in seen[s]).items():
-            if 100 * both >= 85 * len(own | sets[b][1]):
+            if 100 * both >= percent * len(own | sets[b][1]):
                 x, y = sorted((root(i), root(sets[b][0])))
                 parent[y] = x
         for s in own:
@@ -74,12 +76,22 @@ def brute_components(rows):
 
 def test_near_copies(spark, odd_docs, sf_mid):
     for docs in (odd_docs.where("doc_id is not null and doc_id != 5"), spark.read.parquet(f"{sf_mid}/documents.parquet")):
-        want = brute_components([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
-        assert Counter(map(tuple, jaccard_join.near_duplicates(docs).collect())) == want
-    assert jaccard_join.near_duplicates(odd_docs).count() == odd_docs.count()
+        rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
+        for width, percent in ((4, 85), (5, 80)):
+            got = jaccard_join.near_duplicates(docs, width, percent).collect()
+            assert Counter(map(tuple, got)) == brute_components(rows, width, percent)
+    assert jaccard_join.near_duplicates(odd_docs, 4, 85).count() == odd_docs.count()
 
 
-def test_linked_sets_share_signatures_and_blocks_find_all_links():
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]  # 90 of 110 shingles of 5 words in common, 92 of 110 of 4 words
+    changed = [f"x{k}" if 40 <= k < 46 else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()] == [1]
+
+
+@pytest.mark.parametrize("percent", [85, 80])
+def test_linked_sets_share_signatures_and_blocks_find_all_links(percent):
     rng, sets = np.random.default_rng(0), []
     for size in (7, 20, 60, 300):
         for _ in range(5):
@@ -89,7 +101,7 @@ def test_linked_sets_share_signatures_and_blocks_find_all_links():
                 at = rng.choice(size, rng.integers(0, size // 8 + 1), replace=False)
                 changed[at] = rng.integers(0, 2 ** 60, len(at))
                 sets.append(np.unique(changed))
-    keys, nodes = list(map(jaccard_join.signatures, sets)), np.arange(len(sets))
+    keys, nodes = [jaccard_join.signatures(s, percent) for s in sets], np.arange(len(sets))
     parents = {True: list(nodes), False: list(nodes)}
 
     def join(parent, a, b):
@@ -99,11 +111,11 @@ def test_linked_sets_share_signatures_and_blocks_find_all_links():
     for a in nodes:
         for b in nodes[:a]:
             both = len(np.intersect1d(sets[a], sets[b]))
-            if 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+            if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                 join(parents[True], a, b)
                 least = jaccard_join.SHARED if min(len(sets[a]), len(sets[b])) >= jaccard_join.SMALL * 1.7 else 1
                 assert both == len(sets[a]) == len(sets[b]) or len(np.intersect1d(keys[a], keys[b])) >= least
-    for a, b in zip(*jaccard_join.block_links(nodes, sets)):
+    for a, b in zip(*jaccard_join.block_links(nodes, sets, percent)):
         join(parents[False], a, b)
     assert parents[True] == parents[False]
 
@@ -111,5 +123,5 @@ def test_linked_sets_share_signatures_and_blocks_find_all_links():
 def test_empty_tables(no_docs):
     assert exact_dedup.exact_groups(no_docs).isEmpty()
     assert line_dedup.dedup_lines(no_docs).isEmpty()
-    assert jaccard_join.near_duplicates(no_docs).isEmpty()
+    assert jaccard_join.near_duplicates(no_docs, 4, 85).isEmpty()
     assert exact_dedup.drop_exact_copies(no_docs).where(F.lit(True)).isEmpty()
