@@ -30,7 +30,7 @@ def _top_level(text: Column, member: str) -> Column:
     All strings but the name of ``member`` are removed. What is left shows
     which kind of value the member has, and the literal text of a number.
     """
-    bare = F.regexp_replace(text, rf'("{member}")|"(?:[^"\\]|\\.)*"', "$1")
+    bare = F.regexp_replace(text, rf'("{member}")|"[^"\\]*+(?:\\.[^"\\]*+)*+"', "$1")
     bare = F.regexp_replace(bare, r"^\s*\{|\}\s*$", "")
     for _ in range(MAX_NESTING):
         bare = F.regexp_replace(bare, r"[\{\[][^\{\}\[\]]*[\}\]]", "@")

@@ -29,6 +29,12 @@ def test_ids_of_repeated_nested_and_huge_members(spark):
     assert got == cases
 
 
+def test_number_ids_beside_very_long_strings(spark):
+    long = "x" * 200_000 + '\\n' * 200_000
+    df = spark.createDataFrame([(f'{{"id":{i},"text":"{long}"}}'.encode(),) for i in ("123.0", "0")], "value binary")
+    assert {(r.id, r.reason) for r in with_product_decoding(df).collect()} == {("123.0", None), ("0", None)}
+
+
 def test_event_time_is_utc_in_any_session_zone(spark):
     times = [dt.datetime(2026, 3, 8, 2, 30, tzinfo=dt.timezone.utc), dt.datetime(2026, 11, 1, 6, 30, tzinfo=dt.timezone.utc)]
     micros = [(int(t.timestamp()) * 1_000_000,) for t in times]
