@@ -38,6 +38,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def has_unwanted_word(text: Column) -> Column:
+    """Whether ``text`` has an unwanted word that no other letters touch: ``bets``, but not ``alphabets``."""
+    return text.rlike(rf"(?i)(?<!\pL)(?:{'|'.join(UNWANTED_WORDS)})(?!\pL)")
+
+
 def _share(bad: str, known: str) -> Column:
     return F.col(bad) / F.greatest(F.col(known), F.lit(1))
 
@@ -101,12 +106,7 @@ def judge_urls(pages: DataFrame, labelled: Column, rules: dict[str, str] = RULES
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to crawl or keep.
 
-    Words in host and path label unwanted URLs, allowing rules label wanted
-    ones. Blocking rules label nothing: they say no more than that their own
-    paths are blocked.
+    A URL with an unwanted word in host or path is labelled unwanted, any other
+    wanted, so a few such words do not turn a whole host or section down.
     """
-    rule = matching_rule(F.col("host"), F.col("path"), RULES)
-    unwanted = F.concat("host", "path").rlike("|".join(UNWANTED_WORDS))
-    allowed = rule.isin([r for r, verdict in RULES.items() if verdict == "allow"])
-    label = F.when(unwanted, 1).when(allowed, 0)
-    return judge_urls(read_corpus(spark, tables_dir, "pages"), label)
+    return judge_urls(read_corpus(spark, tables_dir, "pages"), has_unwanted_word(F.concat("host", "path")))

@@ -92,3 +92,14 @@ def test_url_rules_and_templates(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, unwanted).collect()}
     assert got == dict(enumerate(urls.values()))
     assert url_filter.judge_urls(pages.limit(0), unwanted).isEmpty()
+
+
+def verdicts_of(spark, urls, folder):
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{folder}/pages.parquet")
+    return {urls[r.page_id]: r.verdict for r in url_filter.page_verdicts(spark, str(folder)).collect()}
+
+
+def test_single_unwanted_words_do_not_block_a_host(spark, tmp_path):
+    urls = [f"http://a.net/en/{k}" for k in range(40)] + ["http://a.net/en/alphabets", "http://a.net/en/adult-education"]
+    urls.append("http://alphabets.net/en/1")
+    assert set(verdicts_of(spark, urls, tmp_path).values()) == {"allow"}
