@@ -10,8 +10,20 @@ from tallyframe.llm.common import lower_ascii, read_corpus, written
 RULES = {  # host and path prefix: verdict
     "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
 }
-# Words in a host or path that label a page as unwanted.
-UNWANTED_WORDS = ("adult", "bets", "casino", "porn", "spam", "warez")
+# Words in a host or path that label a page as unwanted, by kind. A space stands for any separator or none.
+UNWANTED_WORDS = {
+    "medicines": "pill|viagra|cialis|levitra|sildenafil|tadalafil|xanax|valium|tramadol|oxycontin|phentermine|ambien|"
+                 "steroid|no prescription|online pharmacy|cheap meds|diet pill|weight loss|male enhancement|potenzmittel",
+    "gambling": "casino|kasino|bets|betting|sportsbook|bookmaker|gambling|poker|roulette|blackjack|baccarat|jackpot|"
+                "slots|slot machine|free spin|togel|bingo|wetten|sportwetten|apuestas|tragaperras|paris sportifs",
+    "adult": "adult|porn|porno|pornography|xxx|sex|sexy|nude|naked|erotic|erotik|escort|hentai|milf|camgirl|"
+             "webcam girl|sex cam|hookup|fetish|onlyfans leak",
+    "piracy": "warez|crack|cracked|keygen|serial key|torrent|pirated|nulled|free movie download|full movie|free mp3",
+    "loans": "payday|payday loan|cash advance|fast cash|quick loan|instant loan|bad credit|debt relief|sofortkredit|"
+             "prestamo rapido|credit rapide|get rich|make money|forex signal|crypto giveaway",
+    "spam": "spam|spammer|link farm|buy backlink|backlink|buy follower|buy like|replica watch|fake watch|"
+            "essay writing service|ad server|ad track|ads track|ad tracker|click track|clickbait",
+}
 DEPTH = 3  # path segments that a template tells apart; the rest is one wildcard
 LITERAL_SHARE = 0.05  # of a branch's URLs that a segment needs to stay literal
 DIFFERENT = 2.0  # standard errors between the label shares of branches that are kept apart
@@ -40,7 +52,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def has_unwanted_word(text: Column) -> Column:
     """Whether ``text`` has an unwanted word that no other letters touch: ``bets``, but not ``alphabets``."""
-    return text.rlike(rf"(?i)(?<!\pL)(?:{'|'.join(UNWANTED_WORDS)})(?!\pL)")
+    words = "|".join(UNWANTED_WORDS.values()).replace(" ", r"[^\pL/]*")
+    return text.rlike(rf"(?i)(?<!\pL)(?:{words})s?(?!\pL)")
 
 
 def _share(bad: str, known: str) -> Column:

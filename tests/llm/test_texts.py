@@ -103,3 +103,10 @@ def test_single_unwanted_words_do_not_block_a_host(spark, tmp_path):
     urls = [f"http://a.net/en/{k}" for k in range(40)] + ["http://a.net/en/alphabets", "http://a.net/en/adult-education"]
     urls.append("http://alphabets.net/en/1")
     assert set(verdicts_of(spark, urls, tmp_path).values()) == {"allow"}
+
+
+def test_all_kinds_of_unwanted_hosts_are_blocked(spark, tmp_path):
+    hosts = ["cheap-pills", "poker24", "xxx-tube", "keygens", "paydayloans", "ads-track"]  # made up for the test
+    got = verdicts_of(spark, [f"http://{h}.net/en/{k}" for h in hosts + ["pillar", "essex"] for k in range(3)], tmp_path)
+    assert {u for u, verdict in got.items() if verdict == "allow"} == {
+        f"http://{h}.net/en/{k}" for h in ("pillar", "essex") for k in range(3)}
