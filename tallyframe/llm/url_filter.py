@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,7 @@ UNWANTED_WORDS = {
     "spam": "spam|spammer|link farm|buy backlink|backlink|buy follower|buy like|replica watch|fake watch|"
             "essay writing service|ad server|ad track|ads track|ad tracker|click track|clickbait",
 }
-DEPTH = 3  # path segments that a template tells apart; the rest is one wildcard
-LITERAL_SHARE = 0.05  # of a branch's URLs that a segment needs to stay literal
+LEAST_LABELS = 3  # that a segment needs to stay literal
 DIFFERENT = 2.0  # standard errors between the label shares of branches that are kept apart
 SMOOTHING = 2.0  # labelled URLs that the parent's share counts as
 PRIOR = 0.1  # unwanted share that a host starts from
@@ -63,30 +65,33 @@ def _share(bad: str, known: str) -> Column:
 def grow_templates(urls: DataFrame) -> DataFrame:
     """Add ``template`` to rows of (host, path, bad): the host's tree, one path segment a level.
 
-    Under each branch, a segment stays literal if enough URLs have it and its
-    share of unwanted labels differs from that of the whole branch. All other
-    segments are variable, or too alike to keep apart, and merge into ``*``.
-    At most 1 / LITERAL_SHARE segments of a branch stay literal. Counts are
-    combined before each shuffle, so a host may have any share of the URLs.
+    Under each branch, a segment stays literal if it has LEAST_LABELS labels
+    and its share of unwanted ones differs from that of the whole branch. All
+    other segments merge into ``*``. A branch ends in ``**`` where its labels
+    are all alike or too few to differ, so no deeper level could split it; the
+    tree grows until all branches have ended. Counts are combined before each
+    shuffle, so a host may have any share of the URLs.
     """
-    grown = urls.withColumn("template", F.col("host"))
-    for level in range(1, DEPTH + 1):
-        grown = grown.withColumn("segment", F.get(F.split("path", "/"), F.lit(level)))
-        children = grown.where("segment is not null").groupBy("template", "segment").agg(
-            F.count("*").alias("n"), F.count("bad").alias("known"), F.sum("bad").alias("bad"))
+    ended, growing = [], urls.withColumn("template", F.col("host"))
+    for level in count(1):
+        growing = growing.withColumn("segment", F.get(F.split("path", "/"), F.lit(level)))
+        children = growing.where("segment is not null").groupBy("template", "segment").agg(
+            F.count("bad").alias("known"), F.sum("bad").alias("bad"))
         branches = children.groupBy("template").agg(
-            F.sum("n").alias("all_n"), F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
+            F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad")).where(
+            (F.col("all_known") > LEAST_LABELS) & (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_known")))
         overall = _share("all_bad", "all_known")
         error = F.sqrt(F.greatest(overall * (1 - overall), F.lit(0.01)) / F.greatest("known", F.lit(1)))
-        literal = (children.join(branches, "template")
-                   .where(F.col("n") >= LITERAL_SHARE * F.col("all_n"))
-                   .where((F.col("known") > 0) & (F.abs(_share("bad", "known") - overall) > DIFFERENT * error))
-                   .select("template", "segment", F.col("segment").alias("kept")))
-        grown = written(grown.join(literal, ["template", "segment"], "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-                F.concat("template", F.lit("/"), F.coalesce("kept", F.lit("*"))))).drop("segment", "kept"),
-            "url-templates")
-    return grown
+        differs = (F.col("known") >= LEAST_LABELS) & (F.abs(_share("bad", "known") - overall) > DIFFERENT * error)
+        steps = children.join(branches, "template").select(
+            "template", "segment", F.when(differs, F.col("segment")).otherwise("*").alias("step"))
+        grown = written(growing.join(steps, ["template", "segment"], "left").withColumn(
+            "template", F.concat("template", F.when(F.col("segment").isNull(), "").otherwise(
+                F.concat(F.lit("/"), F.coalesce("step", F.lit("**")))))), "url-templates")
+        ended.append(grown.where("step is null").drop("segment", "step"))
+        growing = grown.where("step is not null").drop("segment", "step")
+        if growing.isEmpty():
+            return reduce(DataFrame.unionByName, ended)
 
 
 def judge_urls(pages: DataFrame, labelled: Column, rules: dict[str, str] = RULES) -> DataFrame:

@@ -110,3 +110,11 @@ def test_all_kinds_of_unwanted_hosts_are_blocked(spark, tmp_path):
     got = verdicts_of(spark, [f"http://{h}.net/en/{k}" for h in hosts + ["pillar", "essex"] for k in range(3)], tmp_path)
     assert {u for u, verdict in got.items() if verdict == "allow"} == {
         f"http://{h}.net/en/{k}" for h in ("pillar", "essex") for k in range(3)}
+
+
+def test_small_and_deep_unwanted_sections_are_blocked(spark):
+    clean = [f"http://a.net/{k % 7}/{k % 5}/{k % 3}/news/{k}" for k in range(300)]
+    unwanted = [f"http://a.net/{k % 7}/{k % 5}/{k % 3}/casino/{k}" for k in range(9)]
+    pages = spark.createDataFrame(list(enumerate(clean + unwanted)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, F.col("path").contains("casino")).where("verdict = 'block'").collect()
+    assert {r.page_id for r in got} == set(range(300, 309))
