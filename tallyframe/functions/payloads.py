@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.json import (one_object, one_value_kind,
+from tallyframe.functions.json import (JSON_OPTIONS, one_object, one_value_kind,
                                        valid_utf8_text, with_columns_once, wrapped_parse)
 
 # Reasons a product message cannot be decoded, in the order they are tested.
@@ -20,21 +20,20 @@ NOT_OBJECT = "not_object"
 BAD_ID = "bad_id"
 
 
-# Levels of nesting that ``_top_level`` removes.
-MAX_NESTING = 12
+# The inside of a JSON string; possessive, so that long strings need no deep recursion.
+_INSIDE = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 
-def _top_level(text: Column, member: str) -> Column:
-    """An object's text without its strings and with ``@`` for each nested value.
+def _member(text: Column, member: str) -> Column:
+    return F.from_json(text, f"{member} string", JSON_OPTIONS).getField(member)
 
-    All strings but the name of ``member`` are removed. What is left shows
-    which kind of value the member has, and the literal text of a number.
+
+def _is_structured(text: Column, member: str) -> Column:
+    """Whether a member is an object or array, and not a string that begins like one.
+
+    All strings, names too, get an ``s`` in front before the parse.
     """
-    bare = F.regexp_replace(text, rf'("{member}")|"[^"\\]*+(?:\\.[^"\\]*+)*+"', "$1")
-    bare = F.regexp_replace(bare, r"^\s*\{|\}\s*$", "")
-    for _ in range(MAX_NESTING):
-        bare = F.regexp_replace(bare, r"[\{\[][^\{\}\[\]]*[\}\]]", "@")
-    return bare
+    return _member(F.regexp_replace(text, f'"({_INSIDE})"', '"s$1"'), f"s{member}").rlike(r"^[\{\[]")
 
 
 def _literal_number(value: Column, text: Column, member: str) -> Column:
@@ -43,14 +42,14 @@ def _literal_number(value: Column, text: Column, member: str) -> Column:
     Spark's JSON reader writes a float read into a string field as a Java
     double (``10000007.0`` becomes ``1.0000007E7``, ``1e400`` becomes
     ``"Infinity"`` with quotes) and an integer as its value (``-0`` becomes
-    ``0``). For those rare values the literal is taken from the payload.
+    ``0``). Those rare payloads are parsed again with all numbers in quotes.
     Strings that look like numbers are returned unchanged.
     """
     reformatted = value.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"-?Infinity")$') & (
         value.contains(".") | value.contains("E") | value.contains("I") | (value == "0"))
-    number = rf'(?s).*"{member}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    literal = F.regexp_extract(_top_level(text, member), number, 1)
-    return F.when(reformatted & (literal != ""), literal).otherwise(value)
+    number = rf'\G((?:[^"0-9-]++|"{_INSIDE}")*+)(-?[0-9][0-9.eE+-]*+)'
+    literal = _member(F.regexp_replace(text, number, '$1"$2"'), member)
+    return F.when(reformatted, literal).otherwise(value)
 
 
 def with_product_decoding(df: DataFrame, value: str = "value") -> DataFrame:
@@ -72,8 +71,8 @@ def with_product_decoding(df: DataFrame, value: str = "value") -> DataFrame:
     text, obj = F.col("_pl_text"), F.col("_pl_obj")
     raw_id = _literal_number(obj.getField("id"), text, "id")
     # A string id may itself start with { or [; only such rare rows are looked into.
-    maybe_structured = raw_id.startswith("{") | raw_id.startswith("[")
-    structured = F.when(maybe_structured, _top_level(text, "id").rlike(r'"id"\s*:\s*@')).otherwise(F.lit(False))
+    maybe_structured = obj.getField("id").rlike(r"^[\{\[]")
+    structured = F.when(maybe_structured, _is_structured(text, "id")).otherwise(F.lit(False))
     reason = (
         F.when(v.isNull() | (F.octet_length(v) == 0), F.lit(NO_PAYLOAD))
         .when(text.isNull(), F.lit(NOT_UTF8))

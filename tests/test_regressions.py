@@ -23,6 +23,11 @@ def test_ids_of_repeated_nested_and_huge_members(spark):
         '{"id":-0}': ("-0", None),
         '{"id":"{x","a":1,"a":2}': ("{x", None),
         '{"id":[1]}': (None, "bad_id"),
+        '{"id":' + '{"a":' * 40 + "1" + "}" * 40 + "}": (None, "bad_id"),
+        '{"id":' + "[" * 13 + "]" * 13 + "}": (None, "bad_id"),
+        '{"id":1.50,"a":{"id":2.50,"b":' + "[" * 40 + "]" * 40 + "}}": ("1.50", None),
+        '{"id":{"a":1},"id":"{x"}': ("{x", None),
+        '{"n":[-1,2e5],"t":"\\"3,\\\\","id":-1.0e+2}': ("-1.0e+2", None),
     }
     df = spark.createDataFrame([(k.encode(),) for k in cases], "value binary")
     got = {bytes(r.value).decode(): (r.id, r.reason) for r in with_product_decoding(df).collect()}
@@ -30,9 +35,9 @@ def test_ids_of_repeated_nested_and_huge_members(spark):
 
 
 def test_number_ids_beside_very_long_strings(spark):
-    long = "x" * 200_000 + '\\n' * 200_000
-    df = spark.createDataFrame([(f'{{"id":{i},"text":"{long}"}}'.encode(),) for i in ("123.0", "0")], "value binary")
-    assert {(r.id, r.reason) for r in with_product_decoding(df).collect()} == {("123.0", None), ("0", None)}
+    long = "x" * 200_000 + '\\n' * 200_000 + "1 " * 100_000
+    df = spark.createDataFrame([(f'{{"id":{i},"text":"{long}"}}'.encode(),) for i in ("123.0", "0", '"{"')], "value binary")
+    assert {(r.id, r.reason) for r in with_product_decoding(df).collect()} == {("123.0", None), ("0", None), ("{", None)}
 
 
 def test_event_time_is_utc_in_any_session_zone(spark):
