@@ -57,6 +57,16 @@ def id_bucket(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def text_pieces(batch: pa.RecordBatch, piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in pieces of about ``piece_bytes`` of its column ``text``; no text is cut."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    piece = np.cumsum(sizes, dtype=np.int64) // piece_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(sizes)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def map_texts(docs: DataFrame, score: Callable[[list[str]], list], added: str,
               piece_bytes: int = 1 << 21) -> DataFrame:
     """Replace the column ``text`` of ``docs`` by the columns that ``score`` makes of it.
@@ -73,15 +83,10 @@ def map_texts(docs: DataFrame, score: Callable[[list[str]], list], added: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-            piece = np.cumsum(sizes, dtype=np.int64) // piece_bytes
-            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(sizes)]
-            for start, end in zip(cuts, cuts[1:]):
-                if end > start:
-                    part = batch.slice(start, end - start)
-                    columns = score([t or "" for t in part["text"].to_pylist()])
-                    yield pa.RecordBatch.from_arrays([part[c] for c in rest] + [
-                        pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
+            for part in text_pieces(batch, piece_bytes):
+                columns = score([t or "" for t in part["text"].to_pylist()])
+                yield pa.RecordBatch.from_arrays([part[c] for c in rest] + [
+                    pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
 
     return docs.select(*rest, "text").mapInArrow(run, schema)
 
