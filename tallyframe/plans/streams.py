@@ -17,11 +17,13 @@ from tallyframe.plans.records import LIST_RECORDS_SQL, RECORDS_AFTER_COMMANDS_SQ
 from tallyframe.session import new_run_dir
 from tallyframe.sources import versioned
 from tallyframe.sources.tables import read_table, read_table_stream
+from tallyframe.streaming import archive
 from tallyframe.streaming import counts as C
 from tallyframe.streaming import feeds
 from tallyframe.streaming import records as RS
 from tallyframe.streaming import report
 from tallyframe.streaming import running
+from tallyframe.streaming import session_feed
 
 ONCE = {"availableNow": True}
 REPORT_START = "2026-03-01 00:00:05"  # first report time of the live report (UTC)
@@ -128,6 +130,21 @@ def audit_inbound_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("session_id string, received_at timestamp, text string").parquet(path)
 
 
+def session_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One event per second for each open session, until it closes; returns the events sent."""
+    root = new_run_dir(spark, "session_feed_stream")
+    connections = read_table_stream(spark, table_glob(tables_dir, "socket_connections"), "socket_connections")
+    session_feed.start_session_feed(connections, root, trigger=ONCE).awaitTermination()
+    return feeds.read_events(spark, root)
+
+
+def product_topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole topic landed in a table by day, each message once; returns the table."""
+    root = new_run_dir(spark, "product_topic_archive")
+    archive.start_topic_archive(_topic_stream(spark, tables_dir), root, trigger=ONCE).awaitTermination()
+    return archive.read_archive(spark, root)
+
+
 # Reference SQL (DuckDB) of the final results of the streams above, over
 # views named after the input tables; the tests compare each job with it.
 
@@ -151,3 +168,36 @@ APPLY_COMMAND_STREAM_SQL = RECORDS_AFTER_COMMANDS_SQL
 PRODUCT_RUNNING_COUNT_STREAM_SQL = PRODUCT_RUNNING_COUNT_SQL
 
 RECORDS_SNAPSHOT_EXPORT_SQL = LIST_RECORDS_SQL
+
+PRODUCT_TOPIC_ARCHIVE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", "timestampType",
+       CAST(timezone('UTC', "timestamp") AS DATE) AS day
+FROM product_messages
+"""
+
+# Ticks of every opened session up to its close, or to the last connect or disconnect known.
+SESSION_FEED_STREAM_SQL = r"""
+WITH s AS (
+  SELECT session_id, epoch_us(min(happened_at) FILTER (WHERE event = 'open')) AS opened,
+         coalesce(epoch_us(min(happened_at) FILTER (WHERE event = 'close')),
+                  (SELECT epoch_us(max(happened_at)) FROM socket_connections)) AS closed
+  FROM socket_connections GROUP BY session_id
+), ticks AS (
+  SELECT session_id, opened, unnest(generate_series(1, (closed - opened) // 1000000)) AS tick
+  FROM s WHERE opened IS NOT NULL AND closed >= opened
+), stamped AS (
+  SELECT session_id, tick, sha256('event:' || session_id || '|' || tick) AS h,
+    strftime(make_timestamp(opened + tick * 1000000), '%Y-%m-%dT%H:%M:%S.%g') AS full_dt
+  FROM ticks
+), formatted AS (
+  SELECT session_id, tick,
+    concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), '8' || substr(h, 14, 3),
+              lower(printf('%x', (CAST(('0x' || substr(h, 17, 1)) AS INTEGER) & 3) | 8)) || substr(h, 18, 3),
+              substr(h, 21, 12)) AS event_id,
+    regexp_replace(regexp_replace(full_dt, '\.000$', ''), '(T\d\d:\d\d):00$', '\1') AS event_dt
+  FROM stamped
+)
+SELECT session_id, tick, event_id, event_dt,
+  '{"eventId":"' || event_id || '","eventDt":"' || event_dt || '"}' AS message
+FROM formatted
+"""

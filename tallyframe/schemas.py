@@ -44,6 +44,13 @@ SOCKET_MESSAGE = T.StructType([
     T.StructField("payload", T.BinaryType()),
 ])
 
+# A connect or disconnect, as it happens; event is "open" or "close".
+SOCKET_CONNECTION = T.StructType([
+    T.StructField("session_id", T.StringType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("happened_at", T.TimestampType()),
+])
+
 # A product message after decoding; value is kept only for rejects.
 DECODED_MESSAGE = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -74,4 +81,5 @@ TABLES = {
     "record_commands": REQUEST_LOG,
     "socket_sessions": SOCKET_SESSION,
     "socket_messages": SOCKET_MESSAGE,
+    "socket_connections": SOCKET_CONNECTION,
 }

@@ -39,6 +39,8 @@ def start_event_feed(ticks: DataFrame, root: str, key_cols: list[str] | None = N
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
+            # State below the batch commits only once every partition is read, also on a replay.
+            rows.write.format("noop").mode("overwrite").save()
             versioned.write_once(rows.select(F.col("message").alias("value")), f"{root}/feed",
                                  versioned.batch_name(batch_id), fmt="text")
             versioned.write_once(rows.drop("tick_at"), f"{root}/events", versioned.batch_name(batch_id))
@@ -50,6 +52,12 @@ def start_event_feed(ticks: DataFrame, root: str, key_cols: list[str] | None = N
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
+def read_events(spark: SparkSession, root: str) -> DataFrame:
+    """The events that a feed of session ticks has sent."""
+    return versioned.read_committed(
+        spark, f"{root}/events", "session_id string, tick bigint, event_id string, event_dt string, message string")
+
+
 def start_message_audit(messages: DataFrame, root: str, trigger: dict | None = None
                         ) -> tuple[StreamingQuery, str]:
     """Append inbound frames as text to ``root/audit``; per-batch counts go to the query progress."""
