@@ -238,6 +238,35 @@ def redelivered(messages: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def watermark_losses(messages: DataFrame, delays: Sequence[int], ids: Sequence[str] = TRACKED_PRODUCT_IDS,
+                     width: int = 1 << 16) -> DataFrame:
+    """Valid messages of each tracked id, and how many a watermark would drop at each delay in seconds.
+
+    A message is dropped if its timestamp is more than the delay before the
+    greatest one at any lower offset of its partition. That running maximum is
+    taken inside blocks of ``width`` offsets and carried from block to block, so
+    a partition is not one task. Returns id, delay_seconds, messages, dropped
+    for every id and delay, also those without messages.
+    """
+    block = F.floor(F.col("offset") / F.lit(width)).alias("block")
+    line = ["topic", "partition"]
+    tops = messages.groupBy(*line, block).agg(F.max("timestamp").alias("top"))
+    earlier = Window.partitionBy(*line).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(*line, "block", F.max("top").over(earlier).alias("carried"))
+    # Copies share offset and timestamp, so counting the row itself changes no comparison.
+    so_far = Window.partitionBy(*line, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    decoded = decode_messages(messages).select(*MESSAGE_KEY, "timestamp", block, F.when(F.col("reason").isNull(), F.col("id")).alias("id"))
+    seen = (decoded.withColumn("seen", F.max("timestamp").over(so_far)).where(F.col("id").isin(*ids)).distinct()
+            .join(carried, [*line, "block"]))
+    lag = F.unix_micros(F.greatest("seen", "carried")) - F.unix_micros("timestamp")
+    counts = seen.groupBy("id").agg(F.count("*").alias("messages"), *(
+        F.count_if(lag > delay * 1_000_000).alias(f"dropped_{delay}") for delay in delays))
+    per_delay = F.explode(F.array(*(F.struct(
+        F.lit(delay).cast("long").alias("delay_seconds"), F.coalesce("messages", F.lit(0)).alias("messages"),
+        F.coalesce(f"dropped_{delay}", F.lit(0)).alias("dropped")) for delay in delays))).alias("_of")
+    return _ids_frame(messages.sparkSession, ids).join(counts, "id", "left").select("id", per_delay).select("id", "_of.*")
+
+
 def near_miss_ids(messages: DataFrame, ids: Sequence[str] = TRACKED_PRODUCT_IDS) -> DataFrame:
     """Ids that are not tracked but normalize to a tracked id, with their valid messages.
 

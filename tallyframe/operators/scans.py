@@ -48,3 +48,19 @@ def last_before(df: DataFrame, key: str, order: str, values: dict[str, Column],
         out = out.withColumn(name, F.coalesce(F.col(f"_scan_l_{name}"), F.col(f"_scan_c_{name}")))
     helper = [c for c in out.columns if c.startswith("_scan_")]
     return out.drop(*helper)
+
+
+def running_total(df: DataFrame, keys: list[str], order: str, value: Column, bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``keys`` up to and including the row.
+
+    Works like ``last_before``, in ordered buckets. Without keys all rows are
+    one history, and only the sums of its buckets meet in one task.
+    """
+    rows = df.withColumn("_scan_b", bucket).withColumn("_scan_v", value)
+    local = Window.partitionBy(*keys, "_scan_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_scan_b").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys, "_scan_b").agg(F.sum("_scan_v").alias("_scan_s"))
+    carried = sums.select(*keys, "_scan_b", F.coalesce(F.sum("_scan_s").over(earlier), F.lit(0)).alias("_scan_c"))
+    return (rows.withColumn("_scan_l", F.sum("_scan_v").over(local)).join(carried, [*keys, "_scan_b"])
+            .withColumn(out, (F.col("_scan_l") + F.col("_scan_c")).cast("long"))
+            .drop("_scan_b", "_scan_v", "_scan_l", "_scan_c"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.encoding import iso_local_time, json_object, uuid_text
 from tallyframe.functions.json import lenient_utf8_text
 from tallyframe.functions.payloads import with_payload_kind
+from tallyframe.operators.scans import running_total
 
 EVENT_NAMESPACE = "event"  # namespace of the deterministic event ids
 
@@ -108,6 +109,24 @@ def session_ticks(sessions: DataFrame) -> DataFrame:
                         .alias("tick_at"))
 
 
+def open_session_load(connections: DataFrame) -> DataFrame:
+    """Open sessions over time: changed_at, opened, closed, open_sessions (right after it), one row per change.
+
+    A session opens at its earliest open and closes at its earliest close; one
+    without an open, or with a close at or before it, is left out. The running
+    sum is taken per day and carried over, so only days meet in one task.
+    """
+    first = lambda event: F.min(F.when(F.col("event") == event, F.col("happened_at")))
+    spans = (connections.groupBy("session_id").agg(first("open").alias("opened_at"), first("close").alias("closed_at"))
+             .where(F.col("opened_at").isNotNull() & (F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))))
+    change = F.explode(F.array(*(F.struct(F.col(c).alias("changed_at"), F.lit(n).alias("by")) for c, n in (
+        ("opened_at", 1), ("closed_at", -1)))))
+    changes = (spans.select(change.alias("c")).select("c.*").where(F.col("changed_at").isNotNull())
+               .groupBy("changed_at").agg(F.count_if(F.col("by") > 0).alias("opened"), F.count_if(F.col("by") < 0).alias("closed")))
+    return running_total(changes, [], "changed_at", F.col("opened") - F.col("closed"),
+                         F.floor(F.unix_micros("changed_at") / F.lit(86_400_000_000)), "open_sessions")
+
+
 def event_feed(sessions: DataFrame) -> DataFrame:
     """The outbound feed of every session: session_id, tick, event_id, event_dt, message."""
     stamped = stamp_events(session_ticks(sessions), "tick_at", ["session_id", "tick"])

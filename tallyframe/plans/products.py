@@ -23,6 +23,7 @@ from tallyframe.sources.tables import read_table
 REPORT_START = "2026-03-01 00:00:00"  # first day of the report history (UTC)
 REPORT_END = "2026-03-31 00:00:00"  # last report time of the history (UTC)
 AS_OF = "2026-03-15 12:00:00"  # default moment of the point-in-time totals (UTC)
+WATERMARK_DELAYS = (60, 600, 3600, 21600)  # seconds that the loss report compares
 COUNTS_TOPIC = "product-counts"  # topic that receives the count changelog
 
 
@@ -171,6 +172,10 @@ def product_count_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.count_as_of(_messages(spark, tables_dir), AS_OF)
 
 
+def watermark_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a watermark on the count stream would lose: messages dropped per tracked id and delay."""
+    return P.watermark_losses(_messages(spark, tables_dir), WATERMARK_DELAYS)
+
 
 # Reference SQL (DuckDB) of what the jobs above compute, over views named
 # after the input tables; the tests compare each job with its statement.
@@ -288,3 +293,17 @@ PRODUCT_COUNT_AS_OF_SQL = DECODED_MESSAGES_SQL + """
 )
 SELECT w.id, c.count FROM (VALUES ('123'), ('124'), ('125')) w(id) LEFT JOIN counts c USING (id)
 """
+
+WATERMARK_LOSS_REPORT_SQL = DECODED_MESSAGES_SQL + """
+, seen AS (
+  SELECT topic, "partition", "offset", max("timestamp") OVER (
+    PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top
+  FROM msgs
+)
+SELECT w.id, d.delay::BIGINT AS delay_seconds, count(t.id)::BIGINT AS messages,
+  count(*) FILTER (WHERE epoch_us(s.top) - epoch_us(t."timestamp") > d.delay::BIGINT * 1000000)::BIGINT AS dropped
+FROM (VALUES ('123'), ('124'), ('125')) w(id) CROSS JOIN (VALUES (60), (600), (3600), (21600)) d(delay)
+LEFT JOIN tracked t ON t.id = w.id
+LEFT JOIN seen s ON s.topic = t.topic AND s."partition" = t."partition" AND s."offset" = t."offset"
+GROUP BY 1, 2
+"""

@@ -42,6 +42,11 @@ def event_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.event_feed(_sessions(spark, tables_dir))
 
 
+def open_session_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of open sessions after every connect and disconnect: the feed's load, in events per second."""
+    return S.open_session_load(read_table(spark, tables_dir, "socket_connections"))
+
+
 # Reference SQL (DuckDB) of what the jobs above compute, over views named
 # after the input tables; the tests compare each job with its statement.
 
@@ -79,3 +84,18 @@ FROM socket_messages m LEFT JOIN socket_sessions s ON s.session_id = m.session_i
 WHERE s.session_id IS NULL OR m.received_at < s.opened_at
    OR (s.closed_at IS NOT NULL AND m.received_at > s.closed_at)
 """
+
+OPEN_SESSION_LOAD_SQL = """
+WITH s AS (
+  SELECT min(happened_at) FILTER (WHERE event = 'open') AS opened_at,
+         min(happened_at) FILTER (WHERE event = 'close') AS closed_at
+  FROM socket_connections GROUP BY session_id
+  HAVING opened_at IS NOT NULL AND (closed_at IS NULL OR closed_at > opened_at)
+), changes AS (
+  SELECT opened_at AS changed_at, 1 AS opened, 0 AS closed FROM s
+  UNION ALL SELECT closed_at, 0, 1 FROM s WHERE closed_at IS NOT NULL
+), per_time AS (
+  SELECT changed_at, sum(opened)::BIGINT AS opened, sum(closed)::BIGINT AS closed FROM changes GROUP BY 1
+)
+SELECT *, sum(opened - closed) OVER (ORDER BY changed_at)::BIGINT AS open_sessions FROM per_time
+"""

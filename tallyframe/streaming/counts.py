@@ -59,15 +59,20 @@ class CountStream:
                 q.stop()
 
 
-def running_totals(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACKED_PRODUCT_IDS
-                   ) -> DataFrame:
-    """Streaming (or batch) totals per tracked id: decode, filter, deduplicate, count."""
+def running_totals(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACKED_PRODUCT_IDS,
+                   counted: DataFrame | None = None) -> DataFrame:
+    """Streaming (or batch) totals per tracked id: decode, filter, deduplicate, count.
+
+    Messages whose key is in ``counted`` are left out.
+    """
     valid = P.valid_messages(messages, dedupe=False)
-    return _totals(valid, ids)
+    return _totals(valid, ids, counted)
 
 
-def _totals(valid: DataFrame, ids: Sequence[str] | DataFrame) -> DataFrame:
+def _totals(valid: DataFrame, ids: Sequence[str] | DataFrame, counted: DataFrame | None = None) -> DataFrame:
     tracked = P.filter_tracked(valid, ids).select(*P.MESSAGE_KEY, "id")
+    if counted is not None:
+        tracked = tracked.join(counted, P.MESSAGE_KEY, "left_anti")
     return tracked.dropDuplicates(P.MESSAGE_KEY).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -124,8 +129,12 @@ def start_count_stream(messages: DataFrame, root: str, *,
     reader. The count query then lags the decode by one trigger, and its
     micro-batches follow the decoded files. With an ``availableNow`` or
     ``once`` trigger the decode query runs to its end before counting starts.
+
+    Messages that ``backfill_counts`` has counted for this ``root`` are not
+    counted again.
     """
     trig = trigger or {"processingTime": "1 second"}
+    counted = backfilled_keys(messages.sparkSession, root)
     if decode_once:
         decoded = decoded_rows(messages)
         if not with_rejects:
@@ -138,10 +147,10 @@ def start_count_stream(messages: DataFrame, root: str, *,
             decode_q.awaitTermination()
         source = (messages.sparkSession.readStream.schema(DECODED_MESSAGE)
                   .parquet(f"{root}/decoded"))
-        counts = _start_counts(_totals(source.where(F.col("reason").isNull()), ids), root, trig,
+        counts = _start_counts(_totals(source.where(F.col("reason").isNull()), ids, counted), root, trig,
                                topic_target, topic_format, query_name)
         return CountStream(counts, decode_q, root)
-    counts = _start_counts(running_totals(messages, ids), root, trig, topic_target, topic_format,
+    counts = _start_counts(running_totals(messages, ids, counted), root, trig, topic_target, topic_format,
                            query_name)
     rejects = None
     if with_rejects:
@@ -167,6 +176,46 @@ def _start_counts(totals: DataFrame, root: str, trig: dict, topic_target: str |
     return counts_q.start()
 
 
+def backfill_counts(earlier: DataFrame, ids: Sequence[str] | DataFrame, root: str) -> None:
+    """Count the ``earlier`` messages of ``ids`` for the stopped count stream at ``root``.
+
+    For ids that the stream is to track from now on, and for a new stream that
+    takes over from a lost one. Each id is backfilled once; later calls skip it.
+    The counted messages are kept by key, and the stream started next leaves
+    them out, so messages on both sides of the handover count once.
+    """
+    spark = earlier.sparkSession
+    if not isinstance(ids, DataFrame):
+        ids = spark.createDataFrame([(i,) for i in ids], "id string")
+    wanted = ids.toDF("id").where(F.col("id").isNotNull()).distinct()
+    wanted = wanted.join(_backfills(spark, root).select("id").distinct(), "id", "left_anti")
+    if not wanted.isEmpty():
+        found = P.tracked_messages(earlier, wanted, columns=["id"])
+        version = (versioned.latest_version(spark, f"{root}/backfill") or 0) + 1
+        # An id without messages keeps one row without a key: it is done, too.
+        versioned.write_version(wanted.join(found, "id", "left"), f"{root}/backfill", version)
+
+
+def _backfills(spark: SparkSession, root: str) -> DataFrame:
+    return versioned.read_committed(spark, f"{root}/backfill", "id string, topic string, partition int, offset bigint")
+
+
+def backfilled_keys(spark: SparkSession, root: str) -> DataFrame | None:
+    """Keys of the messages that backfills have counted, or None where there was no backfill."""
+    if versioned.latest_version(spark, f"{root}/backfill") is None:
+        return None
+    return _backfills(spark, root).where(F.col("offset").isNotNull()).select(*P.MESSAGE_KEY)
+
+
+def read_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of the stream and its backfills: id, backfilled, streamed, count; ids without messages have no row."""
+    earlier = _backfills(spark, root).groupBy("id").agg(F.count("offset").alias("backfilled"))
+    later = compact_changelog(read_changelog(spark, root)).withColumnRenamed("count", "streamed")
+    both = earlier.join(later, "id", "full_outer").select(
+        "id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("backfilled", "streamed")))
+    return both.withColumn("count", F.col("backfilled") + F.col("streamed")).where(F.col("count") > 0)
+
+
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The rejects the stream wrote (either layout): topic, partition, offset, value, reason."""
     cols = [*P.MESSAGE_KEY, "value", "reason"]

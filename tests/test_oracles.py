@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tallyframe.plans import history as PH
 from tallyframe.plans import products as PP
 from tallyframe.plans import records as PR
 from tallyframe.plans import sessions as PS
@@ -40,6 +41,10 @@ CASES = {
     "list_records": (PR.list_records, PR.LIST_RECORDS_SQL),
     "records_as_json": (PR.records_as_json, PR.RECORDS_AS_JSON_SQL),
     "audit_stored_records": (PR.audit_stored_records, PR.AUDIT_STORED_RECORDS_SQL),
+    "watermark_loss_report": (PP.watermark_loss_report, PP.WATERMARK_LOSS_REPORT_SQL),
+    "record_version_history": (PH.record_version_history, PH.RECORD_VERSION_HISTORY_SQL),
+    "explain_not_found": (PH.explain_not_found, PH.EXPLAIN_NOT_FOUND_SQL),
+    "open_session_load": (PS.open_session_load, PS.OPEN_SESSION_LOAD_SQL),
     "inbound_payload_profile": (PS.inbound_payload_profile, PS.INBOUND_PAYLOAD_PROFILE_SQL),
     "session_message_summary": (PS.session_message_summary, PS.SESSION_MESSAGE_SUMMARY_SQL),
     "orphan_messages": (PS.orphan_messages, PS.ORPHAN_MESSAGES_SQL),
