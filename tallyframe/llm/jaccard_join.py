@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import exp
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,8 @@ from xxhash import xxh3_64_intdigest
 from tallyframe.llm.common import map_texts, read_corpus, written
 
 BAND = 1.3  # largest size of a band over its smallest
-SPARE = 8  # segments that always match, so that empty ones may be left out
+LOOSE_STEPS = 64  # numbers of segments with deletions that a plan tries
+MARGIN = 1.0  # standard deviations by which a set may have more weak segments than expected
 SHARED = 3  # signatures that linked sets of SMALL or more shingles have in common at least
 SMALL = 40  # sets below are cut into few segments that all allow a deletion
 LEVELS = 6  # fresh partitions for documents with too many empty segments
@@ -22,6 +23,7 @@ LARGE_GROUP = 64  # sets with one signature that are compared pair by pair
 BLOCK = 256  # sets of a larger group that are compared at once
 COLUMNS = 8192  # shingles that a block's comparison holds at a time
 PIVOTS = 8  # sets of a large group that the others are first compared with
+TRIALS = 2  # times that components are compared with the pivots of their open signatures
 PASSES = 3  # over the signatures that are shared
 PLANS: dict[tuple[int, int], tuple[int, int]] = {}  # segment plans by a band's smallest size and the percentage
 ODD = np.uint64(0x9E3779B97F4A7C15)  # spreads bits in multiplicative hashing
@@ -74,30 +76,40 @@ def band_bounds(size: int) -> tuple[int, int]:
     return low, following - 1
 
 
+def most_changes(high: int, percent: int) -> int:
+    """In how many shingles a set of up to ``high`` and a larger one linked with it differ at most."""
+    return (100 - percent) * (high + high * 100 // percent) // (100 + percent)
+
+
 def segment_plan(low: int, high: int, percent: int) -> tuple[int, int]:
     """How many segments the universe is cut into for a band, and how many of them allow one deletion.
 
-    Two linked documents, the smaller one in the band, differ in at most
-    ``most`` shingles. A plain segment matches if it is equal in both, one with
-    deletions also if one shingle is missing. The thresholds 1 and 2 of all
-    segments add up to ``most`` + SPARE, so segments worth SPARE or more always
-    match. Of all such allocations the cheapest is taken: signatures to ship,
-    and segments so small that unrelated documents share them. Small sets have
-    no room for spare segments; all of theirs allow a deletion.
+    A plain segment matches if it is equal in both sets, one with deletions
+    also if one shingle is missing. The thresholds 1 and 2 of all segments add up
+    to more than the sets can differ in. What is over makes up for SHARED
+    signatures and for segments of so few shingles that they say little: as many
+    as sets of ``low`` shingles are likely to have, so that few of them have to be
+    cut afresh. Of all such allocations the cheapest is taken: signatures to
+    ship, and segments so small that unrelated documents share them. Small sets
+    have no room for spare segments; all of theirs allow a deletion.
     """
-    most = (100 - percent) * (high + high * 100 // percent) // (100 + percent)
+    most = most_changes(high, percent)
     if most == 0:
         return 0, 0
     if low < SMALL:
         return (count := most // 2 + 1), count
-    best = None
-    for loose in range((most + SPARE) // 2 + 1):
-        count = most + SPARE - loose
-        mean = low / count
+    best = float("inf"), most + 2 * SHARED, 0  # for bands where no plan has room for the weak segments
+    for loose in range(0, most // 2 + 1, most // LOOSE_STEPS + 1):
+        count, needed = 0, float(most + 2 * SHARED - loose)
+        while count < needed < low:
+            count = int(needed) + 1
+            mean = low / count
+            weak = (count + loose * (1 + 2 * mean)) * exp(-mean)
+            needed = most + 2 * SHARED - loose + weak + MARGIN * sqrt(weak)
         cost = count + loose * mean + WEAK_COST * count * exp(-mean) * (1 + mean)
-        if best is None or cost < best[0]:
+        if needed < low and count >= loose and cost < best[0]:
             best = cost, count, loose
-    return best[1], best[2]
+    return best[1:]
 
 
 def partition_keys(shingles: np.ndarray, low: int, high: int, percent: int) -> np.ndarray:
@@ -107,10 +119,10 @@ def partition_keys(shingles: np.ndarray, low: int, high: int, percent: int) -> n
     Signatures of segments without shingles say little and are left out. Only if
     too many of the matching segments could be such ones is the universe cut afresh.
     """
-    spare = SPARE - 2 * SHARED + 1 if low >= SMALL else 0
     if (low, percent) not in PLANS:
         PLANS[low, percent] = segment_plan(low, high, percent)
     count, loose = PLANS[low, percent]
+    spare = count + loose - most_changes(high, percent) - 2 * SHARED + 1 if low >= SMALL else 0
     keys = []
     for level in range(LEVELS if count else 0):
         salt = np.uint64((low << 8) + level)
@@ -299,10 +311,11 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sets are one node, so copies are never compared. An empty table gives no rows.
 
     Comparisons that can't change the components are left out. First each set is
-    compared with one pivot, which joins most groups of near copies. Sets of
-    signatures that still hold several components are then compared with those
-    signatures' pivots, and at last across all components left: pair by pair, or
-    in blocks where many sets share a signature.
+    compared with one pivot, which joins most groups of near copies. Where
+    signatures still hold several components, one set of each is then compared
+    with those signatures' pivots, so pairs grow with components and not with
+    their sets. At last all components left are compared: pair by pair, or in
+    blocks where many sets share a signature.
     """
     def sizes(texts: list[str]) -> list[list]:
         found = [shingle_set(t, width) for t in texts]
@@ -326,8 +339,10 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
             .groupBy("node").agg(F.min(F.struct(F.col("shared") < SHARED, F.xxhash64("pivot"), "pivot"))["pivot"]
                                  .alias("pivot")))
     links = written(linked_pairs(ordered_pairs(main), sets, percent), "near-links")
-    apart = mixed_groups(members, links).where("label != pivot_label")
-    links = links.union(written(linked_pairs(ordered_pairs(apart), sets, percent), "near-links"))
+    for trial in range(TRIALS):  # one set speaks for its whole component
+        apart = mixed_groups(members, links).where("label != pivot_label").groupBy("label", "pivot").agg(
+            F.min_by("node", F.xxhash64("node", F.lit(trial))).alias("node"))
+        links = links.union(written(linked_pairs(ordered_pairs(apart), sets, percent), "near-links"))
     open_groups = mixed_groups(members, links)
     groups = open_groups.where(F.col("size") <= LARGE_GROUP)
     large = open_groups.where(F.col("size") > LARGE_GROUP)
