@@ -6,6 +6,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -23,7 +24,6 @@ LARGE_GROUP = 64  # sets with one signature that are compared pair by pair
 BLOCK = 256  # sets of a larger group that are compared at once
 COLUMNS = 8192  # shingles that a block's comparison holds at a time
 PIVOTS = 8  # sets of a large group that the others are first compared with
-TRIALS = 2  # times that components are compared with the pivots of their open signatures
 PASSES = 3  # over the signatures that are shared
 PLANS: dict[tuple[int, int], tuple[int, int]] = {}  # segment plans by a band's smallest size and the percentage
 ODD = np.uint64(0x9E3779B97F4A7C15)  # spreads bits in multiplicative hashing
@@ -254,6 +254,14 @@ def ordered_pairs(members: DataFrame) -> DataFrame:
             .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
 
 
+def pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b, shared, n) for sets of one key and two components: the number of keys, the smaller size."""
+    left, right = (members.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n"))) for side in "ab")
+    return (left.join(right, "key").where(f"node_a < node_b and label_a != label_b and {near_size(percent)}")
+            .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("n")))
+
+
 def block_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (a, b) that join the same sets as all links among ``sets`` do.
 
@@ -278,6 +286,30 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     return nodes[label[joined]], nodes[joined]
 
 
+def rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(key, node, label, size, n) of sets that share one of their rarest shingles with another component.
+
+    ``nodes`` (node, label) are sets that share signatures with many others. Most
+    of these are not alike, but hold the same frequent passage. With shingles
+    in order of frequency, linked sets have one in common among the first
+    100 - ``percent`` % and one more of each, where frequent ones hardly occur.
+    """
+    def run(batches):
+        for batch in batches:
+            sizes = pc.binary_length(batch["shingles"]).to_numpy() // 8
+            keys = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int64)
+            columns = [np.repeat(batch[c].to_numpy(), sizes) for c in ("node", "label", "n")]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, *columns)], ["key", "node", "label", "n"])
+
+    spread = written(nodes.join(sets, "node").select("node", "label", "n", "shingles")
+                     .mapInArrow(run, "key long, node long, label long, n long"), "near-shingles")
+    times = spread.groupBy("key").agg(F.count("*").alias("size"), F.min("label").alias("least"), F.max("label").alias("most"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("size", "key"))
+    first = (spread.join(times, "key").withColumn("place", place)
+             .where(F.col("place") <= F.floor((100 - percent) * F.col("n") / 100) + 1))
+    return written(first.where("least < most").select("key", "node", "label", "size", "n"), "near-rare")
+
+
 def links_in_blocks(large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links among the sets of large groups.
 
@@ -285,8 +317,8 @@ def links_in_blocks(large: DataFrame, sets: DataFrame, percent: int) -> DataFram
     first joined, so no two sets meet twice. Each joined group is dealt into
     blocks by hash, and each pair of blocks is one small task of its own.
     """
-    heads = large.withColumn("head", F.min("node").over(Window.partitionBy("key")))
-    groups = components(heads.where("head < node").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct())
+    heads = large.groupBy("key").agg(F.min("node").alias("a"))
+    groups = components(large.join(heads, "key").where("a < node").select("a", F.col("node").alias("b")).distinct())
     counts = groups.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = (groups.join(counts, "label").join(sets, "node")
              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
@@ -314,8 +346,9 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     compared with one pivot, which joins most groups of near copies. Where
     signatures still hold several components, one set of each is then compared
     with those signatures' pivots, so pairs grow with components and not with
-    their sets. At last all components left are compared: pair by pair, or in
-    blocks where many sets share a signature.
+    their sets. At last all components left are compared. Where many sets share
+    a signature, only those that also share a rare shingle are: pair by pair,
+    or in blocks if these are many, too.
     """
     def sizes(texts: list[str]) -> list[list]:
         found = [shingle_set(t, width) for t in texts]
@@ -339,22 +372,18 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
             .groupBy("node").agg(F.min(F.struct(F.col("shared") < SHARED, F.xxhash64("pivot"), "pivot"))["pivot"]
                                  .alias("pivot")))
     links = written(linked_pairs(ordered_pairs(main), sets, percent), "near-links")
-    for trial in range(TRIALS):  # one set speaks for its whole component
-        apart = mixed_groups(members, links).where("label != pivot_label").groupBy("label", "pivot").agg(
-            F.min_by("node", F.xxhash64("node", F.lit(trial))).alias("node"))
-        links = links.union(written(linked_pairs(ordered_pairs(apart), sets, percent), "near-links"))
+    apart = mixed_groups(members, links).where("label != pivot_label").groupBy("label", "pivot").agg(
+        F.min_by("node", F.xxhash64("node")).alias("node"))  # one set speaks for its whole component
+    links = links.union(written(linked_pairs(ordered_pairs(apart), sets, percent), "near-links"))
     open_groups = mixed_groups(members, links)
-    groups = open_groups.where(F.col("size") <= LARGE_GROUP)
-    large = open_groups.where(F.col("size") > LARGE_GROUP)
-    sized = groups.join(sets.select("node", "n"), "node")
-    left, right = (sized.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n"))) for side in "ab")
+    is_large = F.col("size") > LARGE_GROUP
+    rare = rare_shingles(open_groups.where(is_large).select("node", "label").distinct(), sets, percent)
+    few = open_groups.where(~is_large).join(sets.select("node", "n"), "node")
     # Signatures that two components share are all still open, so they can be counted here.
-    pairs = (left.join(right, "key").where(f"node_a < node_b and label_a != label_b and {near_size(percent)}")
-             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-             .agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("n"))
-             .where((F.col("shared") >= SHARED) | (F.col("n") < few_keys_below(percent))).select("a", "b"))
+    pairs = (pairs_apart(few, percent).where((F.col("shared") >= SHARED) | (F.col("n") < few_keys_below(percent)))
+             .union(pairs_apart(rare.where(~is_large), percent)).select("a", "b").distinct())
     more = linked_pairs(pairs, sets, percent)
-    labels = components(links.union(more).union(links_in_blocks(large, sets, percent)))
+    labels = components(links.union(more).union(links_in_blocks(rare.where(is_large), sets, percent)))
 
     labelled = nodes.join(labels, "node", "left").withColumn(
         "label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")))
