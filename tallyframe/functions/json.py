@@ -16,6 +16,8 @@ feed, carriage return) allowed around the value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,11 +30,23 @@ JSON_OPTIONS = {
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
     "allowBackslashEscapingAnyCharacter": "false",
+    # Spark's reader rejects long numbers and deep nesting by default; a payload's size is the only limit here.
+    "maxNumLen": "2147483647",
+    "maxNestingDepth": "100000",
 }
 
 _JSON_SPACE = " \t\n\r"
 
 
+def rare_case(value: Column, check: Callable[[Column], Column]) -> Column:
+    """``check(value)``, kept out of the code that Spark generates for all rows.
+
+    For branches that few rows take: generated code of many branches grows too
+    large for the JVM to compile, which slows down every row.
+    """
+    return F.transform(F.array(value), lambda v: check(v))[0]
+
+
 def _rtrim_json_space(text: Column) -> Column:
     return F.rtrim(text, F.lit(_JSON_SPACE))
 
@@ -49,11 +63,11 @@ def _no_stray_close(text: Column, value_end: str) -> Column:
     the re-check parses ``{"v":<text>}`` with a corrupt-record column.
     """
     suspect = text.contains("]") & text.rlike(value_end + r"[ \t\n\r]*\]")
-    strict = F.from_json(
-        F.concat(F.lit('{"v":'), text, F.lit("}")),
+    strict = rare_case(text, lambda t: F.from_json(
+        F.concat(F.lit('{"v":'), t, F.lit("}")),
         "v string, _bad string",
         {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_bad"},
-    ).getField("_bad").isNull()
+    ).getField("_bad").isNull())
     return F.when(suspect, strict).otherwise(F.lit(True))
 
 

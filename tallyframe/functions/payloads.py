@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.json import (JSON_OPTIONS, one_object, one_value_kind,
+from tallyframe.functions.json import (JSON_OPTIONS, one_object, one_value_kind, rare_case,
                                        valid_utf8_text, with_columns_once, wrapped_parse)
 
 # Reasons a product message cannot be decoded, in the order they are tested.
@@ -45,11 +45,11 @@ def _literal_number(value: Column, text: Column, member: str) -> Column:
     ``0``). Those rare payloads are parsed again with all numbers in quotes.
     Strings that look like numbers are returned unchanged.
     """
-    reformatted = value.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"-?Infinity")$') & (
-        value.contains(".") | value.contains("E") | value.contains("I") | (value == "0"))
+    looks_like_one = value.contains(".") | value.contains("E") | value.contains("I") | (value == "0")
     number = rf'\G((?:[^"0-9-]++|"{_INSIDE}")*+)(-?[0-9][0-9.eE+-]*+)'
-    literal = _member(F.regexp_replace(text, number, '$1"$2"'), member)
-    return F.when(reformatted, literal).otherwise(value)
+    literal = rare_case(text, lambda t: _member(F.regexp_replace(t, number, '$1"$2"'), member))
+    reformatted = rare_case(value, lambda v: v.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"-?Infinity")$'))
+    return F.when(looks_like_one, F.when(reformatted, literal).otherwise(value)).otherwise(value)
 
 
 def with_product_decoding(df: DataFrame, value: str = "value") -> DataFrame:
@@ -71,8 +71,8 @@ def with_product_decoding(df: DataFrame, value: str = "value") -> DataFrame:
     text, obj = F.col("_pl_text"), F.col("_pl_obj")
     raw_id = _literal_number(obj.getField("id"), text, "id")
     # A string id may itself start with { or [; only such rare rows are looked into.
-    maybe_structured = obj.getField("id").rlike(r"^[\{\[]")
-    structured = F.when(maybe_structured, _is_structured(text, "id")).otherwise(F.lit(False))
+    maybe_structured = obj.getField("id").startswith("{") | obj.getField("id").startswith("[")
+    structured = F.when(maybe_structured, rare_case(text, lambda t: _is_structured(t, "id"))).otherwise(F.lit(False))
     reason = (
         F.when(v.isNull() | (F.octet_length(v) == 0), F.lit(NO_PAYLOAD))
         .when(text.isNull(), F.lit(NOT_UTF8))

@@ -34,6 +34,12 @@ def test_ids_of_repeated_nested_and_huge_members(spark):
     assert got == cases
 
 
+def test_long_numbers_and_deep_nesting_are_valid(spark):
+    texts = ['{"id":' + "7" * 1500 + "}", '{"id":"1","x":' + "7" * 1500 + "}", '{"id":"1","x":' + "[" * 1200 + "]" * 1200 + "}"]
+    df = spark.createDataFrame([(t.encode(),) for t in texts], "value binary")
+    assert [(r.id, r.reason) for r in with_product_decoding(df).collect()] == [("7" * 1500, None), ("1", None), ("1", None)]
+
+
 def test_number_ids_beside_very_long_strings(spark):
     long = "x" * 200_000 + '\\n' * 200_000 + "1 " * 100_000
     df = spark.createDataFrame([(f'{{"id":{i},"text":"{long}"}}'.encode(),) for i in ("123.0", "0", '"{"')], "value binary")
