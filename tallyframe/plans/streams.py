@@ -26,7 +26,6 @@ from tallyframe.streaming import running
 from tallyframe.streaming import session_feed
 
 ONCE = {"availableNow": True}
-REPORT_START = "2026-03-01 00:00:05"  # first report time of the live report (UTC)
 
 
 def table_glob(tables_dir: str, name: str) -> str:
@@ -72,25 +71,33 @@ def watchlist_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_count_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Point reads of the count state for each distinct watch-list id (null when not stored)."""
-    stream = run_count_stream(spark, tables_dir, with_rejects=False)
-    current = C.read_current_counts(spark, stream.checkpoint)
-    return lookup_counts(current, read_table(spark, tables_dir, "watchlist"))
+    """Point reads of the count state for each distinct watch-list id, while the stream runs (null when not stored)."""
+    root = new_run_dir(spark, "product_count_lookup")
+    stream = C.start_count_stream(_topic_stream(spark, tables_dir), root, with_rejects=False)
+    try:
+        stream.counts.processAllAvailable()
+        found = lookup_counts(C.read_current_counts(spark, stream.checkpoint), read_table(spark, tables_dir, "watchlist"))
+        versioned.write_once(found, f"{root}/lookups", "watchlist")
+    finally:
+        stream.stop()
+    return versioned.read_committed(spark, f"{root}/lookups", found.schema)
 
 
 def product_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live report run for three periods: before the counts commit, after, and idle.
+    """The live report beside the running count stream, up to its second report.
 
+    The first comes 5 seconds after the start, the second 30 seconds later.
     Returns every report line written: report_at, id, count, line.
     """
     root = new_run_dir(spark, "product_report_stream")
-    counts_root = f"{root}/counts"
-    checkpoint = f"{counts_root}/_checkpoints/counts"
-    report.start_report_stream(spark, checkpoint, root, REPORT_START, trigger=ONCE).awaitTermination()
-    C.start_count_stream(_topic_stream(spark, tables_dir), counts_root, trigger=ONCE,
-                         with_rejects=False).await_termination()
-    for _ in range(2):
-        report.start_report_stream(spark, checkpoint, root, REPORT_START, trigger=ONCE).awaitTermination()
+    stream = C.start_count_stream(_topic_stream(spark, tables_dir), f"{root}/counts", with_rejects=False)
+    clock = report.start_report_stream(spark, stream.checkpoint, root)
+    try:
+        while report.read_reports(spark, root).select("report_at").distinct().count() < 2:
+            clock.awaitTermination(1)  # passes on the error if the report has failed
+    finally:
+        clock.stop()
+        stream.stop()
     return report.read_reports(spark, root)
 
 
@@ -108,7 +115,7 @@ def apply_command_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = read_table(spark, tables_dir, "applications")
     requests = read_table_stream(spark, table_glob(tables_dir, "record_commands"), "record_commands")
     RS.start_command_stream(requests, base, f"{root}/records", trigger=ONCE).awaitTermination()
-    return RS.latest_table(spark, f"{root}/records", base)
+    return RS.latest_table(spark, f"{root}/records")
 
 
 def records_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,9 +132,8 @@ def audit_inbound_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inbound frames appended to the audit table as text; returns the table."""
     root = new_run_dir(spark, "audit_inbound_messages")
     messages = read_table_stream(spark, table_glob(tables_dir, "socket_messages"), "socket_messages")
-    query, path = feeds.start_message_audit(messages, root, trigger=ONCE)
-    query.awaitTermination()
-    return spark.read.schema("session_id string, received_at timestamp, text string").parquet(path)
+    feeds.start_message_audit(messages, root, trigger=ONCE).awaitTermination()
+    return feeds.read_audit(spark, root)
 
 
 def session_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

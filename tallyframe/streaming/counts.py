@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from tallyframe import TRACKED_PRODUCT_IDS
 from tallyframe.functions.encoding import encode_count_key, encode_count_value
@@ -237,21 +236,18 @@ def compact_changelog(changelog: DataFrame) -> DataFrame:
 
 
 def read_current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Current totals from the count state of a (possibly running) stream: id, count.
+    """Totals in the count state of a stream, running or stopped, after its last committed micro-batch: id, count.
 
-    Reads the aggregation's state store as of the last committed micro-batch.
-    Before the first commit there is nothing to read, so the result is
-    empty and every looked-up id reports a null count.
+    The micro-batch is fixed when this is called, so the result stays the same
+    while the stream goes on. Before the first commit it is empty, and every
+    looked-up id has a null count. A path that is no checkpoint is an error.
     """
-    try:
-        meta = (spark.read.format("state-metadata").load(checkpoint)
-                .where(F.col("operatorName") == "stateStoreSave").select("operatorId").first())
-    except AnalysisException:
-        meta = None
-    if meta is None:
-        return spark.createDataFrame([], PRODUCT_COUNT)
-    try:
-        state = spark.read.format("statestore").option("operatorId", meta.operatorId).load(checkpoint)
-        return state.select(F.col("key.id").alias("id"), F.col("value.count").cast("long").alias("count"))
-    except AnalysisException:
+    if not versioned.path_exists(spark, f"{checkpoint}/metadata"):
+        raise FileNotFoundError(f"no checkpoint of a stream at {checkpoint}")
+    batch = versioned.last_numbered_file(spark, f"{checkpoint}/commits")
+    if batch is None:
         return spark.createDataFrame([], PRODUCT_COUNT)
+    operator = (spark.read.format("state-metadata").load(checkpoint)
+                .where(F.col("operatorName") == "stateStoreSave").select("operatorId").first().operatorId)
+    state = spark.read.format("statestore").options(operatorId=operator, batchId=batch).load(checkpoint)
+    return state.select(F.col("key.id").alias("id"), F.col("value.count").cast("long").alias("count"))

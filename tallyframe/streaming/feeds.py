@@ -4,7 +4,7 @@
   default Spark's ``rate`` source, one row per second) and publish each JSON
   event as one line of a checkpointed text sink.
 * ``start_message_audit``: append every inbound frame, decoded as text and
-  unparsed, to an audit table, with per-batch row counts from ``observe``.
+  unparsed, to an audit table, and each micro-batch's row counts to another.
 * ``start_snapshot_export``: deliver one pinned table version piece by piece
   (files per trigger), resumable from its checkpoint, ending after the last.
 """
@@ -58,17 +58,36 @@ def read_events(spark: SparkSession, root: str) -> DataFrame:
         spark, f"{root}/events", "session_id string, tick bigint, event_id string, event_dt string, message string")
 
 
-def start_message_audit(messages: DataFrame, root: str, trigger: dict | None = None
-                        ) -> tuple[StreamingQuery, str]:
-    """Append inbound frames as text to ``root/audit``; per-batch counts go to the query progress."""
-    audited = S.audit_text(messages).observe(
-        "audit_rows", F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("text").contains("\ufffd"), F.lit(1))).alias("replaced"))
-    query = (audited.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{root}/audit")
-             .option("checkpointLocation", f"{root}/_checkpoints/audit")
-             .trigger(**(trigger or {"processingTime": "1 second"})).start())
-    return query, f"{root}/audit"
+AUDIT = "session_id string, received_at timestamp, text string"
+AUDIT_COUNTS = "batch_id bigint, rows bigint, replaced bigint"
+
+
+def start_message_audit(messages: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append inbound frames as text to ``root/audit``, and one row for each micro-batch to ``root/audit_counts``.
+
+    Both are written once for each micro-batch, also across restarts and replays.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        name = versioned.batch_name(batch_id)
+        versioned.write_once(batch, f"{root}/audit", name)
+        landed = batch.sparkSession.read.schema(AUDIT).parquet(
+            versioned.committed_attempt(batch.sparkSession, f"{root}/audit", name))
+        versioned.write_once(landed.agg(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.count("*").alias("rows"),
+            F.count_if(F.col("text").contains("\ufffd")).alias("replaced")), f"{root}/audit_counts", name)
+
+    return (S.audit_text(messages).writeStream.foreachBatch(append)
+            .option("checkpointLocation", f"{root}/_checkpoints/audit")
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
+def read_audit(spark: SparkSession, root: str) -> DataFrame:
+    return versioned.read_committed(spark, f"{root}/audit", AUDIT)
+
+
+def read_audit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """For each micro-batch its rows, and how many of them had ill-formed text replaced."""
+    return versioned.read_committed(spark, f"{root}/audit_counts", AUDIT_COUNTS)
 
 
 def start_snapshot_export(spark: SparkSession, version_path: str, root: str,

@@ -35,9 +35,9 @@ def _apply(root: str, buckets: int | None):
         if versioned.is_committed(spark, totals_root, version):
             batch.write.format("noop").mode("overwrite").save()
             return
-        earlier = [v for v in versioned.committed_versions(spark, totals_root) if v < version]
-        prior = (versioned.read_version(spark, totals_root, earlier[-1], PRODUCT_COUNT) if earlier
-                 else spark.createDataFrame([], PRODUCT_COUNT))
+        earlier = versioned.version_before(spark, totals_root, version)
+        prior = (spark.createDataFrame([], PRODUCT_COUNT) if earlier is None
+                 else versioned.read_version(spark, totals_root, earlier, PRODUCT_COUNT))
         rows = batch.persist()
         try:
             before = prior.select("id", F.col("count").alias("_before"))

@@ -70,7 +70,7 @@ def test_count_stream_example(spark):
     run()  # restarted from the checkpoint
     changelog = {(r.batch_id, r.id): r["count"] for r in C.read_changelog(spark, root).collect()}
     assert changelog == {(0, "123"): 2, (0, "124"): 1, (2, "123"): 3}
-    records = spark.read.parquet(os.path.join(root, "product-counts", "batch-000000002-*"))
+    records = spark.read.parquet(os.path.join(root, "product-counts", "batch-000000002/*"))
     assert [(bytes(r.key).hex(), bytes(r.value).hex()) for r in records.collect()] == [
         ("313233", "0000000000000003")]
     report = tracked_report(C.read_current_counts(spark, os.path.join(root, "_checkpoints", "counts")))

@@ -53,7 +53,7 @@ def test_feed_over_restarts_and_replays(spark, odd_dir):
     assert as_multiset(run("part-*").collect()) == want
     _drop_last_commit(f"{work}/out/_checkpoints/feed")
     assert as_multiset(run("part-*").collect()) == want
-    lines = spark.read.text(f"{work}/out/feed/*/*.txt")
+    lines = spark.read.text(f"{work}/out/feed/*/*/*.txt")
     assert lines.count() == sum(want.values()) and lines.distinct().count() == lines.count()
 
 

@@ -7,6 +7,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import products as P
@@ -77,7 +78,7 @@ def test_count_stream_restarts_and_replays(spark, odd_dir):
     assert all(a < b for counts in by_id.values() for a, b in zip(counts, counts[1:]))
     assert set(by_id) == set(want)
     # The published records decode to the same totals.
-    records = spark.read.parquet(os.path.join(root, "product-counts", "batch-*")) \
+    records = spark.read.parquet(os.path.join(root, "product-counts", "batch-*", "*")) \
         .withColumn("source", F.input_file_name())
     latest = {}
     for r in sorted(records.collect(), key=lambda r: r.source.split("/batch-")[1][:9]):
@@ -87,14 +88,51 @@ def test_count_stream_restarts_and_replays(spark, odd_dir):
     assert sorted(rejects.distinct().collect()) == sorted(P.rejected_messages(topic).collect())
 
 
-def test_counts_before_first_commit_are_null(spark):
-    empty = tempfile.mkdtemp(prefix="tallyframe-no-commit-")
-    assert C.read_current_counts(spark, os.path.join(empty, "missing")).count() == 0
-    root = tempfile.mkdtemp(prefix="tallyframe-report-")
-    report.start_report_stream(spark, os.path.join(empty, "missing"), root, "2026-03-01 00:00:05",
-                               trigger=ONCE).awaitTermination()
-    lines = {r.id: r.line for r in report.read_reports(spark, root).collect()}
-    assert lines == {i: f"Product ID: {i} Count: null" for i in ("123", "124", "125")}
+def test_counts_are_read_beside_the_running_stream(spark, sf_small):
+    """Null before the first commit, then the totals so far; a wrong path is an error."""
+    work = tempfile.mkdtemp(prefix="tallyframe-live-counts-")
+    topic = read_table(spark, sf_small, "product_messages")
+    topic.limit(0).write.parquet(f"{work}/topic")
+    messages = read_table_stream(spark, f"{work}/topic", "product_messages")
+    stream = C.start_count_stream(messages, f"{work}/out", trigger={"processingTime": "200 milliseconds"}, with_rejects=False)
+    try:
+        assert C.read_current_counts(spark, stream.checkpoint).count() == 0
+        for half in (topic.where("partition < 6"), topic.where("partition >= 6")):
+            before = C.read_current_counts(spark, stream.checkpoint)
+            seen = _totals(before)
+            half.write.mode("append").parquet(f"{work}/topic")
+            stream.counts.processAllAvailable()
+            now = _totals(C.read_current_counts(spark, stream.checkpoint))
+            assert stream.counts.isActive and now == _totals(P.tracked_counts(spark.read.parquet(f"{work}/topic")))
+            assert _totals(before) == seen != now  # an earlier read stays as it was
+    finally:
+        stream.stop()
+    with pytest.raises(FileNotFoundError):
+        C.read_current_counts(spark, f"{work}/elsewhere")
+
+
+def test_reports_come_on_time_from_an_idle_topic(spark, sf_small):
+    """First after 2 seconds, then every 3; a restarted report keeps to these times."""
+    work = tempfile.mkdtemp(prefix="tallyframe-report-")
+    read_table(spark, sf_small, "product_messages").limit(0).write.parquet(f"{work}/topic")
+    messages = read_table_stream(spark, f"{work}/topic", "product_messages")
+    stream = C.start_count_stream(messages, f"{work}/counts", with_rejects=False)
+    started = time.time()
+
+    def run(reports):
+        query = report.start_report_stream(spark, stream.checkpoint, work, first_delay=2, period=3)
+        while report.read_reports(spark, work).count() < 3 * reports and time.time() < started + 60:
+            query.awaitTermination(1)
+        query.stop()
+        return report.read_reports(spark, work).collect()
+
+    run(2)
+    rows = run(3)
+    stream.stop()
+    assert {r.line for r in rows} == {f"Product ID: {i} Count: null" for i in ("123", "124", "125")}
+    times = sorted({r.report_at.timestamp() for r in rows})
+    assert len(rows) == 3 * len(times) and times[0] >= started + 2
+    assert all((t - times[0]) % 3 == 0 for t in times)
 
 
 def test_command_stream_equals_batch_replay(spark, sf_small):
@@ -113,13 +151,13 @@ def test_command_stream_equals_batch_replay(spark, sf_small):
     run()
     _, want = R.apply_commands(base, R.parse_requests(log))
     want_rows = sorted(want.collect())
-    assert sorted(RS.latest_table(spark, root, base).collect()) == want_rows
+    assert sorted(RS.latest_table(spark, root).collect()) == want_rows
     versions = versioned.committed_versions(spark, root)
-    assert len(versions) == 5
+    assert versions == list(range(6))
     _drop_last_commit(os.path.join(root, "_checkpoints", "commands"))
     run()
     assert versioned.committed_versions(spark, root) == versions
-    assert sorted(RS.latest_table(spark, root, base).collect()) == want_rows
+    assert sorted(RS.latest_table(spark, root).collect()) == want_rows
     outcomes = RS.read_outcomes(spark, root)
     assert outcomes.count() == log.select("seq").distinct().count()
 
@@ -148,8 +186,8 @@ def test_event_feed_round_trip(spark, sf_small):
     ticks = spark.readStream.schema("session_id string, tick bigint, tick_at timestamp") \
         .parquet(os.path.join(work, "ticks"))
     feeds.start_event_feed(ticks, work, key_cols=["session_id", "tick"], trigger=ONCE).awaitTermination()
-    lines = [r.value for r in spark.read.text(os.path.join(work, "feed", "batch-*")).collect()]
-    events = spark.read.parquet(os.path.join(work, "events", "batch-*")).collect()
+    lines = [r.value for r in spark.read.text(os.path.join(work, "feed", "batch-*", "*")).collect()]
+    events = spark.read.parquet(os.path.join(work, "events", "batch-*", "*")).collect()
     assert sorted(lines) == sorted(e.message for e in events)
     assert len({e.event_id for e in events}) == len(events)
     expected = 0
@@ -159,16 +197,41 @@ def test_event_feed_round_trip(spark, sf_small):
     assert len(events) == expected
 
 
+def test_record_stream_writes_only_touched_buckets(spark):
+    """Requests for one record rewrite its bucket; the last record of a bucket can be deleted."""
+    work = tempfile.mkdtemp(prefix="tallyframe-buckets-")
+    base = spark.range(500).select(F.concat(F.lit("r"), "id").alias("id"), F.lit("old").alias("name"))
+    requests = [(1, "PUT", "/applications/r7", '{"name":"new"}'), (2, "DELETE", "/applications/application/r8", None)]
+    for seq, method, path, body in requests:
+        spark.createDataFrame([(seq, None, method, path, body)], "seq long, received_at timestamp, method string, "
+                              "path string, body string").coalesce(1).write.parquet(f"{work}/log/part-{seq}")
+        log = read_table_stream(spark, f"{work}/log/part-*", "record_commands")
+        RS.start_command_stream(log, base, f"{work}/records", buckets=200, trigger=ONCE).awaitTermination()
+    files = {v: glob.glob(f"{work}/records/_buckets/version-00000000{v}/*/*/*.parquet") for v in (0, 1, 2)}
+    assert len(files[0]) > 150 and len(files[1]) == 1 and len(files[2]) <= 1
+    got = {r.id: r.name for r in RS.latest_table(spark, f"{work}/records").collect()}
+    assert got == {f"r{i}": "new" if i == 7 else "old" for i in range(500) if i != 8}
+
+
 def test_message_audit_counts_rows(spark, sf_small):
     work = tempfile.mkdtemp(prefix="tallyframe-audit-")
-    messages = read_table_stream(spark, os.path.join(sf_small, "socket_messages.parque[t]"), "socket_messages")
-    query, path = feeds.start_message_audit(messages, work, trigger=ONCE)
-    query.awaitTermination()
-    total = read_table(spark, sf_small, "socket_messages").count()
-    assert spark.read.parquet(path).count() == total
-    observed = [p["observedMetrics"]["audit_rows"]["rows"] for p in query.recentProgress
-                if "audit_rows" in p.get("observedMetrics", {})]
-    assert sum(observed) == total
+    broken = spark.range(1).select(F.lit("s"), F.timestamp_seconds(F.lit(1_772_366_400)), F.lit(b"a\xff"))  # made up
+    table = read_table(spark, sf_small, "socket_messages").union(broken)
+    _split(table.withColumn("day", F.dayofmonth("received_at")), os.path.join(work, "in"), "day", 3)
+
+    def run(paths):
+        messages = read_table_stream(spark, os.path.join(work, "in", paths), "socket_messages", max_files_per_trigger=1)
+        feeds.start_message_audit(messages, work, trigger=ONCE).awaitTermination()
+
+    run("part-00[01]")
+    run("part-*")
+    _drop_last_commit(os.path.join(work, "_checkpoints", "audit"))
+    run("part-*")
+    audit = feeds.read_audit(spark, work)
+    counts = feeds.read_audit_counts(spark, work).collect()
+    assert sorted(c.batch_id for c in counts) == [0, 1, 2]
+    assert sum(c.rows for c in counts) == audit.count() == table.count()
+    assert sum(c.replaced for c in counts) == audit.where(F.col("text").contains("\ufffd")).count() > 0
 
 
 def test_running_count_stream_over_batches(spark, sf_small):

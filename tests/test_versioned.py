@@ -25,7 +25,7 @@ def test_versions_commit_once_and_replays_change_nothing(spark):
 def test_uncommitted_leftover_is_skipped_and_kept(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="tallyframe-versions-"), "records")
     # A folder without the commit marker, as a failed attempt would leave it.
-    leftover = os.path.join(root, versioned.version_name(1) + "-failedattempt", "_temporary")
+    leftover = os.path.join(root, versioned.version_name(1), "failedattempt", "_temporary")
     os.makedirs(leftover)
     assert versioned.committed_versions(spark, root) == []
     rows = spark.createDataFrame([("x", "y")], "id string, name string")
