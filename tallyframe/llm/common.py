@@ -74,10 +74,12 @@ def map_texts(docs: DataFrame, score: Callable[[list[str]], list], added: str,
     ``score`` gets a list of whole texts ('' for null) and returns one list per
     column named in ``added``, a schema such as ``"score double"``. Arrow
     batches are cut into pieces of about ``piece_bytes`` of text, so memory
-    follows the longest text and not the batch.
+    follows the longest text and not the batch. A column of ``docs`` that has the
+    name of an added one is replaced.
     """
     new = StructType.fromDDL(added)
-    rest = [c for c in docs.columns if c != "text"]
+    taken = {"text", *(name.lower() for name in new.names)}
+    rest = [c for c in docs.columns if c.lower() not in taken]
     schema = StructType([docs.schema[c] for c in rest] + list(new))
     names, kinds = schema.names, [to_arrow_type(field.dataType) for field in new]
 
@@ -95,9 +97,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, max_chars: in
     """``docs`` joined with at most ``rows`` rows of ``labels`` (doc_id, label), picked by hash of the id.
 
     Only models are fitted on it. The picked ids are few enough to broadcast.
-    Texts over ``max_chars`` are left out, which bounds what a model is given.
+    Of a text over ``max_chars`` it has a stretch of that length from a place
+    chosen by hash, which bounds what a model is given.
     """
     picked = (labels.where("doc_id is not null and label is not null")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
-    return (docs.where(F.length("text").between(1, max_chars))
-            .join(F.broadcast(picked), "doc_id").select("doc_id", "text", "label"))
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - max_chars, F.lit(0)) + 1).cast("int") + 1
+    return (docs.where(F.length("text") > 0).join(F.broadcast(picked), "doc_id")
+            .select("doc_id", F.substring("text", start, F.lit(max_chars)).alias("text"), "label"))

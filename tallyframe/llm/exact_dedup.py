@@ -60,14 +60,13 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
+    """``docs`` with one row of each group of equal texts, all columns unchanged, whatever their names."""
     text = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE + "+", " ")
-    kept = exact_groups(docs).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha"))
-    found = docs.withColumn("_sha", F.sha2(text.cast("binary"), 256)).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha")),
-        "left_semi")
-    return found.dropDuplicates(["doc_id", "_sha"]).select(*docs.columns)
+    kept = exact_groups(docs).where("kept").select("doc_id", "text_sha256")
+    packed = docs.select(F.struct("*").alias("doc"), F.sha2(text.cast("binary"), 256).alias("sha"))
+    found = packed.join(kept, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256")),
+                        "left_semi").withColumn("id", F.col("doc.doc_id"))
+    return found.dropDuplicates(["id", "sha"]).select("doc.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +13,6 @@ WINDOW = 256  # bytes
 FIT_ROWS, FIT_CHARS = 4000, 20_000  # bound of the labelled sample that the network is fitted on
 WIDTHS, FILTERS, DIM, STEPS = (2, 3, 4), 8, 8, 700
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def byte_ids(text: str) -> np.ndarray:
@@ -46,7 +43,7 @@ def language_scorer(net: ConvNet, names: list[str]):
     """
     def score(texts: list[str]) -> list[list]:
         odds = net.predict([byte_ids(t) for t in texts]).astype(float)
-        known = np.array([LETTER.search(t) is not None for t in texts])
+        known = np.array([any(map(str.isalpha, t)) for t in texts])
         return [[names[k] if ok else UNKNOWN for k, ok in zip(odds.argmax(axis=1), known)],
                 np.where(known, odds.max(axis=1), 0.0).tolist()]
 
@@ -56,8 +53,8 @@ def language_scorer(net: ConvNet, names: list[str]):
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add lang_pred and score to the columns of ``docs``, without its text.
 
-    ``labelled`` has doc_id and label; at most FIT_ROWS of them, with texts of
-    at most FIT_CHARS, fit the network. Texts without a letter, null and empty
+    ``labelled`` has doc_id and label; at most FIT_ROWS of them, with at
+    most FIT_CHARS of each text, fit the network. Texts without a letter, null and empty
     ones included, are ``und`` with score 0. So are all texts if nothing is
     labelled. Every window of a text counts, however long the text.
     """

@@ -12,8 +12,9 @@ from tallyframe.llm.common import WORD, read_corpus, written
 WEIGHTS = (5, 2, 1)  # of the sources in order, repeating
 SHARE = 1.5  # words to take, as a share of all words
 MAX_COPIES = 2  # times that a document may be taken
-STEPS = 40  # Newton steps; far more than any rate needs
-SWAPS = 50  # at most, to bring a source closer to its target
+STEPS = 30  # Newton steps at most
+CLOSE = 0.002  # distance from the target at which they end; rounding does the rest
+FREE = 16  # bins whose every choice is tried
 BINS = 1024  # hash bins per source and size class that are taken or left whole
 
 
@@ -43,52 +44,70 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
             .select("source", "source_size", "target"))
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """exp(tilt) at the minimum of the convex dual ``size * exp(tilt) - target * tilt``.
+def document_rate(size: Column, tilt: Column, max_copies: int) -> Column:
+    """How often a document of ``size`` words is taken, before rounding; an infinite tilt means as often as allowed."""
+    return F.when(size > 0, F.least(F.exp(F.least(tilt * size, F.lit(50.0))), F.lit(float(max_copies)))).otherwise(0.0)
 
-    Of all rates that bring the source's words to its target, these are the
-    closest to taking each document once, in relative entropy. The Newton steps
-    run beside the source's totals on the executors, all sources at once.
-    """
-    def newton(tilt: Column, _: Column) -> Column:
-        return tilt + F.least(target / (size * F.exp(tilt)) - 1, F.lit(1.0))
 
-    tilt = F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), F.lit(0.0), newton)
-    return F.when((size > 0) & (target > 0), F.exp(tilt)).otherwise(0.0)
+def balanced_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """Add each source's ``tilt`` to its target: the solution of the convex dual of entropy balancing.
+
+    Of all rates that bring a source's words to its target, exp(tilt * size) stays
+    closest to taking each document once, in relative entropy. Each Newton
+    step sums the words and their slope over the whole ``histogram`` (source,
+    size, docs). A step that would leave the bounds known so far halves them.
+    """
+    size, tilt = F.col("size"), F.col("tilt")
+    same_source = F.col("source").eqNullSafe(F.col("of"))
+    full = F.col("target") >= F.col("source_size") * max_copies
+    tilts = targets.withColumns({
+        "low": F.lit(-50.0), "high": F.lit(50.0), "miss": F.lit(1.0),
+        "tilt": F.when(full, F.lit(float("inf"))).when(F.col("target") <= 0, F.lit(float("-inf"))).otherwise(0.0)})
+    rate = document_rate(size, tilt, max_copies)
+    for _ in range(STEPS):
+        sums = (histogram.join(tilts.select(F.col("source").alias("of"), "tilt"), same_source).groupBy("source")
+                .agg(F.sum(F.col("docs") * size * rate).alias("words"),
+                     F.sum(F.when(rate < max_copies, F.col("docs") * size * size * rate)).alias("slope"))
+                .withColumnRenamed("source", "of"))
+        over = F.col("words") > F.col("target")
+        bounds = tilts.join(sums, same_source).withColumns({
+            "low": F.when(over, F.col("low")).otherwise(tilt), "high": F.when(over, tilt).otherwise(F.col("high")),
+            "newton": tilt + F.try_divide(F.col("target") - F.col("words"), "slope"),
+            "miss": F.abs(F.try_divide("words", "target") - 1)})
+        inside = (F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high"))
+        moved = F.when(inside, F.col("newton")).otherwise((F.col("low") + F.col("high")) / 2)
+        settled = F.abs(tilt).isin(float("inf")) | (F.col("miss") <= CLOSE)
+        tilts = written(bounds.select("source", "source_size", "target", "low", "high", F.when(settled, 0.0).otherwise(
+            F.col("miss")).alias("miss"), F.when(settled, tilt).otherwise(moved).alias("tilt")), "mix-tilts")
+        if tilts.where("miss > 0").isEmpty():
+            break
+    return tilts.select("source", "source_size", "target", "tilt")
 
 
 def _choose_bins(bins: pd.DataFrame) -> pd.DataFrame:
     """The bins of one source that get one more copy, so that its words meet the target.
 
-    Size classes come from large to small. Each takes its share of whole bins
-    as far as they fit and passes the rest on, so small documents make up what
-    large ones miss; a few swaps then close most of the gap. A source has at most BINS bins for each power of two.
+    Size classes come from large to small. Each takes the words that its rates
+    ask for in whole bins, as far as they fit, and passes the rest on. At last
+    the best of all choices among FREE bins of different sizes closes the gap.
+    A source has at most BINS bins for each power of two.
     """
-    wanted = bins["extra"].iloc[0]
-    fraction = wanted / max(bins["tokens"].sum(), 1)
     bins = bins.sort_values(["size_class", "bin"], ascending=[False, True], ignore_index=True)
-    tokens = bins["tokens"].to_numpy()
+    tokens, asked = bins["tokens"].to_numpy(), bins["asked"].to_numpy()
     chosen, left = np.zeros(len(bins), bool), 0.0
     for rows in bins.groupby("size_class", sort=False).indices.values():
-        left += fraction * tokens[rows].sum()
+        left += asked[rows].sum()
         for row in rows:
             if tokens[row] <= left:
                 chosen[row] = True
                 left -= tokens[row]
-    for _ in range(SWAPS):  # an unchosen bin for a chosen one, or for none
-        inside = np.append(np.flatnonzero(chosen), -1)
-        given = np.append(tokens, 0)[inside]
-        inside, given = inside[order := np.argsort(given, kind="stable")], given[order]
-        outside = np.flatnonzero(~chosen)
-        at = np.searchsorted(given, tokens[outside] - left).clip(0, len(given) - 1)
-        miss = np.abs(left - tokens[outside] + given[at])
-        if not len(outside) or miss.min() >= abs(left):
-            break
-        best = miss.argmin()
-        left += given[at[best]] - tokens[outside[best]]
-        chosen[outside[best]] = True
-        if inside[at[best]] >= 0:
-            chosen[inside[at[best]]] = False
+    order = np.argsort(tokens, kind="stable")
+    free = np.unique(order[np.linspace(0, len(order) - 1, FREE).astype(int)])
+    wanted = bins["extra"].iloc[0] - tokens[np.setdiff1d(np.flatnonzero(chosen), free)].sum()
+    sums = np.zeros(1)
+    for row in free:
+        sums = np.concatenate([sums, sums + tokens[row]])
+    chosen[free] = np.abs(sums - wanted).argmin() >> np.arange(len(free)) & 1
     return bins.loc[chosen, ["source", "size_class", "bin"]]
 
 
@@ -97,47 +116,46 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     """How often the mix takes each document.
 
     Returns doc_id, source, size (words), source_size, target, rate and copies,
-    one row per input row. Every document gets the whole part of its source's
-    rate; documents in chosen hash bins get one copy more. The choice depends
+    one row per input row. Every document gets the whole part of its rate;
+    documents in chosen hash bins get one copy more. The choice depends
     only on the ids and sizes, so reruns agree. Null texts have size 0 and a
     null source is a source of its own. An empty table gives no rows.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     sizes = written(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rates = written(
-        source_targets(totals, weights, share, max_copies)
-        .withColumn("rate", balanced_rate(F.col("source_size"), F.col("target")))
-        .withColumn("base", F.floor(F.col("rate") + 1e-9))
-        .withColumn("extra", F.col("target") - F.col("base") * F.col("source_size")), "mix-rates")
-    same_source = F.col("source").eqNullSafe(F.col("of"))
-    binned = (sizes.withColumn("size_class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
-              .withColumn("bin", F.pmod(F.xxhash64("doc_id"), F.lit(BINS)).cast("int")))
-    histogram = binned.where("size > 0").groupBy("source", "size_class", "bin").agg(F.sum("size").alias("tokens"))
-    chosen = (histogram.join(rates.select(F.col("source").alias("of"), "extra"), same_source)
-              .where("extra >= 1").select("source", "size_class", "bin", "tokens", "extra")
+    histogram = written(sizes.groupBy("source", "size").agg(F.count("*").alias("docs")), "mix-histogram")
+    totals = histogram.groupBy("source").agg(F.sum(F.col("docs") * F.col("size")).alias("source_size"))
+    tilts = balanced_tilts(histogram, source_targets(totals, weights, share, max_copies), max_copies)
+    of_source = tilts.withColumnRenamed("source", "of")
+    rated = (sizes.join(of_source, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+             .withColumn("rate", document_rate(F.col("size"), F.col("tilt"), max_copies))
+             .withColumn("base", F.floor("rate"))
+             .withColumn("size_class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
+             .withColumn("bin", F.pmod(F.xxhash64("doc_id"), F.lit(BINS)).cast("int")))
+    base_words = rated.groupBy("source").agg(
+        F.first("target").alias("target"), F.sum(F.col("base") * F.col("size")).alias("base_words"))
+    open_bins = rated.where((F.col("size") > 0) & (F.col("base") < max_copies)).groupBy("source", "size_class", "bin").agg(
+        F.sum("size").alias("tokens"), F.sum((F.col("rate") - F.col("base")) * F.col("size")).alias("asked"))
+    extra = base_words.select(F.col("source").alias("of"), (F.col("target") - F.col("base_words")).alias("extra"))
+    chosen = (open_bins.join(extra, F.col("source").eqNullSafe(F.col("of"))).where("extra >= 1")
+              .select("source", "size_class", "bin", "tokens", "asked", "extra")
               .groupBy("source").applyInPandas(_choose_bins, "source string, size_class int, bin int")
               .select(F.col("source").alias("in_source"), F.col("size_class").alias("in_class"),
                       F.col("bin").alias("in_bin")))
-    picked = binned.join(chosen, F.col("source").eqNullSafe(F.col("in_source"))
-                         & (F.col("size_class") == F.col("in_class")) & (F.col("bin") == F.col("in_bin")), "left")
-    per_source = rates.select(F.col("source").alias("of"), "source_size", "target", "rate", "base")
-    return picked.join(per_source, same_source).select(
-        "doc_id", "source", "size", "source_size", "target", "rate",
-        (F.col("base") + F.col("in_bin").isNotNull().cast("long")).alias("copies"))
+    picked = rated.join(chosen, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("size_class") == F.col("in_class"))
+                        & (F.col("bin") == F.col("in_bin")) & (F.col("base") < max_copies), "left")
+    return picked.select("doc_id", "source", "size", "source_size", "target", "rate",
+                         (F.col("base") + F.col("in_bin").isNotNull().cast("long")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it, all columns unchanged."""
+    """``docs`` with each row repeated as often as the mix takes it, all columns unchanged, whatever their names."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
-                                        F.col("size").alias("_of_size"))
-              .agg(F.max("copies").cast("int").alias("_copies")))
-    joined = docs.withColumn("_size", size).join(
-        copies, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-        & (F.col("_size") == F.col("_of_size")))
-    return (joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    copies = mix_sources(docs).groupBy("doc_id", "source", "size").agg(F.max("copies").cast("int").alias("copies"))
+    packed = docs.select(F.struct("*").alias("doc"), size.alias("doc_size"))
+    joined = packed.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
+                         & F.col("doc.source").eqNullSafe(F.col("source")) & (F.col("doc_size") == F.col("size")))
+    return joined.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

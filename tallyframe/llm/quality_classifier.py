@@ -66,7 +66,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1, good from CUT) to the columns of ``docs``, without its text.
 
     ``labelled`` has doc_id and label (0 or 1); at most FIT_ROWS of them, with
-    texts of at most FIT_CHARS, fit the densities. Their statistics are taken on
+    at most FIT_CHARS of each text, fit the densities. Their statistics are taken on
     the executors. Null and empty texts score as a text without words. Without
     two labels of each kind all scores are 1, so nothing is rejected.
     """

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyframe.llm import language_id, mixing, quality_classifier, quality_rules, sentence_pieces, toxicity, url_filter
+from tallyframe.llm.common import labelled_sample
+from tallyframe.llm import exact_dedup, language_id, mixing, quality_classifier, quality_rules, sentence_pieces, toxicity, url_filter
 
 
 def test_text_statistics(spark, odd_docs, sf_mid):
@@ -30,6 +32,79 @@ def test_text_statistics(spark, odd_docs, sf_mid):
         assert Counter(map(tuple, got)) == want
 
 
+def expected_targets(sizes: dict) -> dict:
+    """The targets by repeated sharing: what a full source can't take goes to the others."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    left, open_sources, target = 1.5 * sum(sizes.values()), set(order), {}
+    while open_sources:
+        level = left / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if weight[s] * level > 2 * sizes[s]}
+        if not full:
+            return target | {s: weight[s] * level for s in open_sources}
+        target |= {s: 2 * sizes[s] for s in full}
+        left -= sum(2 * sizes[s] for s in full)
+        open_sources -= full
+    return target
+
+
+def test_mix_of_small_sources(spark, sf_small):
+    """Sources of ten documents meet their targets, too; rates follow a document's size."""
+    rows = mixing.mix_sources(spark.read.parquet(f"{sf_small}/documents.parquet")).collect()
+    sizes, taken = {}, {}
+    for r in rows:
+        sizes[r.source] = sizes.get(r.source, 0) + r["size"]
+        taken[r.source] = taken.get(r.source, 0) + r.copies * r["size"]
+        assert 0 <= r.copies <= 2
+    want = expected_targets(sizes)
+    assert {r.source: round(r.target, 3) for r in rows} == {s: round(t, 3) for s, t in want.items()}
+    for source in sizes:
+        own = {(r["size"], r.rate) for r in rows if r.source == source and r["size"]}
+        partial = 0 < want[source] < 2 * sizes[source]
+        assert abs(taken[source] - want[source]) <= 0.02 * want[source]
+        assert len({rate for _, rate in own}) > 1 or not partial
+
+
+def test_columns_of_any_name_stay(spark, odd_docs):
+    names = ["_size", "_sha", "size", "sha", "copies", "doc", "doc_size", "id", "score", "_id"]
+    docs = odd_docs.withColumns({name: F.lit(i) for i, name in enumerate(names)})
+    for stage in (mixing.mixed_documents, exact_dedup.drop_exact_copies):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        assert {tuple(r[n] for n in names) for r in found.collect()} == {tuple(range(len(names)))}
+    scored = toxicity.map_texts(docs, lambda texts: [[0.5] * len(texts)], "Score double")
+    assert {r.Score for r in scored.collect()} == {0.5}
+
+
+def test_texts_without_letters_have_no_language():
+    scorer = language_id.language_scorer(*language_id.fit_languages(["the cat", "die katze"] * 4, ["en", "de"] * 4))
+    assert [lang == "und" for lang in scorer(["", "12 ²½①", "_-_", "a1", "ß"])[0]] == [True, True, True, False, False]
+
+
+def test_toxic_passages_in_long_texts(spark):
+    """A toxic passage among clean ones is found, however long the whole. All words are made up."""
+    words = [f"word{i}" for i in range(400)]
+    rng = np.random.default_rng(0)
+    clean = lambda n: " ".join(rng.choice(words, n))
+    toxic = lambda n: " ".join(rng.choice([*words, *["badword", "worseword"] * 30], n))
+    docs = [(i, toxic(200) if i % 5 == 0 else clean(200), int(i % 5 == 0)) for i in range(200)]
+    labelled = spark.createDataFrame(docs, "doc_id long, text string, label int")
+    asked = [(1000 + n, " ".join([clean(60 * n), toxic(130), clean(60 * n)])) for n in (2, 10, 40)]
+    asked += [(2000 + n, clean(120 * n)) for n in (1, 10, 40)]
+    table = labelled.select("doc_id", "text").union(spark.createDataFrame(asked, "doc_id long, text string"))
+    scored = toxicity.score_toxicity(table, labelled.select("doc_id", "label")).where("doc_id >= 1000").collect()
+    assert {r.doc_id: r.score >= toxicity.CUT for r in scored} == {i: i < 2000 for i, _ in asked}
+
+
+def test_samples_hold_stretches_of_long_texts(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.array_join(F.transform(
+        F.sequence(F.lit(100), F.lit(999)), lambda n: n.cast("string")), " ").alias("text"))
+    whole = docs.first().text
+    sample = labelled_sample(docs, docs.select("doc_id", F.lit(1).alias("label")), rows=40, max_chars=60).collect()
+    assert len(sample) == 40 and all(len(r.text) == 60 and r.text in whole for r in sample)
+    assert len({r.text for r in sample}) > 30
+
+
 def test_mix_meets_its_targets(spark, odd_docs, no_docs, sf_mid):
     mixed = mixing.mix_sources(spark.read.parquet(f"{sf_mid}/documents.parquet")).groupBy("source").agg(
         F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken"),
