@@ -12,8 +12,9 @@ from tallyframe.llm.common import WORD, read_corpus, written
 WEIGHTS = (5, 2, 1)  # of the sources in order, repeating
 SHARE = 1.5  # words to take, as a share of all words
 MAX_COPIES = 2  # times that a document may be taken
-STEPS = 30  # Newton steps at most
-CLOSE = 0.002  # distance from the target at which they end; rounding does the rest
+STEPS = 100  # Newton steps at most; some ten are usual
+STEPS_PER_OCTAVE = 16  # sizes that are summed together lie in one of so many steps between powers of two
+CLOSE = 0.001  # distance from the target at which the Newton steps end; rounding does the rest
 FREE = 16  # bins whose every choice is tried
 BINS = 1024  # hash bins per source and size class that are taken or left whole
 
@@ -49,39 +50,40 @@ def document_rate(size: Column, tilt: Column, max_copies: int) -> Column:
     return F.when(size > 0, F.least(F.exp(F.least(tilt * size, F.lit(50.0))), F.lit(float(max_copies)))).otherwise(0.0)
 
 
-def balanced_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+def balanced_tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
     """Add each source's ``tilt`` to its target: the solution of the convex dual of entropy balancing.
 
     Of all rates that bring a source's words to its target, exp(tilt * size) stays
-    closest to taking each document once, in relative entropy. Each Newton
-    step sums the words and their slope over the whole ``histogram`` (source,
-    size, docs). A step that would leave the bounds known so far halves them.
+    closest to taking each document once, in relative entropy. Words are first
+    summed over the cluster by size, in steps of a few percent. The Newton steps
+    of all sources then run side by side on these sums, some hundred for each source.
     """
-    size, tilt = F.col("size"), F.col("tilt")
-    same_source = F.col("source").eqNullSafe(F.col("of"))
-    full = F.col("target") >= F.col("source_size") * max_copies
-    tilts = targets.withColumns({
-        "low": F.lit(-50.0), "high": F.lit(50.0), "miss": F.lit(1.0),
-        "tilt": F.when(full, F.lit(float("inf"))).when(F.col("target") <= 0, F.lit(float("-inf"))).otherwise(0.0)})
-    rate = document_rate(size, tilt, max_copies)
-    for _ in range(STEPS):
-        sums = (histogram.join(tilts.select(F.col("source").alias("of"), "tilt"), same_source).groupBy("source")
-                .agg(F.sum(F.col("docs") * size * rate).alias("words"),
-                     F.sum(F.when(rate < max_copies, F.col("docs") * size * size * rate)).alias("slope"))
-                .withColumnRenamed("source", "of"))
-        over = F.col("words") > F.col("target")
-        bounds = tilts.join(sums, same_source).withColumns({
-            "low": F.when(over, F.col("low")).otherwise(tilt), "high": F.when(over, tilt).otherwise(F.col("high")),
-            "newton": tilt + F.try_divide(F.col("target") - F.col("words"), "slope"),
-            "miss": F.abs(F.try_divide("words", "target") - 1)})
-        inside = (F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high"))
-        moved = F.when(inside, F.col("newton")).otherwise((F.col("low") + F.col("high")) / 2)
-        settled = F.abs(tilt).isin(float("inf")) | (F.col("miss") <= CLOSE)
-        tilts = written(bounds.select("source", "source_size", "target", "low", "high", F.when(settled, 0.0).otherwise(
-            F.col("miss")).alias("miss"), F.when(settled, tilt).otherwise(moved).alias("tilt")), "mix-tilts")
-        if tilts.where("miss > 0").isEmpty():
-            break
-    return tilts.select("source", "source_size", "target", "tilt")
+    step = F.floor(F.log2("size") * STEPS_PER_OCTAVE)
+    sums = (sizes.where("size > 0").groupBy("source", step.alias("step"))
+            .agg(F.count("*").alias("docs"), F.sum("size").alias("words")))
+
+    def newton(bins: pd.DataFrame) -> pd.DataFrame:
+        words, target = bins["words"].to_numpy(float), bins["target"].iloc[0]
+        size = words / bins["docs"].to_numpy()
+        low, high, tilt = -50.0, 50.0, 0.0
+        if target >= max_copies * words.sum() or target <= 0:
+            tilt, low, high = (np.inf, 0.0, 0.0) if target > 0 else (-np.inf, 0.0, 0.0)
+        for _ in range(STEPS if high > low else 0):
+            rate = np.minimum(np.exp(np.minimum(tilt * size, 50)), max_copies)
+            miss = target - (words * rate).sum()
+            if abs(miss) <= CLOSE * target:
+                break
+            low, high = (tilt, high) if miss > 0 else (low, tilt)
+            slope = (words * size * rate)[rate < max_copies].sum()
+            following = tilt + miss / slope if slope > 0 else high
+            tilt = following if low < following < high else (low + high) / 2  # a step too far halves the bounds
+        return pd.DataFrame({"source": bins["source"].iloc[:1], "tilt": [tilt]})
+
+    of_source = targets.select(F.col("source").alias("of"), "target")
+    tilts = (sums.join(of_source, F.col("source").eqNullSafe(F.col("of"))).select("source", "docs", "words", "target")
+             .groupBy("source").applyInPandas(newton, "source string, tilt double").withColumnRenamed("source", "of"))
+    return targets.join(tilts, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", "source_size", "target", F.coalesce("tilt", F.lit(0.0)).alias("tilt"))
 
 
 def _choose_bins(bins: pd.DataFrame) -> pd.DataFrame:
@@ -123,9 +125,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     sizes = written(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
-    histogram = written(sizes.groupBy("source", "size").agg(F.count("*").alias("docs")), "mix-histogram")
-    totals = histogram.groupBy("source").agg(F.sum(F.col("docs") * F.col("size")).alias("source_size"))
-    tilts = balanced_tilts(histogram, source_targets(totals, weights, share, max_copies), max_copies)
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    tilts = written(balanced_tilts(sizes, source_targets(totals, weights, share, max_copies), max_copies), "mix-tilts")
     of_source = tilts.withColumnRenamed("source", "of")
     rated = (sizes.join(of_source, F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("rate", document_rate(F.col("size"), F.col("tilt"), max_copies))
