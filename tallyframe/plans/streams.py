@@ -24,6 +24,7 @@ from tallyframe.streaming import records as RS
 from tallyframe.streaming import report
 from tallyframe.streaming import running
 from tallyframe.streaming import session_feed
+from tallyframe.streaming import silences
 
 ONCE = {"availableNow": True}
 
@@ -144,6 +145,15 @@ def session_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.read_events(spark, root)
 
 
+def silent_client_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of over 1.5 seconds in which a client with an open session sent no message."""
+    root = new_run_dir(spark, "silent_client_stream")
+    connections, messages = (read_table_stream(spark, table_glob(tables_dir, name), name)
+                             for name in ("socket_connections", "socket_messages"))
+    silences.start_silence_watch(connections, messages, root, trigger=ONCE).awaitTermination()
+    return silences.read_silences(spark, root)
+
+
 def product_topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole topic landed in a table by day, each message once; returns the table."""
     root = new_run_dir(spark, "product_topic_archive")
@@ -207,3 +217,26 @@ SELECT session_id, tick, event_id, event_dt,
   '{"eventId":"' || event_id || '","eventDt":"' || event_dt || '"}' AS message
 FROM formatted
 """
+
+# From the open or a message to the next message, the close, or the last time known.
+SILENT_CLIENT_STREAM_SQL = """
+WITH s AS (
+  SELECT session_id, min(happened_at) FILTER (WHERE event = 'open') AS opened,
+         min(happened_at) FILTER (WHERE event = 'close') AS closed
+  FROM socket_connections GROUP BY session_id
+), final AS (
+  SELECT greatest((SELECT max(happened_at) FROM socket_connections),
+                  (SELECT max(received_at) FROM socket_messages)) AS at
+), points AS (
+  SELECT session_id, opened AS at FROM s WHERE opened IS NOT NULL
+  UNION
+  SELECT session_id, received_at FROM s JOIN socket_messages USING (session_id)
+  WHERE received_at >= opened AND (closed IS NULL OR received_at <= closed)
+), stretches AS (
+  SELECT session_id, p.at AS silent_from,
+         coalesce(lead(p.at) OVER (PARTITION BY session_id ORDER BY p.at), closed) AS silent_to
+  FROM points p JOIN s USING (session_id)
+)
+SELECT session_id, silent_from, silent_to FROM stretches, final
+WHERE epoch_us(coalesce(silent_to, final.at)) - epoch_us(silent_from) > 1500000
+"""

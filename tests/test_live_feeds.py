@@ -1,4 +1,4 @@
-"""The session feed and the topic archive: any split, restarts, replays and repeated runs give the same rows."""
+"""The session feed, the silence watch and the topic archive: any split, restarts, replays and repeated runs give the same rows."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import streams as ST
 from tallyframe.sources.tables import read_table, read_table_stream
-from tallyframe.streaming import archive, feeds, session_feed
+from tallyframe.streaming import archive, feeds, session_feed, silences
 
 from oracle import as_multiset, assert_same, duckdb_rows
 from test_streams import ONCE, _drop_last_commit
 
 CASES = {"session_feed_stream": (ST.session_feed_stream, ST.SESSION_FEED_STREAM_SQL),
+         "silent_client_stream": (ST.silent_client_stream, ST.SILENT_CLIENT_STREAM_SQL),
          "product_topic_archive": (ST.product_topic_archive, ST.PRODUCT_TOPIC_ARCHIVE_SQL)}
 
 
@@ -71,6 +72,53 @@ def test_clock_drives_an_idle_feed(spark):
         f"2026-03-01T12:00:0{k}" for k in range(1, 5)]
 
 
+@pytest.mark.parametrize("lagging", ["socket_connections", "socket_messages"])
+def test_silences_over_restarts_and_replays(spark, odd_dir, lagging):
+    """One of the streams arrives in the first run only in part, so it lags behind the other."""
+    work = tempfile.mkdtemp(prefix="tallyframe-silences-")
+    for name, time in (("socket_connections", "happened_at"), ("socket_messages", "received_at")):
+        os.mkdir(f"{work}/{name}")
+        write_in_parts(read_table(spark, odd_dir, name), f"{work}/{name}", time, 4)
+
+    def run(paths):
+        streams = [read_table_stream(spark, f"{work}/{name}/{paths if name == lagging else 'part-*'}", name,
+                                     max_files_per_trigger=1) for name in ("socket_connections", "socket_messages")]
+        silences.start_silence_watch(*streams, f"{work}/out", trigger=ONCE).awaitTermination()
+        return as_multiset(silences.read_silences(spark, f"{work}/out").collect())
+
+    want = as_multiset(duckdb_rows(odd_dir, ST.SILENT_CLIENT_STREAM_SQL)[1])
+    assert run("part-00[01]") != want
+    assert run("part-*") == want
+    _drop_last_commit(f"{work}/out/_checkpoints/silences")
+    assert run("part-*") == want
+
+
+def test_silence_is_reported_while_it_lasts(spark):
+    """One made-up session: silent from second 1 on, until a message at second 9."""
+    work = tempfile.mkdtemp(prefix="tallyframe-silence-")
+    at = lambda s: F.timestamp_seconds(F.lit(1_772_366_400 + s))
+
+    def add(folder, second, time, **columns):
+        spark.range(1).select(*(F.lit(v).alias(k) for k, v in columns.items()), at(second).alias(time)) \
+            .write.mode("append").parquet(f"{work}/{folder}")
+
+    def run():
+        streams = [read_table_stream(spark, f"{work}/{name}", name) for name in ("socket_connections", "socket_messages")]
+        clock = spark.readStream.schema("tick_at timestamp").parquet(f"{work}/clock")
+        silences.start_silence_watch(*streams, f"{work}/out", clock=clock, trigger=ONCE).awaitTermination()
+        return [(r.silent_from.second, r.silent_to and r.silent_to.second)
+                for r in silences.read_silences(spark, f"{work}/out").collect()]
+
+    add("socket_connections", 0, "happened_at", session_id="a", event="open")
+    add("socket_messages", 1, "received_at", session_id="a")
+    add("clock", 2.5, "tick_at")
+    assert run() == []
+    add("clock", 5, "tick_at")
+    assert run() == [(1, None)]
+    add("socket_messages", 9, "received_at", session_id="a")
+    assert run() == [(1, 9)]
+
+
 def test_archive_takes_each_message_once(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="tallyframe-archive-")
     topic = read_table(spark, odd_dir, "product_messages")
