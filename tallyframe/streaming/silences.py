@@ -75,10 +75,11 @@ def changed_silences(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState
             state.setTimeoutTimestamp(max(overdue, 1))
     changes = [(key[0], start, end, False) for start, end in now.items() if start not in told or told[start] != end]
     changes += [(key[0], start, None, True) for start in told if start not in now]
-    out = pd.DataFrame(changes, columns=["session_id", "silent_from", "silent_to", "dropped"])
-    for name in ("silent_from", "silent_to"):
-        out[name] = pd.to_datetime(out[name].astype("Int64"), unit="us", utc=True)
-    yield out
+    if changes:
+        out = pd.DataFrame(changes, columns=["session_id", "silent_from", "silent_to", "dropped"])
+        for name in ("silent_from", "silent_to"):
+            out[name] = pd.to_datetime(out[name].astype("Int64"), unit="us", utc=True)
+        yield out
 
 
 def silence_changes(connections: DataFrame, messages: DataFrame, max_gap: float = MAX_GAP,
