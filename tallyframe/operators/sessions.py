@@ -84,6 +84,7 @@ def stamp_events(rows: DataFrame, time_col: str, key_cols: list[str] | None = No
 
 
 TICKS_PER_CHUNK = 3600  # ticks generated together; longer sessions are split into chunks
+TICKS_PER_TASK = 1 << 18
 
 
 def session_ticks(sessions: DataFrame) -> DataFrame:
@@ -93,6 +94,8 @@ def session_ticks(sessions: DataFrame) -> DataFrame:
     closed_at. A session is first split into chunks of ``TICKS_PER_CHUNK``
     ticks, which are spread over tasks by a small shuffle of the chunk rows,
     so a very long session neither builds one huge array nor lands on one task.
+    The number of tasks follows the number of ticks, since the chunk rows are
+    too small for Spark to see how much comes of them.
     """
     ok = sessions.where(F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("opened_at")))
     n = F.floor((F.unix_micros("closed_at") - F.unix_micros("opened_at")) / F.lit(1_000_000)).cast("long")
@@ -100,7 +103,8 @@ def session_ticks(sessions: DataFrame) -> DataFrame:
         "session_id", "opened_at", n.alias("_n"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(TICKS_PER_CHUNK)).cast("long")))
         .alias("_chunk"))
-    chunks = chunks.repartition("session_id", "_chunk")
+    total = ok.agg(F.sum(n)).first()[0] or 0
+    chunks = chunks.repartition(total // TICKS_PER_TASK + 1, "session_id", "_chunk")
     first = F.col("_chunk") * F.lit(TICKS_PER_CHUNK) + 1
     last = F.least(F.col("_n"), first + F.lit(TICKS_PER_CHUNK - 1))
     ticks = chunks.select("session_id", "opened_at", F.explode(F.sequence(first, last)).alias("tick"))

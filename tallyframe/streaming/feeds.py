@@ -31,21 +31,21 @@ def start_event_feed(ticks: DataFrame, root: str, key_cols: list[str] | None = N
     """Publish one stamped JSON event per driving row to a text sink at ``root/feed``.
 
     ``ticks`` needs a ``tick_at`` timestamp; ``key_cols`` (unique per row)
-    make event ids repeatable on replay. Alongside the text lines, the
-    stamped rows are kept in ``root/events`` in the same micro-batch.
+    make event ids repeatable on replay. The stamped rows are kept in
+    ``root/events``, and the text lines are made from them in the same
+    micro-batch, so a task holds no more than its split of a file.
     """
     stamped = S.stamp_events(ticks, "tick_at", key_cols)
+    kept = stamped.drop("tick_at").schema
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
+        name = versioned.batch_name(batch_id)
+        if not versioned.write_once(batch.drop("tick_at"), f"{root}/events", name):
             # State below the batch commits only once every partition is read, also on a replay.
-            rows.write.format("noop").mode("overwrite").save()
-            versioned.write_once(rows.select(F.col("message").alias("value")), f"{root}/feed",
-                                 versioned.batch_name(batch_id), fmt="text")
-            versioned.write_once(rows.drop("tick_at"), f"{root}/events", versioned.batch_name(batch_id))
-        finally:
-            rows.unpersist()
+            batch.write.format("noop").mode("overwrite").save()
+        events = batch.sparkSession.read.schema(kept).parquet(
+            versioned.committed_attempt(batch.sparkSession, f"{root}/events", name))
+        versioned.write_once(events.select(F.col("message").alias("value")), f"{root}/feed", name, fmt="text")
 
     return (stamped.writeStream.foreachBatch(publish)
             .option("checkpointLocation", f"{root}/_checkpoints/feed")

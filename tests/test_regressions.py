@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.encoding import iso_local_time
 from tallyframe.functions.payloads import with_product_decoding
+from tallyframe.operators.sessions import session_ticks
 from tallyframe.operators import products as P
 from tallyframe.operators import sketches
 from tallyframe.plans import products
@@ -79,3 +80,11 @@ def test_quarantine_of_a_clean_topic_is_empty(spark, sf_small, tmp_path):
 def test_heavy_hitters_refuse_fractions_they_cannot_find(spark):
     with pytest.raises(ValueError):
         sketches.heavy_hitters(spark.createDataFrame([("a",)], "id string"), fraction=1e-5)
+
+
+def test_ticks_of_long_sessions_are_made_by_several_tasks(spark):
+    """Sessions of a week each (made up for the test)."""
+    sessions = spark.range(2).select(F.col("id").cast("string").alias("session_id"), F.timestamp_seconds(F.lit(0)).alias("opened_at"),
+                                     F.timestamp_seconds(F.lit(604_800)).alias("closed_at"))
+    parts = session_ticks(sessions).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 2 * 604_800 and max(r["count"] for r in parts) < 604_800
