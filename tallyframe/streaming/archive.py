@@ -15,7 +15,8 @@ from tallyframe.operators.products import MESSAGE_KEY, utc_day
 from tallyframe.schemas import TOPIC_ENVELOPE
 from tallyframe.sources import versioned
 
-BLOCK = 1 << 17  # offsets of a day that one task writes, for all topic partitions
+BLOCK = 1 << 15  # offsets of a day that one task writes, for all topic partitions
+TASK_ROWS = 1 << 19
 COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
 ARCHIVED = ", ".join(f"{c} {TOPIC_ENVELOPE[c].dataType.simpleString()}" for c in COLUMNS) + ", day date"
 
@@ -30,15 +31,16 @@ def add_to_archive(messages: DataFrame, path: str) -> None:
     spark = messages.sparkSession
     rows = (messages.select(*COLUMNS, utc_day(F.col("timestamp")).alias("day"))
             .withColumn("block", F.floor(F.col("offset") / BLOCK)))
-    found = rows.repartition("day", "block").dropDuplicates(["day", "block", *MESSAGE_KEY])
-    if versioned.path_exists(spark, path):
-        # One row per day at hand, however many messages there are.
-        spans = rows.groupBy("day").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
-        if spans:
-            held = (spark.read.schema(ARCHIVED).parquet(path)
-                    .where(F.col("day").isin([r.day for r in spans]))
-                    .where(F.col("offset").between(min(r.low for r in spans), max(r.high for r in spans))))
-            found = found.join(held.select("day", *MESSAGE_KEY), ["day", *MESSAGE_KEY], "left_anti")
+    # One row per day at hand, however many messages there are.
+    spans = rows.groupBy("day").agg(F.min("offset").alias("low"), F.max("offset").alias("high"),
+                                    F.count("*").alias("rows")).collect()
+    tasks = max(spark.sparkContext.defaultParallelism, sum(r.rows for r in spans) // TASK_ROWS + 1)
+    found = rows.repartition(tasks, "day", "block").dropDuplicates(["day", "block", *MESSAGE_KEY])
+    if spans and versioned.path_exists(spark, path):
+        held = (spark.read.schema(ARCHIVED).parquet(path)
+                .where(F.col("day").isin([r.day for r in spans]))
+                .where(F.col("offset").between(min(r.low for r in spans), max(r.high for r in spans))))
+        found = found.join(held.select("day", *MESSAGE_KEY), ["day", *MESSAGE_KEY], "left_anti")
     (found.select(*COLUMNS, "day").sortWithinPartitions("day", "partition", "offset")
      .write.partitionBy("day").mode("append").parquet(path))
 

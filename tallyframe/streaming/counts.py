@@ -187,12 +187,16 @@ def backfill_counts(earlier: DataFrame, ids: Sequence[str] | DataFrame, root: st
     if not isinstance(ids, DataFrame):
         ids = spark.createDataFrame([(i,) for i in ids], "id string")
     wanted = ids.toDF("id").where(F.col("id").isNotNull()).distinct()
-    wanted = wanted.join(_backfills(spark, root).select("id").distinct(), "id", "left_anti")
-    if not wanted.isEmpty():
-        found = P.tracked_messages(earlier, wanted, columns=["id"])
-        version = (versioned.latest_version(spark, f"{root}/backfill") or 0) + 1
-        # An id without messages keeps one row without a key: it is done, too.
-        versioned.write_version(wanted.join(found, "id", "left"), f"{root}/backfill", version)
+    wanted = wanted.join(_backfills(spark, root).select("id").distinct(), "id", "left_anti").persist()
+    try:
+        if wanted.count():  # counts all, so Spark knows the size and sends a short list to the messages
+            found = P.tracked_messages(earlier, wanted, columns=["id"])
+            version = (versioned.latest_version(spark, f"{root}/backfill") or 0) + 1
+            # Each id has one row without a key: it is done, also without messages. A join
+            # with the ids would bring all messages of a frequent id into one task.
+            versioned.write_version(found.unionByName(wanted, allowMissingColumns=True), f"{root}/backfill", version)
+    finally:
+        wanted.unpersist()
 
 
 def _backfills(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyframe.functions.encoding import iso_local_time
 from tallyframe.functions.payloads import with_product_decoding
 from tallyframe.operators.sessions import session_ticks
+from tallyframe.sources import versioned
+from tallyframe.sources.tables import read_table
+from tallyframe.streaming import counts
 from tallyframe.operators import products as P
 from tallyframe.operators import sketches
 from tallyframe.plans import products
@@ -88,3 +91,10 @@ def test_ticks_of_long_sessions_are_made_by_several_tasks(spark):
                                      F.timestamp_seconds(F.lit(604_800)).alias("closed_at"))
     parts = session_ticks(sessions).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in parts) == 2 * 604_800 and max(r["count"] for r in parts) < 604_800
+
+
+def test_backfilled_ids_are_marked_apart_from_their_messages(spark, sf_small, tmp_path):
+    """No join by id brings a frequent id's messages into one task: each id has one row without a key."""
+    counts.backfill_counts(read_table(spark, sf_small, "product_messages"), ["123", "never seen"], str(tmp_path))
+    rows = versioned.read_version(spark, f"{tmp_path}/backfill").groupBy("id").agg(F.count_if(F.col("offset").isNull()).alias("marks"))
+    assert {r.id: r.marks for r in rows.collect()} == {"123": 1, "never seen": 1}
