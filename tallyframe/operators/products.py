@@ -24,6 +24,7 @@ from tallyframe import TRACKED_PRODUCT_IDS
 from tallyframe.functions.payloads import with_product_decoding
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
+TASK_ROWS = 1 << 21  # narrow rows that one task sorts or hashes
 # Total order of messages inside a product id's history.
 MESSAGE_ORDER = ["timestamp", "partition", "offset", "topic"]
 
@@ -52,6 +53,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a shuffle of ``rows`` that hold at most about TASK_ROWS each, however many rows there are."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // TASK_ROWS + 1)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode every message: its key columns, timestamp, value, ``reason`` and ``id``."""
     return with_product_decoding(
@@ -162,35 +168,35 @@ def daily_changelog(messages: DataFrame, ids: Sequence[str] = TRACKED_PRODUCT_ID
     return daily.select("day", "id", F.sum("messages").over(upto).cast("long").alias("count"))
 
 
-def running_count(tracked: DataFrame, buckets: int | None = None) -> DataFrame:
+def running_count(tracked: DataFrame, buckets: int | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """For each message, its id's number of messages up to and including it.
 
     Order is (timestamp, partition, offset). A single window partitioned by
     id would put all of a hot id's messages into one task, and so would a
     fixed time bucket during a burst. Instead the messages are range
-    partitioned on (id, order) into ``buckets`` parts (default: the shuffle
-    partition count), whose split points Spark samples so that the parts
-    hold about equal rows; each part is a contiguous stretch of one or more
-    ids' histories. Row numbers and sizes come from windows inside
-    (id, part); a small table of part sizes gives each part the total of the
-    id's earlier parts. The parts are checkpointed, since both sides of the
-    join must see the same ones.
+    partitioned on (id, order) into ``buckets`` parts (default: by their
+    number), whose split points Spark samples so that the parts hold about
+    equal rows; each part is a contiguous stretch of one or more ids'
+    histories. Sorted parts number their rows without a window. A small table
+    of part sizes gives each part the total of the id's earlier parts, and of
+    ``earlier`` (id, count), the totals to go on from. The parts are
+    checkpointed, since both sides of the join must see the same ones.
     """
     shared_dir(tracked.sparkSession)  # fails early where checkpoints have no shared folder
-    n = buckets or int(tracked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (tracked.repartitionByRange(n, "id", *MESSAGE_ORDER)
-            .withColumn("_bucket", F.spark_partition_id()).checkpoint())
-    local = Window.partitionBy("id", "_bucket").orderBy(*MESSAGE_ORDER)
-    whole = Window.partitionBy("id", "_bucket")
-    numbered = (rows.withColumn("_local", F.row_number().over(local))
-                .withColumn("_size", F.count(F.lit(1)).over(whole)))
-    sizes = numbered.where(F.col("_local") == 1).select("id", "_bucket", "_size")
+    if buckets is None:
+        tracked = tracked.checkpoint()
+        buckets = task_count(tracked)
+    rows = (tracked.repartitionByRange(buckets, "id", *MESSAGE_ORDER).sortWithinPartitions("id", *MESSAGE_ORDER)
+            .withColumns({"_bucket": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}).checkpoint())
+    parts = rows.groupBy("id", "_bucket").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy("id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("id", "_bucket",
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
-    return (numbered.join(offsets, ["id", "_bucket"])
+    starts = parts.select("id", "_bucket", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    if earlier is not None:
+        starts = (starts.join(earlier.select("id", F.col("count").alias("_earlier")), "id", "left")
+                  .withColumn("_before", F.col("_before") + F.coalesce("_earlier", F.lit(0))))
+    return (rows.join(starts, ["id", "_bucket"])
             .select(*MESSAGE_KEY, "timestamp", "id",
-                    (F.col("_before") + F.col("_local")).cast("long").alias("running_count")))
+                    (F.col("_before") + F.col("_place") - F.col("_first") + 1).cast("long").alias("running_count")))
 
 
 def report_history(messages: DataFrame, start: datetime | str, end: datetime | str,

@@ -2,7 +2,7 @@
 
 Each micro-batch numbers its messages per id in (timestamp, partition,
 offset) order with the two-level scan of ``operators.products.running_count``
-(no single-task window for a hot id), adds the id's total before the batch,
+(no single task for a hot id), goes on from the id's total before the batch,
 and writes the new totals as the next version of a small totals table
 (one row per id). Batches apply in arrival order. A replayed micro-batch
 finds its totals version committed and changes nothing; redelivered copies
@@ -40,11 +40,7 @@ def _apply(root: str, buckets: int | None):
                  else versioned.read_version(spark, totals_root, earlier, PRODUCT_COUNT))
         rows = batch.persist()
         try:
-            before = prior.select("id", F.col("count").alias("_before"))
-            numbered = P.running_count(rows, buckets).join(before, "id", "left")
-            out = numbered.select(*P.MESSAGE_KEY, "timestamp", "id",
-                                  (F.coalesce(F.col("_before"), F.lit(0)) + F.col("running_count"))
-                                  .cast("long").alias("running_count"))
+            out = P.running_count(rows, buckets or P.task_count(rows), prior)
             versioned.write_once(out, f"{root}/running", versioned.batch_name(batch_id))
             added = P.count_by_key(rows, out="_added")
             totals = prior.join(added, "id", "full_outer").select(

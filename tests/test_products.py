@@ -97,3 +97,12 @@ def test_running_count_splits_a_burst_of_one_id(spark):
     for r in out.where(F.col("id") != "123").collect():
         per_id.setdefault(r.id, []).append(r.running_count)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_id.values())
+
+
+def test_running_count_goes_on_from_earlier_totals(spark, sf_small):
+    """The totals before a micro-batch reach its messages without a join by id alone."""
+    tracked = P.tracked_messages(read_table(spark, sf_small, "product_messages"))
+    out = P.running_count(tracked, earlier=spark.createDataFrame([("123", 1000)], "id string, count long"))
+    spans = {r.id: (r.low, r.high - r.low + 1 == r.n) for r in out.groupBy("id").agg(
+        F.min("running_count").alias("low"), F.max("running_count").alias("high"), F.count("*").alias("n")).collect()}
+    assert spans["123"] == (1001, True) and spans["124"] == (1, True)
