@@ -65,14 +65,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def valid_messages(messages: DataFrame, dedupe: bool = True,
-                   columns: Sequence[str] = ("timestamp", "id")) -> DataFrame:
+                   columns: Sequence[str] = ("timestamp", "id"), tasks: int | None = None) -> DataFrame:
     """Decodable messages, one row each: topic, partition, offset and ``columns``.
 
     Ask only for the columns needed: the scan then reads nothing more and
-    the deduplication shuffle carries nothing more.
+    the deduplication shuffle carries nothing more. With ``tasks``, that many
+    deduplicate, and only after the shuffle: copies are rare, so hash tables
+    before it would hold nearly every row.
     """
     out = (decode_messages(messages).where(F.col("reason").isNull())
            .select(*MESSAGE_KEY, *columns))
+    if dedupe and tasks:
+        out = out.repartition(tasks, *MESSAGE_KEY)
     return out.distinct() if dedupe else out
 
 

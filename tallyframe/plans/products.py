@@ -101,7 +101,8 @@ def product_counts_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpointed once so that the topic is decoded once.
     """
     shared_dir(spark)  # fails early where checkpoints have no shared folder
-    valid = P.valid_messages(_messages(spark, tables_dir), columns=["id"]).checkpoint()
+    messages = _messages(spark, tables_dir)
+    valid = P.valid_messages(messages, columns=["id"], tasks=P.task_count(messages)).checkpoint()
     return sketches.count_min_estimates(valid)
 
 

@@ -106,3 +106,12 @@ def test_running_count_goes_on_from_earlier_totals(spark, sf_small):
     spans = {r.id: (r.low, r.high - r.low + 1 == r.n) for r in out.groupBy("id").agg(
         F.min("running_count").alias("low"), F.max("running_count").alias("high"), F.count("*").alias("n")).collect()}
     assert spans["123"] == (1001, True) and spans["124"] == (1, True)
+
+
+def test_deduplication_in_a_given_number_of_tasks(spark, sf_small):
+    """Rows meet in that many tasks, and no hash table is filled before the shuffle."""
+    messages = read_table(spark, sf_small, "product_messages")
+    found = P.valid_messages(messages, tasks=5)
+    assert found.exceptAll(P.valid_messages(messages)).isEmpty() and found.count() == P.valid_messages(messages).count()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
