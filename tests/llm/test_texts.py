@@ -96,6 +96,20 @@ def test_toxic_passages_in_long_texts(spark):
     assert {r.doc_id: r.score >= toxicity.CUT for r in scored} == {i: i < 2000 for i, _ in asked}
 
 
+def test_toxicity_is_learned_from_every_label(spark, monkeypatch):
+    """Numbers of texts, words and thresholds cover all labelled rows, in any number of parts. All words are made up."""
+    monkeypatch.setattr(toxicity, "PART_ROWS", 1000)
+    rows = spark.range(12_000).select(F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).cast("int").alias("label"))
+    text = F.concat(F.when(F.col("label") == 1, F.lit("badword ")).otherwise(F.lit("fineword ")), F.lit("common word "), F.col("doc_id") % 50)
+    docs = rows.select("doc_id", text.alias("text"))
+    seen, judged, weigh, choose = [], [], toxicity.word_weights, toxicity.choose_thresholds
+    monkeypatch.setattr(toxicity, "word_weights", lambda texts: seen.append(weigh(texts)) or weigh(texts))
+    monkeypatch.setattr(toxicity, "choose_thresholds", lambda net, texts: judged.append(texts.count()) or choose(net, texts))
+    scored = toxicity.score_toxicity(docs, rows).join(rows, "doc_id")
+    assert max(seen[0]["texts"].to_pylist()) + judged[0] == 12_000
+    assert scored.where((F.col("score") >= toxicity.CUT) != (F.col("label") == 1)).isEmpty()
+
+
 def test_samples_hold_stretches_of_long_texts(spark):
     docs = spark.range(50).select(F.col("id").alias("doc_id"), F.array_join(F.transform(
         F.sequence(F.lit(100), F.lit(999)), lambda n: n.cast("string")), " ").alias("text"))
