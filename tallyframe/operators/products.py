@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from tallyframe.functions.payloads import with_product_decoding
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 TASK_ROWS = 1 << 21  # narrow rows that one task sorts or hashes
+MOST_SEARCHED = 16  # ids that payloads are searched for before decoding
 # Total order of messages inside a product id's history.
 MESSAGE_ORDER = ["timestamp", "partition", "offset", "topic"]
 
@@ -103,10 +106,22 @@ def filter_tracked(df: DataFrame, ids: Sequence[str] | DataFrame = TRACKED_PRODU
     return df.where(F.col(id_col).isin(list(ids)))
 
 
+def may_be_tracked(messages: DataFrame, ids: Sequence[str] | DataFrame) -> DataFrame:
+    """Drop messages that can't have one of ``ids``, before they are decoded.
+
+    A payload spells its id out, unless it escapes characters with a backslash.
+    A table of ids, or a list too long to search for, leaves all messages.
+    """
+    if isinstance(ids, DataFrame) or len(ids) > MOST_SEARCHED:
+        return messages
+    text = F.col("value").cast("string")
+    return messages.where(reduce(or_, [text.contains(part) for part in ("\\", *ids) if part is not None]))
+
+
 def tracked_messages(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACKED_PRODUCT_IDS,
                      columns: Sequence[str] = ("timestamp", "id")) -> DataFrame:
     """Valid messages with a tracked id, deduplicated: topic, partition, offset and ``columns``."""
-    decoded = valid_messages(messages, dedupe=False, columns=tuple(dict.fromkeys([*columns, "id"])))
+    decoded = valid_messages(may_be_tracked(messages, ids), dedupe=False, columns=tuple(dict.fromkeys([*columns, "id"])))
     return filter_tracked(decoded, ids).select(*MESSAGE_KEY, *columns).distinct()
 
 

@@ -64,7 +64,7 @@ def running_totals(messages: DataFrame, ids: Sequence[str] | DataFrame = TRACKED
 
     Messages whose key is in ``counted`` are left out.
     """
-    valid = P.valid_messages(messages, dedupe=False)
+    valid = P.valid_messages(P.may_be_tracked(messages, ids), dedupe=False)
     return _totals(valid, ids, counted)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.normalize import normalize_id_text
 from tallyframe.operators import products as P
 from tallyframe.sources.tables import read_table
+from tallyframe.streaming.counts import running_totals
 
 
 def test_near_miss_ids_match_brute_force(spark, sf_mid, odd_dir):
@@ -115,3 +116,17 @@ def test_deduplication_in_a_given_number_of_tasks(spark, sf_small):
     assert found.exceptAll(P.valid_messages(messages)).isEmpty() and found.count() == P.valid_messages(messages).count()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_only_payloads_that_may_hold_a_tracked_id_are_decoded(spark, monkeypatch):
+    """Escaped ids are still found. All payloads are made up for the test."""
+    values = ['{"id":"123"}', '{"id": 124}', r'{"id":"\u0031\u0032\u0035"}', '{"id":"x123"}', '{"id":"999"}', '{"id":"12"}', "", None]
+    rows = [("t", 0, i, v.encode() if v is not None else None) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary").withColumn(
+        "timestamp", F.timestamp_seconds("offset"))
+    decoded, decode = [], P.decode_messages
+    monkeypatch.setattr(P, "decode_messages", lambda m: decoded.append(m.count()) or decode(m))
+    assert {(r.offset, r.id) for r in P.tracked_messages(messages).collect()} == {(0, "123"), (1, "124"), (2, "125")}
+    assert {r.id: r["count"] for r in running_totals(messages).collect()} == {"123": 1, "124": 1, "125": 1}
+    assert decoded == [4, 4]
+    assert {r.id for r in P.tracked_messages(messages, [str(i) for i in range(990, 1010)]).collect()} == {"999"}
