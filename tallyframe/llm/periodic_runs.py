@@ -58,6 +58,14 @@ def _agree(left: np.ndarray, right: np.ndarray) -> int:
     return end
 
 
+def _scattered(numbers: np.ndarray) -> np.ndarray:
+    """Word numbers as far-apart values: hashes of blocks of small, close numbers could agree for unequal blocks."""
+    values = numbers.astype(np.uint64) + SPREAD
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(31))
+
+
 def minimizer_seeds(numbers: np.ndarray, scale: int) -> tuple[np.ndarray, np.ndarray]:
     """Places where a run may be, and its period, for periods that ``scale`` covers.
 
@@ -66,7 +74,7 @@ def minimizer_seeds(numbers: np.ndarray, scale: int) -> tuple[np.ndarray, np.nda
     period apart, so neighbours with equal hashes are seeds. Of a chain of seeds
     at one distance only the first is returned.
     """
-    hashes = over_windows(numbers.astype(np.uint64), scale, _hashed)
+    hashes = over_windows(_scattered(numbers), scale, _hashed)
     least = over_windows(hashes, scale, np.minimum)
     reach = over_windows(np.pad(least, scale - 1), scale, np.maximum)
     at = np.flatnonzero(reach == hashes)
