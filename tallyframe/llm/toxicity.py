@@ -21,6 +21,7 @@ WINDOW = 32  # words
 PASSAGE = 64  # words that are scored together; the highest score counts, so a long text hides nothing
 STEM = 4  # characters; inflected forms share their first ones
 PART_ROWS, PART_WORDS = 6000, 4_000_000  # texts and words that one task fits the network on
+SLOTS = 1 << 26  # bits of the bitmap of labelled ids
 UNIT = 1 << 30  # of weight changes, which are summed as whole numbers
 WIDTHS, FILTERS, DIM, STEPS, TABLE_RATE = (1, 2, 3), 8, 8, 250, 0.003
 LEAST_TOXIC = 4  # texts that a language needs for a threshold of its own
@@ -195,6 +196,23 @@ def toxicity_scorer(net: ConvNet, threshold: dict[str, float]):
     return score
 
 
+def labelled_texts(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """doc_id, text and label of the ``docs`` with text that ``known`` (doc_id, label) has a label for.
+
+    Whole texts go through the shuffle of the join, so those without a label are
+    dropped before it: every task gets a bitmap of the hashed ids with a label, whose
+    size has a bound. The join is exact, and is a shuffle at any size, so that disk
+    use follows the input.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(SLOTS))
+    place, bit = F.shiftright(slot, 6), F.pmod(slot, F.lit(64)).cast("int")
+    taken = known.select(place.alias("_place"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    bitmap = taken.groupBy("_place").agg(F.bit_or("_bit").alias("_bits"))
+    likely = (docs.where(F.length("text") > 0).select("doc_id", "text")
+              .join(F.broadcast(bitmap), (place == F.col("_place")) & (F.getbit("_bits", bit) == 1), "left_semi"))
+    return likely.join(known.hint("merge"), "doc_id")
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1, toxic from CUT) to the columns of ``docs``, without its text.
 
@@ -204,8 +222,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     without words. Without labels of both kinds all scores are 0.
     """
     known = labelled.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
-    texts = docs.where(F.length("text") > 0).select("doc_id", "text").join(known, "doc_id")
-    marked = texts.select(F.xxhash64("doc_id", "text").alias("mark"), "label", "text")
+    marked = labelled_texts(docs, known).select(F.xxhash64("doc_id", "text").alias("mark"), "label", "text")
     read = written(map_texts(marked, word_reader(), "ids array<int>, lang string"), "toxicity")
     fitting = F.pmod("mark", F.lit(4)) != 0
     kinds = read.groupBy("label").agg(F.count_if(fitting).alias("rows"), F.sum(

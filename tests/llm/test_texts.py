@@ -110,6 +110,19 @@ def test_toxicity_is_learned_from_every_label(spark, monkeypatch):
     assert scored.where((F.col("score") >= toxicity.CUT) != (F.col("label") == 1)).isEmpty()
 
 
+def test_only_labelled_texts_are_shuffled(spark):
+    """Texts without a label are dropped before the join; repeated and missing ids join as they are."""
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text")).union(
+        spark.createDataFrame([(7, "again"), (14, ""), (None, "no id")], "doc_id long, text string"))
+    known = spark.range(0, 3000, 7).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
+    found = toxicity.labelled_texts(docs, known.union(known.where("doc_id = 14")))
+    rows = found.collect()
+    assert sorted(r.doc_id for r in rows) == sorted([*range(0, 3000, 7), 7, 14])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    text_side = plan[plan.index("SortMergeJoin"):].split("Exchange hashpartitioning")[1]
+    assert "BroadcastHashJoin" in text_side and "LeftSemi" in text_side
+
+
 def test_samples_hold_stretches_of_long_texts(spark):
     docs = spark.range(50).select(F.col("id").alias("doc_id"), F.array_join(F.transform(
         F.sequence(F.lit(100), F.lit(999)), lambda n: n.cast("string")), " ").alias("text"))
