@@ -38,14 +38,14 @@ FUNCTION_WORDS = {
 
 
 class WordIds(dict):
-    """Ids of a word and of its stem, remembered for the words of a task."""
+    """Ids of a word and of its stem in one number (the lower and the upper half), remembered for the words of a task."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
+    def __missing__(self, word: str) -> int:
         if len(self) >= CACHE:
             self.clear()
         data = word.encode("utf-8", "replace")
         stem = word[:STEM].encode("utf-8", "replace")
-        ids = self[word] = (1 + crc32(data) % (BUCKETS - 1), 1 + crc32(stem, 7) % (BUCKETS - 1))
+        ids = self[word] = 1 + crc32(data) % (BUCKETS - 1) + (1 + crc32(stem, 7) % (BUCKETS - 1) << 32)
         return ids
 
 
@@ -54,7 +54,7 @@ def guess_language(words: set[str]) -> str:
 
 
 def _sequence(words: list[str], ids: WordIds) -> np.ndarray:
-    return np.array([ids[w] for w in words], np.int32).reshape(-1, 2)
+    return np.fromiter(map(ids.__getitem__, words), "<i8", len(words)).view("<i4").reshape(-1, 2)
 
 
 def word_reader():
